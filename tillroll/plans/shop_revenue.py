@@ -270,3 +270,225 @@ def period_top_products_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return period_top_products(kept_orders(t.shop_orders), loaded_items(t.shop_order_items),
                                t.shop_products)
+
+
+# ---------------------------------------------------------------------------
+# Monthly and daily series
+
+def _orders_with_totals(orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
+    """Kept orders joined to their per-order item totals (both sides keyed by order_id)."""
+    return orders.join(order_item_totals(items), "order_id", how)
+
+
+def year_over_year_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly net revenue beside the same month one year earlier, with growth in percent."""
+    monthly = (_orders_with_totals(orders, items)
+               .groupBy(F.year("order_ts").alias("year"), F.month("order_ts").alias("month"))
+               .agg(round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue")))
+    prev = monthly.select((F.col("year") + 1).alias("year"), "month",
+                          F.col("revenue").alias("prev_revenue"))
+    joined = monthly.join(prev, ["year", "month"], "left")
+    return joined.select(
+        F.col("year").cast("int"), F.col("month").cast("int"), "revenue",
+        F.coalesce(F.col("prev_revenue"), F.lit(0)).cast("decimal(38,2)").alias("prev_year_revenue"),
+        F.when(F.col("prev_revenue") != 0,
+               ratio_half_up(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"), 2, 100, 20))
+        .alias("yoy_growth_percent"))
+
+
+YEAR_OVER_YEAR_REVENUE_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+, monthly AS (
+  SELECT year(o.order_ts) AS year, month(o.order_ts) AS month,
+         CAST(round(coalesce(sum(i.rev), 0), 2) AS DECIMAL(38,2)) AS revenue
+  FROM kept_orders o LEFT JOIN loaded_items i ON i.order_id = o.order_id
+  GROUP BY 1, 2)
+SELECT CAST(m.year AS INT) AS year, CAST(m.month AS INT) AS month, m.revenue,
+       CAST(coalesce(p.revenue, 0) AS DECIMAL(38,2)) AS prev_year_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(
+         CAST(sign(m.revenue - p.revenue) * sign(p.revenue) *
+              ((2 * abs(CAST((m.revenue - p.revenue) * 100 AS HUGEINT)) * 10000 + abs(CAST(p.revenue * 100 AS HUGEINT)))
+               // (2 * abs(CAST(p.revenue * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END
+         AS yoy_growth_percent
+FROM monthly m LEFT JOIN monthly p ON p.year = m.year - 1 AND p.month = m.month
+"""
+
+
+def year_over_year_revenue_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return year_over_year_revenue(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+def running_revenue_by_region(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Daily net revenue per region with its running total over the region's days.
+
+    The window runs over the per-region daily table (one row per region and
+    day), never over item rows.
+    """
+    daily = (_orders_with_totals(orders, items, "inner")
+             .groupBy("region_code", F.to_date("order_ts").alias("order_day"))
+             .agg(F.sum("rev").alias("daily")))
+    w = (Window.partitionBy("region_code").orderBy("order_day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select("region_code", "order_day",
+                        round_money("daily").alias("daily_revenue"),
+                        round_money(F.sum("daily").over(w)).alias("running_total"))
+
+
+RUNNING_REVENUE_BY_REGION_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT region_code, order_day, CAST(round(daily, 2) AS DECIMAL(38,2)) AS daily_revenue,
+       CAST(round(sum(daily) OVER (PARTITION BY region_code ORDER BY order_day
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DECIMAL(38,2))
+         AS running_total
+FROM (SELECT o.region_code, CAST(o.order_ts AS DATE) AS order_day, sum(i.rev) AS daily
+      FROM loaded_items i JOIN kept_orders o ON i.order_id = o.order_id GROUP BY 1, 2)
+"""
+
+
+def running_revenue_by_region_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return running_revenue_by_region(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+def monthly_revenue_bands(orders: DataFrame, items: DataFrame, low: int = 5000,
+                          high: int = 10000) -> DataFrame:
+    """Customers banded by monthly net revenue: counts and revenue per month and band."""
+    per_cust = (_orders_with_totals(orders.filter(F.col("customer_id").isNotNull()), items)
+                .groupBy("customer_id", F.date_format("order_ts", "yyyy-MM").alias("month"))
+                .agg(round_money(F.sum("rev")).alias("revenue")))
+    band = (F.when(F.col("revenue") > high, F.lit("High"))
+            .when(F.col("revenue").between(low, high), F.lit("Medium"))
+            .otherwise(F.lit("Low")))
+    return (per_cust.groupBy("month", band.alias("revenue_category"))
+            .agg(F.count(F.lit(1)).alias("customer_count"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_monthly_revenue")))
+
+
+MONTHLY_REVENUE_BANDS_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT month, revenue_category, CAST(count(*) AS BIGINT) AS customer_count,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS total_monthly_revenue
+FROM (
+  SELECT month, revenue,
+         CASE WHEN revenue > 10000 THEN 'High' WHEN revenue BETWEEN 5000 AND 10000 THEN 'Medium'
+              ELSE 'Low' END AS revenue_category
+  FROM (SELECT o.customer_id, strftime(o.order_ts, '%Y-%m') AS month,
+               CAST(round(sum(i.rev), 2) AS DECIMAL(38,2)) AS revenue
+        FROM kept_orders o LEFT JOIN loaded_items i ON i.order_id = o.order_id
+        WHERE o.customer_id IS NOT NULL GROUP BY 1, 2))
+GROUP BY 1, 2
+"""
+
+
+def monthly_revenue_bands_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return monthly_revenue_bands(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+def monthly_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month: orders, customers, net revenue, item lines and returned lines."""
+    joined = _orders_with_totals(orders, items)
+    per_month = (joined.groupBy(F.date_format("order_ts", "yyyy-MM").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.count_distinct("customer_id").alias("customers"),
+                      round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"),
+                      F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+                      F.coalesce(F.sum("return_lines"), F.lit(0)).cast("bigint").alias("return_lines")))
+    return per_month.withColumn(
+        "return_line_percent", ratio_half_up(F.col("return_lines"), F.col("lines"), 2, 100, 10))
+
+
+MONTHLY_KPIS_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT month, orders, customers, revenue, lines, return_lines,
+       CASE WHEN lines <> 0 THEN CAST(CAST((2 * return_lines * 10000 + lines) // (2 * lines) AS DECIMAL(38,0)) * 0.01
+                                      AS DECIMAL(10,2)) END AS return_line_percent
+FROM (
+  SELECT strftime(o.order_ts, '%Y-%m') AS month,
+         CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
+         CAST(count(DISTINCT o.customer_id) AS BIGINT) AS customers,
+         CAST(round(coalesce(sum(i.rev), 0), 2) AS DECIMAL(38,2)) AS revenue,
+         CAST(count(i.item_id) AS BIGINT) AS lines,
+         CAST(count(CASE WHEN i.quantity < 0 THEN 1 END) AS BIGINT) AS return_lines
+  FROM kept_orders o LEFT JOIN loaded_items i ON i.order_id = o.order_id
+  GROUP BY 1)
+"""
+
+
+def monthly_kpis_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return monthly_kpis(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+def region_status_matrix(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders and net revenue for every stored (region_code, status) pair."""
+    return (_orders_with_totals(orders, items).groupBy("region_code", "status")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue")))
+
+
+REGION_STATUS_MATRIX_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT o.region_code, o.status, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
+       CAST(round(coalesce(sum(i.rev), 0), 2) AS DECIMAL(38,2)) AS revenue
+FROM kept_orders o LEFT JOIN loaded_items i ON i.order_id = o.order_id
+GROUP BY 1, 2
+"""
+
+
+def region_status_matrix_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return region_status_matrix(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+def product_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Net units, lines and revenue per product and order day (unknown products kept)."""
+    days = orders.select("order_id", F.to_date("order_ts").alias("order_day"))
+    return (items.filter(F.col("product_id").isNotNull())
+            .select("order_id", "product_id", "quantity", "rev")
+            .join(days, "order_id")
+            .groupBy("product_id", "order_day")
+            .agg(F.sum("quantity").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).alias("lines"),
+                 round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue")))
+
+
+PRODUCT_DAILY_REVENUE_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT i.product_id, CAST(o.order_ts AS DATE) AS order_day, CAST(sum(i.quantity) AS BIGINT) AS units,
+       CAST(count(*) AS BIGINT) AS lines, CAST(round(coalesce(sum(i.rev), 0), 2) AS DECIMAL(38,2)) AS revenue
+FROM loaded_items i JOIN kept_orders o ON i.order_id = o.order_id
+WHERE i.product_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def product_daily_revenue_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return product_daily_revenue(kept_orders(t.shop_orders), loaded_items(t.shop_order_items))
+
+
+# ---------------------------------------------------------------------------
+# Product ranking
+
+def product_rank_in_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleaned product names ranked by net revenue within their category (dense rank).
+
+    Ids sharing a cleaned name merge. The window runs over the product-level
+    table, whose size is bounded by the product dimension.
+    """
+    per_product = _product_totals(items).select("product_id", "rev")
+    named = products.select("product_id", "category", clean_product_name("product_name").alias("product_name"))
+    per_name = (per_product.join(named, "product_id")
+                .groupBy("category", "product_name").agg(F.sum("rev").alias("rev")))
+    w = Window.partitionBy("category").orderBy(F.col("rev").desc_nulls_last())
+    return per_name.select("category", "product_name", round_money("rev").alias("total_revenue"),
+                           F.dense_rank().over(w).alias("rank_in_category"))
+
+
+PRODUCT_RANK_IN_CATEGORY_SQL = with_ctes(LOADED_ITEMS_SQL, CLEAN_PRODUCTS_SQL) + """
+SELECT category, product_name, CAST(round(rev, 2) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(dense_rank() OVER (PARTITION BY category ORDER BY rev DESC NULLS LAST) AS INT) AS rank_in_category
+FROM (SELECT p.category, p.product_name, sum(i.rev) AS rev
+      FROM loaded_items i JOIN clean_products p ON i.product_id = p.product_id GROUP BY 1, 2)
+"""
+
+
+def product_rank_in_category_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return product_rank_in_category(loaded_items(t.shop_order_items), t.shop_products)
