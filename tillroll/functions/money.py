@@ -11,7 +11,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CENT = F.lit(Decimal("0.01"))
 
 
 def _col(c: str | Column) -> Column:
@@ -27,7 +26,7 @@ def line_revenue(quantity: str | Column = "quantity",
     factor is NULL; returns (negative quantities) give negative revenue.
     """
     q = _col(quantity).cast("decimal(10,0)")
-    return q * _col(unit_price) * (F.lit(100) - _col(discount_percent)) * _CENT
+    return q * _col(unit_price) * (F.lit(100) - _col(discount_percent)) * F.lit(Decimal("0.01"))
 
 
 def round_money(c: str | Column, places: int = 2, precision: int = 38) -> Column:
