@@ -93,8 +93,8 @@ def customer_sales_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*CUSTOMER).agg(F.sum("sales").cast("decimal(38,2)").alias("total_sales"))
 
 
-_CUSTOMER_ORDER = [F.col("customer_id").asc_nulls_first(), F.col("customer_name").asc_nulls_first(),
-                   F.col("segment").asc_nulls_first()]
+def _customer_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in CUSTOMER]
 
 
 def customer_ranking(lines: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def customer_ranking(lines: DataFrame) -> DataFrame:
     customers.
     """
     totals = customer_sales_totals(lines)
-    order = [F.col("total_sales").desc_nulls_last(), *_CUSTOMER_ORDER]
+    order = [F.col("total_sales").desc_nulls_last(), *_customer_order()]
     ranked = with_global_order(totals, order, row_number="row_num", rank=("rank", "total_sales"))
     return ranked.select(*CUSTOMER, "total_sales", F.col("row_num").cast("int"), F.col("rank").cast("int"))
 
@@ -125,7 +125,7 @@ def customer_ranking_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_customers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` customers with the largest total sales (top-k, no global sort)."""
-    order = [F.col("total_sales").desc_nulls_last(), *_CUSTOMER_ORDER]
+    order = [F.col("total_sales").desc_nulls_last(), *_customer_order()]
     top = customer_sales_totals(lines).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *CUSTOMER, "total_sales")
 
@@ -146,7 +146,7 @@ def top_customers_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bottom_customers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` customers with the smallest total sales; NULL totals are left out."""
-    order = [F.col("total_sales").asc(), *_CUSTOMER_ORDER]
+    order = [F.col("total_sales").asc(), *_customer_order()]
     top = customer_sales_totals(lines).filter(F.col("total_sales").isNotNull()).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *CUSTOMER, "total_sales")
 
