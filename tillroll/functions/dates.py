@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 YEAR_FIRST = r"^\d{4}-\d{1,2}-\d{1,2}$"
 DAY_FIRST = r"^\d{1,2}-\d{1,2}-\d{4}$"
 CLOCK = r"^([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)$"
+# White space stripped from both ends of raw text before it is split into tokens.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,9 +33,8 @@ def with_parsed_order_date(df: DataFrame, raw: str, ts_col: str = "order_ts",
     and one cast to TIMESTAMP_NTZ then validates the calendar date (30 February
     gives NULL). Staged projections keep the generated code small.
     """
-    text = F.regexp_replace(F.col(raw), r"^\s+|\s+$", "")
-    staged = df.withColumns({"__d": F.regexp_extract(text, r"^(\S*)", 1),
-                             "__t": F.get(F.split(text, r"\s+"), 1)})
+    tokens = F.split(F.btrim(F.col(raw), F.lit(WHITESPACE)), r"\s+", 3)
+    staged = df.withColumns({"__d": F.get(tokens, 0), "__t": F.get(tokens, 1)})
     shape = (F.when(F.col("__d").rlike(YEAR_FIRST), F.lit("year_first"))
              .when(F.col("__d").rlike(DAY_FIRST), F.lit("day_first")))
     staged = staged.withColumn("__shape", F.when(F.col("__t").isNull() | F.col("__t").rlike(CLOCK), shape))

@@ -215,9 +215,10 @@ def period_summary(orders: DataFrame, items: DataFrame, start: dt.date = DEFAULT
     o = _in_period(orders, start, end).select("order_id", "customer_id")
     per_order = order_item_totals(items).select("order_id", "rev")
     joined = o.join(per_order, "order_id", "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    per_customer = joined.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("rev"))
+    return per_customer.agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
         round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("total_revenue"))
 
 
@@ -386,9 +387,14 @@ def monthly_revenue_bands_query(spark: SparkSession, base_dir: str) -> DataFrame
 def monthly_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per month: orders, customers, net revenue, item lines and returned lines."""
     joined = _orders_with_totals(orders, items)
-    per_month = (joined.groupBy(F.date_format("order_ts", "yyyy-MM").alias("month"))
-                 .agg(F.count(F.lit(1)).alias("orders"),
-                      F.count_distinct("customer_id").alias("customers"),
+    # Summing per (month, customer) first makes the distinct customer count a
+    # plain count, so Spark needs no row-multiplying expansion for it.
+    per_customer = (joined.groupBy(F.date_format("order_ts", "yyyy-MM").alias("month"), "customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("rev"),
+                         F.sum("lines").alias("lines"), F.sum("return_lines").alias("return_lines")))
+    per_month = (per_customer.groupBy("month")
+                 .agg(F.sum("orders").cast("bigint").alias("orders"),
+                      F.count("customer_id").alias("customers"),
                       round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"),
                       F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
                       F.coalesce(F.sum("return_lines"), F.lit(0)).cast("bigint").alias("return_lines")))
