@@ -140,17 +140,17 @@ CLEANING_METRICS = ("order_issues", "date_fixed", "date_unparseable", "null_cust
                     "product_issues", "invalid_emails", "orphan_items")
 
 
-def cleaning_report(orders_raw: DataFrame, products: DataFrame, customers: DataFrame,
-                    items: DataFrame) -> DataFrame:
-    """Counts of the problems found by the cleaning step, one row per kind (always seven rows)."""
-    issues = order_issues(orders_raw).agg(
+def cleaning_counts(order_log: DataFrame, product_log: DataFrame, email_log: DataFrame,
+                    orphan_log: DataFrame) -> DataFrame:
+    """The seven cleaning metrics counted from the four issue logs (always seven rows)."""
+    issues = order_log.agg(
         F.count(F.lit(1)).alias("order_issues"),
         F.count_if(F.col("issue") == "date_fixed").alias("date_fixed"),
         F.count_if(F.col("issue") == "date_unparseable").alias("date_unparseable"),
         F.count_if(F.col("issue") == "null_customer").alias("null_customer"))
-    products_n = product_issues(products).agg(F.count(F.lit(1)).alias("product_issues"))
-    emails_n = invalid_emails(customers).agg(F.count(F.lit(1)).alias("invalid_emails"))
-    orphans_n = orphan_items(items, orders_raw).agg(F.count(F.lit(1)).alias("orphan_items"))
+    products_n = product_log.agg(F.count(F.lit(1)).alias("product_issues"))
+    emails_n = email_log.agg(F.count(F.lit(1)).alias("invalid_emails"))
+    orphans_n = orphan_log.agg(F.count(F.lit(1)).alias("orphan_items"))
     # Four one-row aggregates side by side, then one row per metric.
     wide = issues.crossJoin(products_n).crossJoin(emails_n).crossJoin(orphans_n)
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("count"))
@@ -158,6 +158,13 @@ def cleaning_report(orders_raw: DataFrame, products: DataFrame, customers: DataF
     return wide.select(F.explode(rows).alias("r")).select("r.metric", "r.count")
 
 
+def cleaning_report(orders_raw: DataFrame, products: DataFrame, customers: DataFrame,
+                    items: DataFrame) -> DataFrame:
+    """Counts of the problems found by the cleaning step, one row per kind (always seven rows)."""
+    return cleaning_counts(order_issues(orders_raw), product_issues(products), invalid_emails(customers),
+                           orphan_items(items, orders_raw))
+
+
 def cleaning_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return cleaning_report(t.shop_orders, t.shop_products, t.shop_customers, loaded_items(t.shop_order_items))

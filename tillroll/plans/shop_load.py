@@ -28,11 +28,13 @@ from tillroll.sources import Tables, new_work_dir, parquet_sink
 TABLE_KEYS = {"orders": "order_id", "order_items": "item_id", "products": "product_id", "customers": "customer_id"}
 
 
-def insert_ignore(batch: DataFrame, target_path: str, key: str, order_by: str | None = None) -> int:
-    """Append the batch rows whose ``key`` the target does not hold yet; return how many.
+def insert_ignore(batch: DataFrame, target_path: str, key: str, order_by: str | None = None) -> None:
+    """Append the batch rows whose ``key`` the target does not hold yet.
 
     Within the batch the first row per key wins (by ``order_by`` when given).
-    The target may not exist yet.
+    The target may not exist yet. The target's file list is fixed when the
+    anti join is planned, so appending to the folder being read is safe, and
+    a failed append leaves no committed files behind.
     """
     spark = batch.sparkSession
     if order_by is not None:
@@ -42,11 +44,7 @@ def insert_ignore(batch: DataFrame, target_path: str, key: str, order_by: str |
         fresh = batch.join(existing.select(key), key, "left_anti")
     except AnalysisException:
         fresh = batch
-    fresh = fresh.checkpoint(eager=True)
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(target_path)
-    return n
+    fresh.write.mode("append").parquet(target_path)
 
 
 def loaded_orders_table(orders_raw: DataFrame) -> DataFrame:
@@ -66,13 +64,17 @@ def daily_load(orders_raw: DataFrame, items_raw: DataFrame, products_raw: DataFr
         return os.path.join(target_dir, *parts)
 
     # Issue logs and validation come from the raw extract; nothing is removed by them.
-    parquet_sink(shop_cleaning.order_issues(orders_raw), out("issues", "orders"))
-    parquet_sink(shop_cleaning.product_issues(products_raw), out("issues", "products"))
-    parquet_sink(shop_cleaning.invalid_emails(customers), out("validation", "invalid_emails"))
     first_items = first_per_key(items_raw, ["item_id"], [F.col("ingested_at").asc()])
-    parquet_sink(shop_cleaning.orphan_items(first_items, orders_raw), out("validation", "orphan_items"))
-    parquet_sink(shop_cleaning.cleaning_report(orders_raw, products_raw, customers, first_items),
-                 out("reports", "cleaning_report"))
+    logs = {
+        ("issues", "orders"): shop_cleaning.order_issues(orders_raw),
+        ("issues", "products"): shop_cleaning.product_issues(products_raw),
+        ("validation", "invalid_emails"): shop_cleaning.invalid_emails(customers),
+        ("validation", "orphan_items"): shop_cleaning.orphan_items(first_items, orders_raw),
+    }
+    for parts, log in logs.items():
+        parquet_sink(log, out(*parts))
+    stored = {parts: spark.read.parquet(out(*parts)) for parts in logs}
+    parquet_sink(shop_cleaning.cleaning_counts(*stored.values()), out("reports", "cleaning_report"))
 
     batches = {
         "orders": loaded_orders_table(orders_raw),

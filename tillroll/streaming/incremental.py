@@ -90,7 +90,7 @@ def progress_table(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def items_incremental_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
     items = Tables(spark, base_dir).shop_order_items
-    return load_incrementally(items, new_work_dir(spark, "shop_items_incremental_load"), dt.timedelta(days=90))
+    return load_incrementally(items, new_work_dir(spark, "shop_items_incremental_load"), dt.timedelta(days=180))
 
 
 ITEMS_INCREMENTAL_LOAD_SQL = """
