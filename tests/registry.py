@@ -35,7 +35,7 @@ def oracle_cases() -> dict:
     cases.update(_pairs(daily_revenue, ["daily_revenue_stream"]))
     cases.update(_pairs(store, [
         "orders_in_period", "customers_joined_in", "products_above_price", "price_tiers", "orders_with_customers",
-        "customers_with_orders", "order_lines_with_products", "reconcile_orders_customers", "sample_keys",
+        "customers_with_orders", "order_lines_with_products", "reconcile_orders_customers", "orders_right_customers", "sample_keys",
         "status_summary", "order_totals", "category_price_stats", "expensive_categories", "customer_spend"],
         "store_"))
     cases.update(_pairs(store_rules, [
@@ -49,6 +49,7 @@ def oracle_cases() -> dict:
         "high_sales_categories", "region_profit", "region_sales_over_500", "category_profit_over_500",
         "monthly_profit_loss"], "sales_"))
     cases.update(_pairs(sales_pipelines, ["normalize_load", "large_line_export", "zero_fill_export"], "sales_"))
+    cases["sales_profitable_reports"] = (sales_pipelines.profitable_reports_query, sales.PROFITABLE_CATEGORY_STATS_SQL)
     cases["catalogue_profile_shape"] = (catalogue.profile_shape_query, catalogue.PROFILE_SHAPE_SQL)
     cases["catalogue_profile_nulls"] = (catalogue.profile_nulls_query, catalogue.PROFILE_NULLS_SQL)
     cases["catalogue_profile_numeric"] = (catalogue.profile_numeric_query, catalogue.PROFILE_NUMERIC_SQL)

@@ -354,9 +354,9 @@ def profitable_lines(lines: DataFrame, min_sales: float = 100) -> DataFrame:
     return clean_sales_lines(lines).filter((F.col("sales") > min_sales) & (F.col("profit") > 0))
 
 
-def profitable_category_stats(lines: DataFrame) -> DataFrame:
-    """Per category over cleaned profitable lines: line count, total, mean, min and max sales."""
-    return (profitable_lines(lines).groupBy("category")
+def category_stats(kept: DataFrame) -> DataFrame:
+    """Per category of already cleaned, kept lines: line count, total, mean, min and max sales."""
+    return (kept.groupBy("category")
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("sales").cast("decimal(38,2)").alias("total_sales"),
                  F.min("sales").alias("minimum_sales"), F.max("sales").alias("maximum_sales"))
@@ -365,6 +365,11 @@ def profitable_category_stats(lines: DataFrame) -> DataFrame:
                     "minimum_sales", "maximum_sales"))
 
 
+def profitable_category_stats(lines: DataFrame) -> DataFrame:
+    """Per category over cleaned profitable lines: line count, total, mean, min and max sales."""
+    return category_stats(profitable_lines(lines))
+
+
 _PROFITABLE_SQL = """
 profitable AS (
   SELECT coalesce(nullif(region, ''), 'Unknown') AS region, coalesce(nullif(category, ''), 'Unknown') AS category,
@@ -396,10 +401,15 @@ def high_sales_categories_query(spark: SparkSession, base_dir: str) -> DataFrame
     return high_sales_categories(_lines(spark, base_dir))
 
 
+def region_profit_of(kept: DataFrame) -> DataFrame:
+    """Per region of already cleaned, kept lines: line count and total profit."""
+    return kept.groupBy("region").agg(F.count(F.lit(1)).alias("orders"),
+                                      F.sum("profit").cast("decimal(38,2)").alias("total_profit"))
+
+
 def region_profit(lines: DataFrame) -> DataFrame:
     """Per region over cleaned profitable lines: line count and total profit."""
-    return (profitable_lines(lines).groupBy("region")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("profit").cast("decimal(38,2)").alias("total_profit")))
+    return region_profit_of(profitable_lines(lines))
 
 
 REGION_PROFIT_SQL = "WITH " + _PROFITABLE_SQL + """

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillroll.functions import us_date
-from tillroll.plans.sales import category_profit_over_500, large_lines, region_sales_over_500, us_date_sql
+from tillroll.plans.sales import (
+    category_profit_over_500, category_stats, large_lines, profitable_lines, region_profit_of, region_sales_over_500,
+    us_date_sql,
+)
 from tillroll.sources import Tables, csv_sink, new_work_dir, parquet_sink
 
 DEFAULT_PROCESSING_DATE = dt.date(2024, 6, 30)
@@ -148,3 +151,29 @@ ZERO_FILL_EXPORT_SQL = _zero_fill_sql()
 
 def zero_fill_export_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return zero_fill_export(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_zero_fill_export"))
+
+
+# ---------------------------------------------------------------------------
+# Profitable-line reports
+
+def profitable_reports(lines: DataFrame, target_dir: str, bound: float = 100000) -> DataFrame:
+    """Clean once, then write category statistics, region profit and high-sales categories.
+
+    The cleaned profitable lines are written once and all three reports read
+    that copy, so de-duplication and cleaning run a single time. Returns the
+    category statistics.
+    """
+    spark = lines.sparkSession
+    shared = os.path.join(target_dir, "profitable_lines")
+    parquet_sink(profitable_lines(lines), shared)
+    kept = spark.read.parquet(shared)
+    stats_path = os.path.join(target_dir, "category_stats")
+    parquet_sink(category_stats(kept), stats_path)
+    stats = spark.read.parquet(stats_path)
+    parquet_sink(region_profit_of(kept), os.path.join(target_dir, "region_profit"))
+    parquet_sink(stats.filter(F.col("total_sales") > bound), os.path.join(target_dir, "high_sales_categories"))
+    return stats
+
+
+def profitable_reports_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profitable_reports(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_profitable_reports"))

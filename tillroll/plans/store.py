@@ -163,6 +163,26 @@ def order_lines_with_products_query(spark: SparkSession, base_dir: str) -> DataF
     return order_lines_with_products(t.store_order_lines, t.store_products)
 
 
+def orders_right_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer with each of their orders, keeping customers without orders (a right join)."""
+    o = orders.select("customer_id", "order_id", "order_date", "total_amount").alias("o")
+    c = customers.select("customer_id", "first_name", "last_name").alias("c")
+    return (o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "right")
+            .select(F.col("c.customer_id").alias("customer_id"), "c.first_name", "c.last_name",
+                    "o.order_id", "o.order_date", "o.total_amount"))
+
+
+ORDERS_RIGHT_CUSTOMERS_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, o.order_id, o.order_date, o.total_amount
+FROM store_orders o RIGHT JOIN store_customers c ON o.customer_id = c.customer_id
+"""
+
+
+def orders_right_customers_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders_right_customers(t.store_orders, t.store_customers)
+
+
 def reconcile_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Full outer match of orders and customers, keeping unmatched rows of both sides."""
     o = orders.select("customer_id", "order_id", "order_date", "total_amount").alias("o")
