@@ -8,7 +8,7 @@ account costs no more than its share. Sequences per customer are split by day
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import clean_product_name, ratio_half_up, round_money
@@ -24,7 +24,7 @@ SECONDS_PER_DAY = 86400
 QUARTILE_LABELS = {1: "Bronze", 2: "Silver", 3: "Gold", 4: "Platinum"}
 
 
-def _quartile_label(c) -> F.Column:
+def _quartile_label(c: Column) -> Column:
     expr = None
     for k, label in QUARTILE_LABELS.items():
         expr = (F.when(c == k, F.lit(label)) if expr is None else expr.when(c == k, F.lit(label)))
