@@ -58,3 +58,21 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only duckdb: {only_b}"
+
+
+_DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "DATE": "date",
+               "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "FLOAT": "float"}
+
+
+def duck_types(base_dir: str, sql: str) -> list[str]:
+    """Column types of the DuckDB statement, written as Spark type names."""
+    rel = duck(base_dir).sql(sql)
+    out = []
+    for t in rel.types:
+        name = str(t)
+        out.append(_DUCK_TYPES.get(name, name.lower().replace(" ", "")))
+    return out
+
+
+def spark_types(df) -> list[str]:
+    return [f.dataType.simpleString() for f in df.schema.fields]

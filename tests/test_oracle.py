@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import DATA_ROOT
-from oracle import diff, duck_rows, spark_rows
+from oracle import diff, duck_rows, duck_types, spark_rows, spark_types
 from registry import oracle_cases
 
 CASES = oracle_cases()
@@ -19,6 +19,8 @@ FOLDERS = [d for d in ("sf0.001", "odd") if os.path.isdir(os.path.join(DATA_ROOT
 def test_matches_duckdb(spark, name, folder):
     run, sql = CASES[name]
     base = os.path.join(DATA_ROOT, folder)
-    got = spark_rows(run(spark, base))
+    df = run(spark, base)
+    assert spark_types(df) == duck_types(base, sql)
+    got = spark_rows(df)
     want = duck_rows(base, sql)
     assert got == want, diff(got, want)

@@ -118,17 +118,23 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min_by("value", F.struct((-F.col("__n")).alias("neg"), F.col("value").alias("v"))).alias("mode"))
 
 
-def impute_median_and_mode(df: DataFrame) -> DataFrame:
-    """Fill gaps: numeric columns with nulls get their median, text columns with nulls their mode.
-
-    Integer columns that get a median become double. Text columns whose every
-    value is NULL stay NULL. The statistics come from two small tables (one
-    row per column), read back as a handful of values.
+def impute_median_and_mode(df: DataFrame, numeric: Sequence[str] | None = None,
+                           text: Sequence[str] | None = None) -> DataFrame:
+    """Fill gaps: numeric columns get their median, text columns their mode.
+
+    Without explicit lists, the columns that hold gaps are chosen from a
+    one-row null count. Imputed numeric columns become double, so passing a
+    fixed ``numeric`` list gives a schema that does not depend on the data.
+    Text columns whose every value is NULL stay NULL. The statistics come from
+    two small tables (one row per column), read back as a handful of values.
     """
-    missing = profile_nulls(df).filter(F.col("null_count") > 0).collect()
-    gaps = {r["column_name"] for r in missing}
-    numeric = [c for c in numeric_columns(df) if c in gaps]
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name in gaps]
+    if numeric is None or text is None:
+        missing = profile_nulls(df).filter(F.col("null_count") > 0).collect()
+        gaps = {r["column_name"] for r in missing}
+        if numeric is None:
+            numeric = [c for c in numeric_columns(df) if c in gaps]
+        if text is None:
+            text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name in gaps]
     fills: dict[str, Column] = {}
     if numeric:
         med = {r["column_name"]: r["value"] for r in exact_quantiles(df, numeric, [0.5]).collect()}

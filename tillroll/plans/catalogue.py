@@ -11,6 +11,8 @@ from tillroll.operators.profiling import impute_median_and_mode, profile_nulls,
 from tillroll.sources import Tables, csv_sink, new_work_dir
 
 NUMERIC = ("product_id", "rating", "ratings_count", "initial_price", "discount")
+# Numeric columns that are measurements (not keys); the cleanup imputes them as double.
+MEASURES = ("rating", "ratings_count", "initial_price", "discount")
 
 
 def _catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def cleanup(listings: DataFrame) -> DataFrame:
     and modes. ``total_amount`` copies the listed ``final_price`` text and
     ``total_amount_calculated`` is ``initial_price * (1 - discount / 100)``.
     """
-    imputed = impute_median_and_mode(listings).dropDuplicates()
+    # Every measured column is imputed (a no-op without gaps), so the output types are fixed.
+    imputed = impute_median_and_mode(listings, numeric=MEASURES).dropDuplicates()
     return imputed.withColumns({
         "total_amount": F.col("final_price"),
         "total_amount_calculated": F.col("initial_price") * (F.lit(1.0) - F.col("discount") / F.lit(100.0)),

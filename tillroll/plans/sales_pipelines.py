@@ -138,11 +138,13 @@ def zero_fill_export(lines: DataFrame, target_dir: str) -> DataFrame:
 
 
 def _zero_fill_sql() -> str:
-    numeric = {"row_id", "sales", "quantity", "discount", "profit"}
+    numeric = {"row_id": "BIGINT", "sales": "DECIMAL(10,2)", "quantity": "INTEGER", "discount": "DECIMAL(4,2)",
+               "profit": "DECIMAL(10,2)"}
     cols = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
             "country", "city", "state", "postal_code", "region", "product_id", "category", "sub_category",
             "product_name", "sales", "quantity", "discount", "profit"]
-    sel = ", ".join(f"coalesce({c}, 0) AS {c}" if c in numeric else f"coalesce({c}, '0') AS {c}" for c in cols)
+    sel = ", ".join(f"CAST(coalesce({c}, 0) AS {numeric[c]}) AS {c}" if c in numeric else f"coalesce({c}, '0') AS {c}"
+                    for c in cols)
     return f"SELECT DISTINCT {sel} FROM retail_lines"
 
 
