@@ -75,3 +75,23 @@ def test_exact_quantiles_interpolate(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     row = profile_numeric(empty, ["x"]).first()
     assert row["count"] == 0 and row["q50"] is None and row["mean"] is None
+
+
+def test_store_small_aggregates(spark):
+    from decimal import Decimal
+
+    from tillroll.plans.store import (
+        avg_price_by_category, delivered_revenue, delivered_split, order_count, orders_with_status,
+        price_range_by_category,
+    )
+    orders = spark.createDataFrame([(1, "Delivered", Decimal("10.00")), (2, "delivered", Decimal("5.00")),
+                                    (3, None, Decimal("1.00"))], "order_id long, status string, total_amount decimal(12,2)")
+    assert order_count(orders).first()[0] == 3
+    assert orders_with_status(orders).count() == 1
+    assert delivered_revenue(orders).first()[0] == Decimal("10.00")
+    assert tuple(delivered_split(orders).first()) == (1, 2)
+    products = spark.createDataFrame([("A", Decimal("1.00")), ("A", Decimal("2.00")), ("B", Decimal("-1.00"))],
+                                     "category string, unit_price decimal(10,2)")
+    assert {r[0]: r[1] for r in avg_price_by_category(products).collect()} == {"A": 1.5, "B": -1.0}
+    assert {r[0]: (r[1], r[2]) for r in price_range_by_category(products).collect()}["A"] == (Decimal("2.00"),
+                                                                                           Decimal("1.00"))

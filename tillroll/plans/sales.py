@@ -412,6 +412,11 @@ def region_profit(lines: DataFrame) -> DataFrame:
     return region_profit_of(profitable_lines(lines))
 
 
+def regions_by_profit(lines: DataFrame) -> DataFrame:
+    """Region profit statistics sorted by total profit, largest first (no limit)."""
+    return region_profit(lines).orderBy(F.col("total_profit").desc_nulls_last(), "region")
+
+
 REGION_PROFIT_SQL = "WITH " + _PROFITABLE_SQL + """
 SELECT region, CAST(count(*) AS BIGINT) AS orders, CAST(sum(profit) AS DECIMAL(38,2)) AS total_profit
 FROM profitable GROUP BY 1

@@ -235,6 +235,39 @@ def sample_keys_query(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Summaries
 
+def orders_with_status(orders: DataFrame, status: str = "Delivered") -> DataFrame:
+    """Orders whose status equals ``status`` exactly."""
+    return orders.filter(F.col("status") == status)
+
+
+def order_count(orders: DataFrame) -> DataFrame:
+    """One row: ``total_orders``."""
+    return orders.agg(F.count(F.lit(1)).alias("total_orders"))
+
+
+def delivered_revenue(orders: DataFrame, status: str = "Delivered") -> DataFrame:
+    """One row: stored revenue of the orders with ``status`` (0.00 when there are none)."""
+    return orders_with_status(orders, status).agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue_delivered"))
+
+
+def delivered_split(orders: DataFrame, status: str = "Delivered") -> DataFrame:
+    """One row: orders with ``status`` and all others (NULL status counts as other)."""
+    hit = F.coalesce(F.col("status") == status, F.lit(False))
+    return orders.agg(F.count_if(hit).alias("delivered_count"), F.count_if(~hit).alias("not_delivered_count"))
+
+
+def avg_price_by_category(products: DataFrame) -> DataFrame:
+    """Average unit price per category (exact sum over count, as double)."""
+    return products.groupBy("category").agg(exact_avg("unit_price").alias("avg_price"))
+
+
+def price_range_by_category(products: DataFrame) -> DataFrame:
+    """Highest and lowest unit price per category."""
+    return products.groupBy("category").agg(F.max("unit_price").alias("most_expensive"),
+                                            F.min("unit_price").alias("cheapest"))
+
+
 def status_summary(orders: DataFrame) -> DataFrame:
     """Order rows and stored revenue per status as stored (NULL its own group)."""
     return orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders_count"),
