@@ -72,13 +72,21 @@ def cleanup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleanup_job(_catalogue(spark, base_dir), new_work_dir(spark, "catalogue_cleanup"))
 
 
-PROFILE_SHAPE_SQL = """
-SELECT CAST(column_index AS INT) AS position, column_name,
-       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
-                      ELSE lower(data_type) END AS data_type,
-       (SELECT CAST(count(*) AS BIGINT) FROM catalogue_listings) AS row_count
-FROM duckdb_columns() WHERE table_name = 'catalogue_listings'
-"""
+# Column names and types of the listings table, in table order.
+LISTING_COLUMNS = (
+    ("product_id", "bigint"), ("title", "string"), ("product_description", "string"), ("rating", "double"),
+    ("ratings_count", "bigint"), ("initial_price", "double"), ("discount", "double"), ("final_price", "string"),
+    ("currency", "string"), ("images", "string"), ("delivery_options", "string"), ("product_details", "string"),
+    ("breadcrumbs", "string"), ("product_specifications", "string"), ("amount_of_stars", "string"),
+    ("what_customers_said", "string"), ("seller_name", "string"), ("sizes", "string"), ("videos", "string"),
+    ("seller_information", "string"), ("variations", "string"), ("best_offer", "string"), ("more_offers", "string"),
+    ("category", "string"),
+)
+
+PROFILE_SHAPE_SQL = ("SELECT CAST(position AS INT) AS position, column_name, data_type, "
+                     "(SELECT CAST(count(*) AS BIGINT) FROM catalogue_listings) AS row_count FROM (VALUES "
+                     + ", ".join(f"({i + 1}, '{n}', '{t}')" for i, (n, t) in enumerate(LISTING_COLUMNS))
+                     + ") AS shape(position, column_name, data_type)")
 
 PROFILE_NULLS_SQL = """
 SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
