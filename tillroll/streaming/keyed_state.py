@@ -22,10 +22,15 @@ from tillroll.operators.dedupe import first_per_key
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    """Whether ``path`` is a folder, asked of the cluster's file system when it is reachable."""
+    try:
+        jvm = spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    except (AttributeError, TypeError):
+        # Sessions without JVM access (such as Spark Connect) see local paths only.
+        return os.path.isdir(path)
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None,
