@@ -40,3 +40,14 @@ def test_global_order_equals_window(spark, values, ranges):
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
                      F.rank().over(Window.orderBy(F.col("v").asc_nulls_first())).alias("rk"))
     assert sorted(map(tuple, got.select("id", "rn", "run", "rk").collect())) == sorted(map(tuple, want.collect()))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=60),
+       ranges=st.integers(1, 7))
+def test_global_row_numbers_only(spark, values, ranges):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = with_global_order(df, order, row_number="rn", totals={"n": "*"}, num_ranges=ranges)
+    want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn"), F.lit(len(values)).alias("n"))
+    assert sorted(map(tuple, got.select("id", "rn", "n").collect())) == sorted(map(tuple, want.collect()))

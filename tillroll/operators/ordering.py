@@ -6,8 +6,8 @@ whole table into one task. The helpers here keep the work distributed:
 1. range-partition the rows on the full sort key (Spark samples the key to
    balance the ranges, so no partition receives more than its share even when
    many rows tie on the leading column);
-2. number rows and accumulate sums inside each range with a window partitioned
-   by the range id;
+2. number rows and accumulate sums inside each range (a sort inside the range
+   suffices for row numbers; running sums and ranks use a window per range);
 3. materialise that result once (``checkpoint``) so the range ids are fixed;
 4. derive per-range counts and totals (one row per range), turn them into
    exclusive prefix offsets, and broadcast them back. Their size is bounded by
@@ -50,15 +50,24 @@ def with_global_order(df: DataFrame, order_by: Sequence[Column], *,
     running = running or {}
     totals = totals or {}
     n = _ranges(df, num_ranges)
-    ranged = df.repartitionByRange(n, *order_by).withColumn(_PART, F.spark_partition_id())
-    w = Window.partitionBy(_PART).orderBy(*order_by)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_cols = [F.row_number().over(w).alias("__lrn")]
-    local_cols += [F.sum(c).over(upto).alias(f"__run_{out}") for out, c in running.items()]
-    local = ranged.select("*", *local_cols)
-    if rank:
-        # First position of each group of equal values inside the range.
-        local = local.withColumn("__grp", F.min("__lrn").over(Window.partitionBy(_PART, rank[1])))
+    if not running and not rank:
+        # Row numbers only: sorting inside each range is enough, and the generated id
+        # already holds the range (upper bits) and the position in it (lower 33 bits).
+        ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        gid = F.monotonically_increasing_id()
+        local = ordered.select("*", gid.alias("__gid")).select(
+            "*", F.shiftright("__gid", 33).cast("int").alias(_PART),
+            (F.col("__gid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("__lrn")).drop("__gid")
+    else:
+        ranged = df.repartitionByRange(n, *order_by).withColumn(_PART, F.spark_partition_id())
+        w = Window.partitionBy(_PART).orderBy(*order_by)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local_cols = [F.row_number().over(w).alias("__lrn")]
+        local_cols += [F.sum(c).over(upto).alias(f"__run_{out}") for out, c in running.items()]
+        local = ranged.select("*", *local_cols)
+        if rank:
+            # First position of each group of equal values inside the range.
+            local = local.withColumn("__grp", F.min("__lrn").over(Window.partitionBy(_PART, rank[1])))
     # Fix the range ids and the local numbering before reading them twice.
     local = local.checkpoint(eager=True)
 
