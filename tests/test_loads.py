@@ -123,3 +123,28 @@ def test_daily_revenue_stream_late_rows_update_past_days(spark, small_dir):
                 F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines")))
     assert after == spark_rows(per)
     assert before != after
+
+
+def test_compaction_keeps_the_current_state(spark, small_dir):
+    from tillroll.streaming.keyed_state import compact, current_by_key
+
+    orders = Tables(spark, small_dir).shop_orders
+    feed = _scratch()
+    _split_by_arrival(spark, orders, feed, ["2023-06-01", "2024-01-01"])
+    watched = _scratch()
+    work = _scratch()
+    state = os.path.join(work, "state")
+    for i in range(3):
+        # The watched folder grows by one file of later arrivals before each run.
+        spark.read.parquet(os.path.join(feed, f"part{i}")).write.parquet(os.path.join(watched, f"part{i}"))
+        src = spark.readStream.schema(orders.schema).option("recursiveFileLookup", "true").parquet(watched)
+        for q in start_order_status_upsert(src, work):
+            q.awaitTermination()
+        if i == 0:
+            assert compact(spark, state, "order_id") is not None
+    before = spark_rows(current_by_key(spark, state, "order_id"))
+    compact(spark, state, "order_id")
+    after = spark_rows(current_by_key(spark, state, "order_id"))
+    assert before == after
+    single = order_status_upsert(spark, stream_table(spark, small_dir, "shop_orders"), _scratch())
+    assert spark_rows(current_orders(spark, work)) == spark_rows(single)

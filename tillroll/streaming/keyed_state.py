@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +69,48 @@ def merge_by_key(stream: DataFrame, key: str, aggs: Sequence[Column], out_dir: s
     return writer.start()
 
 
+def _snapshot_root(out_dir: str) -> str:
+    return out_dir.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(_snapshot_root(out_dir))
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
 def current_by_key(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    """The newest delta of every key written by :func:`merge_by_key`."""
+    """The newest row of every key: the latest snapshot plus the deltas written after it.
+
+    Deltas up to the snapshot are skipped by partition pruning, so the read
+    cost stays bounded once :func:`compact` runs now and then.
+    """
+    upto = _latest_snapshot(spark, out_dir)
     deltas = spark.read.parquet(out_dir)
+    if upto is not None:
+        snap = (spark.read.parquet(_snapshot_root(out_dir)).filter(F.col("upto") == upto)
+                .withColumnRenamed("upto", "batch"))
+        deltas = deltas.filter(F.col("batch") > upto).unionByName(snap.select(*deltas.columns))
     return first_per_key(deltas, [key], [F.col("batch").desc()]).drop("batch")
+
+
+def compact(spark: SparkSession, out_dir: str, key: str) -> int | None:
+    """Write the current row of every key as one snapshot; return the last batch it covers.
+
+    Safe next to a running query: the snapshot covers the batches present
+    when it starts, and later deltas are merged on read.
+    """
+    top = spark.read.parquet(out_dir).agg(F.max("batch")).first()[0]
+    if top is None:
+        return None
+    upto = _latest_snapshot(spark, out_dir)
+    deltas = spark.read.parquet(out_dir).filter(F.col("batch") <= top)
+    if upto is not None:
+        snap = (spark.read.parquet(_snapshot_root(out_dir)).filter(F.col("upto") == upto)
+                .withColumnRenamed("upto", "batch"))
+        deltas = deltas.filter(F.col("batch") > upto).unionByName(snap.select(*deltas.columns))
+    current = first_per_key(deltas, [key], [F.col("batch").desc()]).drop("batch")
+    current.write.mode("overwrite").parquet(os.path.join(_snapshot_root(out_dir), f"upto={top}"))
+    return top
