@@ -30,7 +30,7 @@ def profile_shape(df: DataFrame) -> DataFrame:
     fields = spark.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
         "position int, column_name string, data_type string")
-    return fields.crossJoin(df.agg(F.count(F.lit(1)).alias("row_count")))
+    return fields.withColumn("row_count", df.agg(F.count(F.lit(1))).scalar())
 
 
 def profile_nulls(df: DataFrame) -> DataFrame:

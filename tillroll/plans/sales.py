@@ -195,9 +195,9 @@ def single_order_customers_query(spark: SparkSession, base_dir: str) -> DataFram
 
 def region_vs_average(lines: DataFrame) -> DataFrame:
     """Each region's average line sales against the overall average line sales."""
-    overall = lines.agg(_avg_double("sales").alias("overall_avg"))
+    overall = lines.agg(_avg_double("sales")).scalar()
     per = lines.groupBy("region").agg(_avg_double("sales").alias("actual_avg_sales"))
-    out = per.crossJoin(F.broadcast(overall))
+    out = per.withColumn("overall_avg", overall)
     label = F.when(F.col("actual_avg_sales") > F.col("overall_avg"), F.lit("Above Average")).otherwise(
         F.lit("Below Average"))
     return out.select("region", "actual_avg_sales", "overall_avg", label.alias("comparison"))
@@ -250,19 +250,19 @@ def highest_line_per_customer_query(spark: SparkSession, base_dir: str) -> DataF
     return highest_line_per_customer(_lines(spark, base_dir))
 
 
-def _mean_stats(lines: DataFrame) -> DataFrame:
-    # Exact sum and count of non-NULL sales: "above the mean" is compared as sales * n > sum.
-    return lines.agg(F.sum("sales").alias("__sum"), F.count("sales").alias("__n"))
+def _mean_stats(df: DataFrame, c: str = "sales") -> Column:
+    """Exact sum and count of the non-NULL values of ``c``, as a one-row scalar subquery."""
+    return df.agg(F.struct(F.sum(c).alias("sum"), F.count(c).alias("n"))).scalar()
 
 
-def _above_mean(c: str) -> Column:
-    return F.col(c) * F.col("__n") > F.col("__sum")
+def _above_mean(c: str, stats: Column) -> Column:
+    # Compared exactly as value * n > sum, with no rounded mean in between.
+    return F.col(c) * stats["n"] > stats["sum"]
 
 
 def lines_above_average(lines: DataFrame) -> DataFrame:
     """Lines whose sales exceed the mean line sales (compared exactly)."""
-    return (lines.crossJoin(F.broadcast(_mean_stats(lines))).filter(_above_mean("sales"))
-            .select("row_id", "order_id", "customer_id", "sales"))
+    return lines.filter(_above_mean("sales", _mean_stats(lines))).select("row_id", "order_id", "customer_id", "sales")
 
 
 LINES_ABOVE_AVERAGE_SQL = """
@@ -277,8 +277,7 @@ def lines_above_average_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customers_with_large_line(lines: DataFrame) -> DataFrame:
     """Customer records with at least one line above the mean line sales."""
-    return (lines.crossJoin(F.broadcast(_mean_stats(lines))).filter(_above_mean("sales"))
-            .select(*CUSTOMER).distinct())
+    return lines.filter(_above_mean("sales", _mean_stats(lines))).select(*CUSTOMER).distinct()
 
 
 CUSTOMERS_WITH_LARGE_LINE_SQL = """
@@ -294,9 +293,9 @@ def customers_with_large_line_query(spark: SparkSession, base_dir: str) -> DataF
 def customers_above_average_total(lines: DataFrame) -> DataFrame:
     """Customers whose total sales exceed the mean customer total (NULL totals ignored)."""
     totals = customer_sales_totals(lines).filter(F.col("total_sales").isNotNull())
-    stats = totals.agg(F.sum("total_sales").alias("__sum"), F.count(F.lit(1)).alias("__n"))
-    return (totals.crossJoin(F.broadcast(stats)).filter(_above_mean("total_sales"))
-            .select(*CUSTOMER, "total_sales", (F.col("__sum").cast("double") / F.col("__n")).alias("avg_total")))
+    stats = _mean_stats(totals, "total_sales")
+    return (totals.filter(_above_mean("total_sales", stats))
+            .select(*CUSTOMER, "total_sales", (stats["sum"].cast("double") / stats["n"]).alias("avg_total")))
 
 
 CUSTOMERS_ABOVE_AVERAGE_TOTAL_SQL = """

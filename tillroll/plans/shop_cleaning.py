@@ -7,7 +7,7 @@ renamed product is logged with its old and new value, and validation steps
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import clean_product_name, email_is_valid, with_parsed_order_date
@@ -143,19 +143,26 @@ CLEANING_METRICS = ("order_issues", "date_fixed", "date_unparseable", "null_cust
 def cleaning_counts(order_log: DataFrame, product_log: DataFrame, email_log: DataFrame,
                     orphan_log: DataFrame) -> DataFrame:
     """The seven cleaning metrics counted from the four issue logs (always seven rows)."""
-    issues = order_log.agg(
-        F.count(F.lit(1)).alias("order_issues"),
-        F.count_if(F.col("issue") == "date_fixed").alias("date_fixed"),
-        F.count_if(F.col("issue") == "date_unparseable").alias("date_unparseable"),
-        F.count_if(F.col("issue") == "null_customer").alias("null_customer"))
-    products_n = product_log.agg(F.count(F.lit(1)).alias("product_issues"))
-    emails_n = email_log.agg(F.count(F.lit(1)).alias("invalid_emails"))
-    orphans_n = orphan_log.agg(F.count(F.lit(1)).alias("orphan_items"))
-    # Four one-row aggregates side by side, then one row per metric.
-    wide = issues.crossJoin(products_n).crossJoin(emails_n).crossJoin(orphans_n)
-    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("count"))
-                     for m in CLEANING_METRICS])
-    return wide.select(F.explode(rows).alias("r")).select("r.metric", "r.count")
+    def rows(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        # One aggregation per log, turned into one row per metric.
+        pairs = F.array(*[F.struct(F.lit(m).alias("metric"), c.cast("bigint").alias("count"))
+                          for m, c in counts.items()])
+        return df.agg(pairs.alias("r")).select(F.explode("r").alias("r")).select("r.metric", "r.count")
+
+    issue = F.col("issue")
+    parts = [
+        rows(order_log, {"order_issues": F.count(F.lit(1)),
+                         "date_fixed": F.count_if(issue == "date_fixed"),
+                         "date_unparseable": F.count_if(issue == "date_unparseable"),
+                         "null_customer": F.count_if(issue == "null_customer")}),
+        rows(product_log, {"product_issues": F.count(F.lit(1))}),
+        rows(email_log, {"invalid_emails": F.count(F.lit(1))}),
+        rows(orphan_log, {"orphan_items": F.count(F.lit(1))}),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def cleaning_report(orders_raw: DataFrame, products: DataFrame, customers: DataFrame,

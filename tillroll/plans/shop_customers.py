@@ -160,13 +160,13 @@ def lifetime_value_quartiles_approx(orders: DataFrame, items: DataFrame, custome
     """
     values = customer_values(orders, items, customers).withColumn(
         "value", F.coalesce(F.col("value"), F.lit(0)))
-    cuts = values.agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("__cuts"))
-    tile = (F.lit(1) + F.when(F.col("value") > F.col("__cuts")[0], 1).otherwise(0)
-            + F.when(F.col("value") > F.col("__cuts")[1], 1).otherwise(0)
-            + F.when(F.col("value") > F.col("__cuts")[2], 1).otherwise(0)).cast("int")
-    return (values.crossJoin(F.broadcast(cuts))
+    cuts = values.agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)).scalar()
+    tile = (F.lit(1) + F.when(F.col("value") > cuts[0], 1).otherwise(0)
+            + F.when(F.col("value") > cuts[1], 1).otherwise(0)
+            + F.when(F.col("value") > cuts[2], 1).otherwise(0)).cast("int")
+    return (values.withColumn("quartile", tile)
             .select("customer_id", round_money("value").alias("total_lifetime_value"),
-                    tile.alias("quartile"), _quartile_label(tile).alias("quartile_label")))
+                    "quartile", _quartile_label(F.col("quartile")).alias("quartile_label")))
 
 
 def lifetime_value_quartiles_approx_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,10 +392,10 @@ def products_bought_together(items: DataFrame, products: DataFrame, orders: Data
              .groupBy(F.col("a.product_id").alias("product_a_id"), F.col("b.product_id").alias("product_b_id"))
              .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("times_bought_together"))
              .filter(F.col("times_bought_together") >= min_count))
-    kept = orders.agg(F.count(F.lit(1)).alias("__orders"))
+    kept = orders.agg(F.count(F.lit(1))).scalar()
     names = products.select("product_id", clean_product_name("product_name").alias("product_name"))
     na, nb = names.alias("na"), names.alias("nb")
-    return (pairs.crossJoin(F.broadcast(kept))
+    return (pairs.withColumn("__orders", kept)
             .join(na, F.col("product_a_id") == F.col("na.product_id"), "left")
             .join(nb, F.col("product_b_id") == F.col("nb.product_id"), "left")
             .select("product_a_id", "product_b_id", F.col("na.product_name").alias("product_a"),

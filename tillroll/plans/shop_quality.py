@@ -81,18 +81,17 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
     """Run the fifteen checks and return one status row per check, in a fixed order."""
     spark = orders_raw.sparkSession
     orders = kept_orders(orders_raw)
-    checks: dict[str, Column] = {}
-    sources: list[DataFrame] = []
+    parts: list[DataFrame] = []
 
     def attempt(names: tuple[str, ...], build: Callable[[], tuple[DataFrame, dict[str, Column]]]) -> None:
+        """Run one group of checks over its one-row aggregate; a group that cannot run reports ERROR."""
         try:
             one_row, cols = build()
-            one_row.schema  # resolve now, so a broken check fails here and only here
-            sources.append(one_row)
-            checks.update(cols)
+            rows = one_row.select(F.explode(F.array(*[cols[n] for n in names])).alias("r")).select("r.*")
+            rows.schema  # resolve now, so a broken check fails here and only here
         except AnalysisException:
-            for n in names:
-                checks[n] = _error(n)
+            rows = spark.range(1).select(F.explode(F.array(*[_error(n) for n in names])).alias("r")).select("r.*")
+        parts.append(rows)
 
     def item_checks():
         rev = line_revenue()
@@ -173,13 +172,11 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
     attempt(("email_format", "customer_type_domain"), customer_checks)
     attempt(("date_format",), date_check)
 
-    # Every source is a one-row aggregate, so joining them side by side is a
-    # product of single rows.
-    wide = sources[0] if sources else spark.range(1)
-    for s in sources[1:]:
-        wide = wide.crossJoin(s)
-    rows = F.array(*[checks[n] for n in CHECK_ORDER])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    position = F.array_position(F.array(*[F.lit(n) for n in CHECK_ORDER]), F.col("check_name"))
+    return report.orderBy(position)
 
 
 def quality_report_query(spark: SparkSession, base_dir: str) -> DataFrame:

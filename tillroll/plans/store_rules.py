@@ -328,9 +328,9 @@ def append_order_batch(orders: DataFrame, lines: DataFrame, customers: DataFrame
     batch writes nothing.
     """
     b_orders, b_lines = batch_breaks(orders, lines, customers, products, batch_no)
-    o_stats = b_orders.agg(F.count(F.lit(1)).alias("o_rows"), F.count_if("__broken").alias("o_bad"))
-    l_stats = b_lines.agg(F.count(F.lit(1)).alias("l_rows"), F.count_if("__broken").alias("l_bad"))
-    stats = o_stats.crossJoin(l_stats)
+    l_stats = b_lines.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.count_if("__broken").alias("bad"))).scalar()
+    stats = b_orders.agg(F.count(F.lit(1)).alias("o_rows"), F.count_if("__broken").alias("o_bad")).select(
+        "o_rows", "o_bad", l_stats["rows"].alias("l_rows"), l_stats["bad"].alias("l_bad"))
     accepted = (F.col("o_bad") + F.col("l_bad")) == 0
     result = stats.select(F.lit(batch_no).cast("int").alias("batch_no"), accepted.alias("accepted"),
                           F.when(accepted, F.col("o_rows")).otherwise(0).cast("bigint").alias("orders_added"),
