@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shapes accepted for the date and the time token of a raw order date.
-YEAR_FIRST = r"^\d{4}-\d{1,2}-\d{1,2}$"
-DAY_FIRST = r"^\d{1,2}-\d{1,2}-\d{4}$"
+# Shapes accepted for the date and the time token of a raw order date (year 0000 does not exist).
+YEAR_FIRST = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
+DAY_FIRST = r"^\d{1,2}-\d{1,2}-(?!0000)\d{4}$"
 CLOCK = r"^([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)$"
 # White space stripped from both ends of raw text before it is split into tokens.
 WHITESPACE = " \t\n\r\f\u000b"

@@ -45,9 +45,9 @@ issue_rows AS (
   SELECT DISTINCT * FROM shop_orders),
 issue_parse AS (
   SELECT *,
-    CASE WHEN time_ok AND regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND try_strptime(tok1, '%Y-%m-%d') IS NOT NULL
+    CASE WHEN time_ok AND regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND NOT starts_with(tok1, '0000') AND try_strptime(tok1, '%Y-%m-%d') IS NOT NULL
            THEN 'year_first'
-         WHEN time_ok AND regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND try_strptime(tok1, '%d-%m-%Y') IS NOT NULL
+         WHEN time_ok AND regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND NOT ends_with(tok1, '-0000') AND try_strptime(tok1, '%d-%m-%Y') IS NOT NULL
            THEN 'day_first' END AS fmt
   FROM (SELECT *, tok2 IS NULL OR regexp_matches(tok2, '^([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)$') AS time_ok
         FROM (SELECT *, toks[1] AS tok1, CASE WHEN len(toks) > 1 THEN toks[2] END AS tok2

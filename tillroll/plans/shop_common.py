@@ -59,9 +59,9 @@ kept_orders AS (
          make_timestamp(year(d), month(d), day(d), hh, mi, ss::DOUBLE) AS order_ts
   FROM (
     SELECT *,
-      CASE WHEN regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND time_ok
+      CASE WHEN regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND NOT starts_with(tok1, '0000') AND time_ok
            THEN try_strptime(tok1, '%Y-%m-%d')::DATE END AS ymd,
-      CASE WHEN regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND time_ok
+      CASE WHEN regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND NOT ends_with(tok1, '-0000') AND time_ok
            THEN try_strptime(tok1, '%d-%m-%Y')::DATE END AS dmy,
       coalesce(ymd, dmy) AS d,
       coalesce(TRY_CAST(regexp_extract(tok2, '^(\d+):(\d+):(\d+)$', 1) AS INT), 0) AS hh,

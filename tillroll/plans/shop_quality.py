@@ -244,7 +244,7 @@ firsts AS (
     _sql_check("revenue_sign", "(SELECT revenue_sign FROM istats)"),
     _sql_check("product_references", "(SELECT count(*) FROM shop_order_items i WHERE i.product_id IS NOT NULL "
                "AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = i.product_id))"),
-    _sql_check("date_format", "(SELECT count(*) FILTER (WHERE NOT (regexp_matches(tok, '^\\d{4}-\\d{1,2}-\\d{1,2}$') "
+    _sql_check("date_format", "(SELECT count(*) FILTER (WHERE NOT (regexp_matches(tok, '^\\d{4}-\\d{1,2}-\\d{1,2}$') AND NOT starts_with(tok, '0000') "
                "AND try_strptime(tok, '%Y-%m-%d') IS NOT NULL)) FROM firsts)"),
     _sql_check("positive_price", "(SELECT positive_price FROM istats)"),
     _sql_check("duplicate_items", "(SELECT count(*) FROM (SELECT item_id FROM shop_order_items GROUP BY 1 "

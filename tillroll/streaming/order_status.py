@@ -64,8 +64,8 @@ WITH latest AS (
                  FROM shop_orders) WHERE rn = 1),
 p AS (
   SELECT *,
-    CASE WHEN regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND time_ok THEN try_strptime(tok1, '%Y-%m-%d')::DATE END AS ymd,
-    CASE WHEN regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND time_ok THEN try_strptime(tok1, '%d-%m-%Y')::DATE END AS dmy
+    CASE WHEN regexp_matches(tok1, '^\d{4}-\d{1,2}-\d{1,2}$') AND NOT starts_with(tok1, '0000') AND time_ok THEN try_strptime(tok1, '%Y-%m-%d')::DATE END AS ymd,
+    CASE WHEN regexp_matches(tok1, '^\d{1,2}-\d{1,2}-\d{4}$') AND NOT ends_with(tok1, '-0000') AND time_ok THEN try_strptime(tok1, '%d-%m-%Y')::DATE END AS dmy
   FROM (SELECT *, tok2 IS NULL OR regexp_matches(tok2, '^([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)$') AS time_ok
         FROM (SELECT *, toks[1] AS tok1, CASE WHEN len(toks) > 1 THEN toks[2] END AS tok2
               FROM (SELECT *, string_split_regex(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '\s+') AS toks
