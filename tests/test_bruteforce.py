@@ -97,3 +97,29 @@ def test_email_check_matches_pattern(spark, emails):
     got = {r["i"]: r["ok"] for r in df.select("i", email_is_valid("email").alias("ok")).collect()}
     for i, e in enumerate(emails):
         assert got[i] == bool(EMAIL.match(e)), repr(e)
+
+
+def us_date_python(text: str) -> dt.date | None:
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text)
+    if not m:
+        return None
+    mo, d, y = (int(x) for x in m.groups())
+    try:
+        return dt.date(y, mo, d)
+    except ValueError:
+        return None
+
+
+_us_piece = st.sampled_from(["1", "01", "2", "12", "13", "29", "30", "31", "/", "2024", "2023", "24", "02024", " ",
+                             "-", "0", "0000"])
+
+
+@SETTINGS
+@given(texts=st.lists(st.lists(_us_piece, min_size=0, max_size=7).map("".join), min_size=1, max_size=80))
+def test_us_date_matches_plain_rule(spark, texts):
+    from tillroll.functions import us_date
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
+    got = {r["i"]: r["x"] for r in df.select("i", us_date("d").alias("x")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == us_date_python(t), repr(t)
