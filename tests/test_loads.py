@@ -68,6 +68,13 @@ def test_incremental_load_any_run_size_and_restart(spark, small_dir):
     assert progress[1] == len(want)
 
 
+def test_incremental_load_of_nothing_is_empty(spark, small_dir):
+    items = Tables(spark, small_dir).shop_order_items
+    empty = items.filter(F.lit(False))
+    out = load_incrementally(empty, _scratch(), dt.timedelta(days=30))
+    assert out.count() == 0 and out.columns == items.columns
+
+
 def _split_by_arrival(spark, src, folder, cuts):
     """Write ``src`` as several Parquet files in arrival order (a made-up feed for the stream)."""
     bounds = [None, *cuts, None]

@@ -80,7 +80,8 @@ def load_incrementally(source: DataFrame, target_dir: str, run_span: dt.timedelt
             upper = start + run_span
         if load_run(source, target_dir, key, order_col, upper) is None or run_span is None:
             break
-    return spark.read.parquet(os.path.join(target_dir, "items"))
+    loaded = _read_or_none(spark, os.path.join(target_dir, "items"))
+    return loaded if loaded is not None else source.limit(0)
 
 
 def progress_table(spark: SparkSession, target_dir: str) -> DataFrame:
