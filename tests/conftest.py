@@ -17,7 +17,8 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("tillroll-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillroll-warehouse-")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="tillroll-ckpt-")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tillroll.sources import csv_load_typed, csv_scan_encoded, csv_scan_strings, csv_sink, parquet_sink
+from tillroll.sources import (
+    create_table, csv_load_typed, csv_scan_encoded, csv_scan_inferred, csv_scan_strings, csv_sink, parquet_sink,
+)
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -45,3 +47,17 @@ def test_parquet_sink_layout(spark):
     assert sorted(os.listdir(out))[:2] == ["_SUCCESS", "y=2023"] or "y=2023" in os.listdir(out)
     assert sorted(map(tuple, spark.read.parquet(out).select("k", "v", "y").collect())) == [(1, "a", 2023),
                                                                                              (2, "b", 2024)]
+
+
+def test_inferred_scan_and_catalog_table(spark):
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-")
+    path = os.path.join(folder, "c.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,name,price\n1,"Tee, ""V"" neck",19.5\n2,Cap,7\n')
+    df = csv_scan_inferred(spark, path)
+    assert [t for _, t in df.dtypes] == ["int", "string", "double"]
+    assert df.orderBy("id").first()["name"] == 'Tee, "V" neck'
+    stored = create_table(spark, "items", df, database="tillroll_test", location=os.path.join(folder, "db"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
+    again = create_table(spark, "items", df.filter("id = 1"), database="tillroll_test")
+    assert again.count() == 1

@@ -78,11 +78,15 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def create_table(spark: SparkSession, name: str, df: DataFrame, database: str | None = None,
-                 mode: str = "overwrite") -> DataFrame:
-    """Create (or replace) a catalog table from ``df`` and return it as stored."""
-    full = name
+                 mode: str = "overwrite", location: str | None = None) -> DataFrame:
+    """Create (or replace) a catalog table from ``df`` and return it as stored.
+
+    ``database`` is created when missing, at ``location`` when given.
+    """
+    full = f"`{name}`"
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         full = f"`{database}`.`{name}`"
     df.write.mode(mode).format("parquet").saveAsTable(full)
     return spark.table(full)
