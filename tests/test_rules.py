@@ -96,3 +96,35 @@ def test_order_issue_log(spark):
     assert got == [(2, "date_fixed", "07-03-2024", "2024-03-07 00:00:00"), (2, "null_customer", None, None),
                    (3, "date_unparseable", "   ", None), (4, "date_unparseable", "2024-02-30", None),
                    (5, "null_customer", None, None)]
+
+
+def test_cohort_offsets_on_period_boundaries(spark):
+    from tillroll.plans.shop_customers import registration_cohorts
+
+    reg = dt.date(2024, 1, 1)
+    customers = spark.createDataFrame([(1, "A", None, reg, "VIP")],
+                                      "customer_id long, customer_name string, email string, "
+                                      "registration_date date, customer_type string")
+    # Orders at chosen distances from registration midnight (made-up rows for the test).
+    cases = {
+        -1: None, 0: 0, 14: 0, 15: 1, 44: 1, 45: 2, 74: 2, 75: 3, 104: 3, 105: 4, 119: 4, 120: None,
+    }
+    rows = []
+    for i, (d, _) in enumerate(cases.items()):
+        for hour in (0, 23):
+            ts = dt.datetime.combine(reg + dt.timedelta(days=d), dt.time(hour, 59 if hour else 0))
+            rows.append((i * 10 + hour, 1, ts))
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_ts timestamp_ntz")
+    # Each single-order frame shows where that order lands.
+    for d, want in cases.items():
+        ts0 = dt.datetime.combine(reg + dt.timedelta(days=d), dt.time(0, 0))
+        ts1 = dt.datetime.combine(reg + dt.timedelta(days=d), dt.time(23, 59))
+        for ts in (ts0, ts1):
+            one = orders.filter(orders.order_ts == ts)
+            got = registration_cohorts(customers, one).collect()
+            if want is None:
+                assert got == [], (d, ts)
+            else:
+                row = got[0]
+                cols = [row[f"month_{k}"] for k in range(4)]
+                assert cols == [1 if k == want else 0 for k in range(4)], (d, ts, cols)

@@ -231,12 +231,13 @@ def max_line_per_customer_query(spark: SparkSession, base_dir: str) -> DataFrame
 def highest_line_per_customer(lines: DataFrame) -> DataFrame:
     """Each customer's largest sales lines, ties and duplicate rows included.
 
-    The per-customer maximum is aggregated map-side and joined back, instead
-    of ranking every line of a customer in one window task.
+    The per-customer maximum is aggregated map-side and joined back on
+    (customer, sales), instead of ranking every line of a customer in one
+    window task.
     """
-    best = lines.groupBy("customer_id").agg(F.max("sales").alias("__best"))
-    return (lines.join(best, "customer_id").filter(F.col("sales") == F.col("__best"))
-            .select("row_id", "order_id", "customer_id", "sales"))
+    best = lines.groupBy("customer_id").agg(F.max("sales").alias("sales"))
+    # Joining on (customer, sales) spreads a hot customer's lines over partitions by value.
+    return lines.join(best, ["customer_id", "sales"]).select("row_id", "order_id", "customer_id", "sales")
 
 
 HIGHEST_LINE_PER_CUSTOMER_SQL = """

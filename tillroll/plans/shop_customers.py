@@ -270,19 +270,26 @@ def category_shift_query(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cohorts and delivery
 
 def registration_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct ordering customers by registration month and 30-day period after registration."""
-    joined = orders.select("customer_id", "order_ts").join(
-        customers.select("customer_id", "registration_date"), "customer_id")
-    seconds = F.timestamp_diff("SECOND", F.col("registration_date").cast("timestamp_ntz"), F.col("order_ts"))
-    counted = (joined.withColumn("__s", seconds)
-               .filter((F.col("__s") >= 0) & (F.col("__s") < 120 * SECONDS_PER_DAY))
+    """Distinct ordering customers by registration month and 30-day period after registration.
+
+    Registration is at midnight, so the elapsed time in days rounds across a
+    period boundary exactly at a midnight: the period depends only on the
+    whole days between registration date and order date. Orders are therefore
+    reduced to distinct (customer, order day) pairs before the join, so a hot
+    account brings at most one row per day to it.
+    """
+    days = (orders.filter(F.col("customer_id").isNotNull())
+            .select("customer_id", F.to_date("order_ts").alias("order_day")).distinct())
+    joined = days.join(customers.select("customer_id", "registration_date"), "customer_id")
+    elapsed = F.datediff("order_day", "registration_date")
+    counted = (joined.withColumn("__d", elapsed)
+               .filter((F.col("__d") >= 0) & (F.col("__d") < 120))
                .select(F.date_format("registration_date", "yyyy-MM").alias("cohort_month"), "customer_id",
-                       ratio_half_up(F.col("__s"), F.lit(30 * SECONDS_PER_DAY), 0, 1, 10).cast("int")
-                       .alias("offset")))
+                       # days / 30 rounded half up, in integers
+                       F.floor((F.col("__d") * 2 + 30) / 60).cast("int").alias("offset")))
     distinct = counted.distinct()
-    pivoted = distinct.groupBy("cohort_month").agg(
+    return distinct.groupBy("cohort_month").agg(
         *[F.count_if(F.col("offset") == k).alias(f"month_{k}") for k in range(4)])
-    return pivoted
 
 
 REGISTRATION_COHORTS_SQL = with_ctes(KEPT_ORDERS_SQL) + """
