@@ -19,9 +19,14 @@ from tillroll.operators.dedupe import first_per_key
 
 
 def first_orders(orders_raw: DataFrame) -> DataFrame:
-    """One row per order_id: the earliest-ingested one, with ``order_ts`` and ``date_format``."""
-    first = first_per_key(orders_raw, ["order_id"], [F.col("ingested_at").asc()])
-    return with_parsed_order_date(first, "order_date")
+    """One row per order_id: the earliest-ingested one, with ``order_ts`` and ``date_format``.
+
+    The date is parsed before the per-key selection: the window then keeps the
+    parsed columns as plain values, so a later filter on them does not repeat
+    the parse.
+    """
+    parsed = with_parsed_order_date(orders_raw, "order_date")
+    return first_per_key(parsed, ["order_id"], [F.col("ingested_at").asc()])
 
 
 def kept_orders(orders_raw: DataFrame) -> DataFrame:
