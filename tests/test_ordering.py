@@ -57,3 +57,20 @@ def test_with_position_matches_row_number(spark):
     w = Window.partitionBy("customer_id").orderBy(F.col("d").asc_nulls_last(), "row_id")
     want = df.select("row_id", F.row_number().over(w).alias("pos"))
     assert sorted(map(tuple, got.select("row_id", "pos").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sequences_with_several_bucket_columns(spark):
+    rnd = random.Random(5)
+    rows = [(i, "HOT" if i % 4 else "C1", rnd.choice([None, "2024-01-01", "2024-01-02"])) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id long, customer_id string, d string").withColumn("d", F.col("d").cast("date"))
+    buckets = [F.col("d"), F.shiftright(F.col("row_id"), 4)]
+    got = with_position(df, "customer_id", [F.col("row_id")], buckets, out="pos")
+    w = Window.partitionBy("customer_id").orderBy(F.col("d").asc_nulls_last(), "row_id")
+    want = df.select("row_id", F.row_number().over(w).alias("pos"))
+    assert sorted(map(tuple, got.select("row_id", "pos").collect())) == sorted(map(tuple, want.collect()))
+    ts = df.withColumn("ts", F.expr("timestamp_ntz '2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, row_id, 0)"))
+    prev = with_previous(ts, "customer_id", "ts", "row_id", [F.to_date("ts"), F.date_trunc("minute", "ts")],
+                         prev_ts="p", prev_tiebreak="pid")
+    wl = Window.partitionBy("customer_id").orderBy("ts", "row_id")
+    want2 = ts.select("row_id", F.lag("ts").over(wl).alias("p"), F.lag("row_id").over(wl).alias("pid"))
+    assert sorted(map(tuple, prev.select("row_id", "p", "pid").collect())) == sorted(map(tuple, want2.collect()))

@@ -2,60 +2,79 @@
 
 A plain ``lag() OVER (PARTITION BY key ORDER BY ts)`` sends every row of a key
 to one task; a single account holding a third of all rows would then run in
-one task. Here the rows of a key are split into buckets (for example the day
-of ``ts``), ordered within each ``(key, bucket)`` group, and the first row of a
-bucket is linked to the last row of the key's previous non-empty bucket, which
-comes from a small per-bucket summary.
+one task. Here the rows of a key are split into buckets (for example the hour
+of ``ts``, or the date plus a block of row ids), ordered within each
+``(key, bucket)`` group, and stitched together with a small per-bucket
+summary: the first row of a bucket is linked to the last row of the key's
+previous non-empty bucket, and positions are offset by the row counts of the
+key's earlier buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, bucket: Column,
+def _bucket_cols(bucket: Column | Sequence[Column]) -> list[Column]:
+    return [bucket] if isinstance(bucket, Column) else list(bucket)
+
+
+def _with_buckets(df: DataFrame, bucket: Column | Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    cols = _bucket_cols(bucket)
+    names = [f"__bucket{i}" for i in range(len(cols))]
+    return df.withColumns(dict(zip(names, cols))), names
+
+
+def _same(left: str, right: str, names: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for n in names:
+        cond = cond & F.col(f"{left}.{n}").eqNullSafe(F.col(f"{right}.{n}"))
+    return cond
+
+
+def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, bucket: Column | Sequence[Column],
                   prev_ts: str = "previous_ts", prev_tiebreak: str | None = None) -> DataFrame:
     """Add the ``ts`` (and optionally ``tiebreak``) of the previous row of the same key.
 
-    Rows are ordered by ``(ts, tiebreak)`` within ``key``; ``bucket`` must be a
-    non-decreasing function of that order (such as ``to_date(ts)``). The first
-    row of each key gets NULL. Rows with a NULL key are returned with NULLs.
+    Rows are ordered by ``(ts, tiebreak)`` within ``key``; the bucket columns,
+    compared in order with NULL last, must be non-decreasing in that order
+    (such as the hour of ``ts``). The first row of each key gets NULL.
     """
-    b = "__bucket"
-    keyed = df.withColumn(b, bucket)
-    w = Window.partitionBy(key, b).orderBy(ts, tiebreak)
-    local = keyed.select("*", F.lag(ts).over(w).alias("__lag_ts"),
-                         F.lag(tiebreak).over(w).alias("__lag_tb"))
-    last_in_bucket = (keyed.groupBy(key, b)
+    keyed, names = _with_buckets(df, bucket)
+    w = Window.partitionBy(key, *names).orderBy(ts, tiebreak)
+    local = keyed.select("*", F.lag(ts).over(w).alias("__lag_ts"), F.lag(tiebreak).over(w).alias("__lag_tb"))
+    last_in_bucket = (keyed.groupBy(key, *names)
                       .agg(F.max(F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"))).alias("__last")))
     # One row per (key, bucket): a hot key contributes only as many rows as it has buckets.
-    wb = Window.partitionBy(key).orderBy(b)
-    prev_bucket = last_in_bucket.select(key, b, F.lag("__last").over(wb).alias("__prev"))
-    joined = local.join(prev_bucket, [key, b], "left")
-    first_in_bucket = F.col("__lag_ts").isNull() & F.col("__lag_tb").isNull()
-    cols = [F.when(first_in_bucket, F.col("__prev.ts")).otherwise(F.col("__lag_ts")).alias(prev_ts)]
+    wb = Window.partitionBy(key).orderBy(*[F.col(n).asc_nulls_last() for n in names])
+    prev_bucket = last_in_bucket.select(key, *names, F.lag("__last").over(wb).alias("__prev"))
+    joined = local.alias("l").join(prev_bucket.alias("p"),
+                                   F.col(f"l.{key}").eqNullSafe(F.col(f"p.{key}")) & _same("l", "p", names), "left")
+    first_in_bucket = F.col("l.__lag_ts").isNull() & F.col("l.__lag_tb").isNull()
+    cols = [F.when(first_in_bucket, F.col("p.__prev.ts")).otherwise(F.col("l.__lag_ts")).alias(prev_ts)]
     if prev_tiebreak:
-        cols.append(F.when(first_in_bucket, F.col("__prev.tb")).otherwise(F.col("__lag_tb")).alias(prev_tiebreak))
-    return joined.select(*df.columns, *cols)
+        cols.append(F.when(first_in_bucket, F.col("p.__prev.tb")).otherwise(F.col("l.__lag_tb"))
+                    .alias(prev_tiebreak))
+    return joined.select(*[F.col(f"l.{c}") for c in df.columns], *cols)
 
 
-def with_position(df: DataFrame, key: str, order: list[Column], bucket: Column,
+def with_position(df: DataFrame, key: str, order: list[Column], bucket: Column | Sequence[Column],
                   out: str = "position") -> DataFrame:
-    """1-based position of each row within its key in ``order`` order.
+    """1-based position of each row within its key, ordered by the buckets (NULL last), then ``order``.
 
-    ``bucket`` must be non-decreasing in ``order`` (a coarsening of its leading
-    column). Positions are local numbers within ``(key, bucket)`` plus the row
-    count of the key's earlier buckets, taken from a per-bucket summary.
+    Positions are local numbers within ``(key, bucket)`` plus the row count of
+    the key's earlier buckets, taken from a per-bucket summary.
     """
-    b = "__bucket"
-    keyed = df.withColumn(b, bucket)
-    local = keyed.withColumn("__local", F.row_number().over(Window.partitionBy(key, b).orderBy(*order)))
-    counts = keyed.groupBy(key, b).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(key).orderBy(F.col(b).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, b, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = local.alias("l").join(
-        offsets.alias("o"),
-        F.col(f"l.{key}").eqNullSafe(F.col(f"o.{key}")) & F.col(f"l.{b}").eqNullSafe(F.col(f"o.{b}")))
+    keyed, names = _with_buckets(df, bucket)
+    local = keyed.withColumn("__local", F.row_number().over(Window.partitionBy(key, *names).orderBy(*order)))
+    counts = keyed.groupBy(key, *names).agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy(key).orderBy(*[F.col(n).asc_nulls_last() for n in names])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(key, *names, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    joined = local.alias("l").join(offsets.alias("o"),
+                                   F.col(f"l.{key}").eqNullSafe(F.col(f"o.{key}")) & _same("l", "o", names))
     return joined.select(*[F.col(f"l.{c}") for c in df.columns],
                          (F.col("l.__local") + F.col("o.__off")).cast("int").alias(out))

@@ -315,12 +315,14 @@ def customers_above_average_total_query(spark: SparkSession, base_dir: str) -> D
 def customer_line_numbers(lines: DataFrame) -> DataFrame:
     """Each customer's lines numbered by order date (NULL last), then row id.
 
-    Positions are computed per (customer, order date) and offset by the
-    counts of the customer's earlier dates, so a customer with a huge share
-    of the lines is spread over many tasks.
+    Positions are computed per (customer, order date, block of row ids) and
+    offset by the counts of the customer's earlier blocks, so a customer with
+    a huge share of the lines is spread over many tasks.
     """
     typed = lines.select("order_id", "customer_id", "sales", us_date("order_date").alias("order_date"), "row_id")
-    return with_position(typed, "customer_id", [F.col("row_id")], F.col("order_date"), out="order_row_num")
+    # Buckets of (date, block of 65536 row ids) keep even one customer's single busy day apart.
+    buckets = [F.col("order_date"), F.shiftright(F.col("row_id"), 16)]
+    return with_position(typed, "customer_id", [F.col("row_id")], buckets, out="order_row_num")
 
 
 CUSTOMER_LINE_NUMBERS_SQL = f"""

@@ -37,7 +37,8 @@ def _quartile_label(c: Column) -> Column:
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """Each known customer's orders with the previous order's time and the gap in whole days."""
     known = orders.filter(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_ts")
-    linked = with_previous(known, "customer_id", "order_ts", "order_id", F.to_date("order_ts"),
+    # Hour buckets: even an account with a large share of one day's orders is split over many tasks.
+    linked = with_previous(known, "customer_id", "order_ts", "order_id", F.date_trunc("hour", "order_ts"),
                            prev_ts="previous_order_date")
     seconds = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_ts"))
     return linked.select(
