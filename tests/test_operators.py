@@ -95,3 +95,12 @@ def test_store_small_aggregates(spark):
     assert {r[0]: r[1] for r in avg_price_by_category(products).collect()} == {"A": 1.5, "B": -1.0}
     assert {r[0]: (r[1], r[2]) for r in price_range_by_category(products).collect()}["A"] == (Decimal("2.00"),
                                                                                            Decimal("1.00"))
+
+
+def test_top_rated_skips_missing_ratings(spark):
+    from tillroll.plans.catalogue import top_rated
+
+    df = spark.createDataFrame([(1, "a", 4.0, 1, "x"), (2, "b", float("nan"), 1, "x"), (3, "c", None, 1, "x"),
+                                (4, "d", 3.9, 1, "x")],
+                               "product_id long, title string, rating double, ratings_count long, final_price string")
+    assert [r["product_id"] for r in top_rated(df).collect()] == [1]

@@ -32,13 +32,13 @@ def profile_numeric_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_rated(listings: DataFrame, min_rating: float = 4.0) -> DataFrame:
-    """Listings rated ``min_rating`` or higher (NULL ratings left out)."""
-    return (listings.filter(F.col("rating") >= min_rating)
+    """Listings rated ``min_rating`` or higher (NULL and NaN ratings, which are missing, left out)."""
+    return (listings.filter((F.col("rating") >= min_rating) & ~F.isnan("rating"))
             .select("product_id", "title", "rating", "ratings_count", "final_price"))
 
 
 TOP_RATED_SQL = ("SELECT product_id, title, rating, ratings_count, final_price FROM catalogue_listings "
-                 "WHERE rating >= 4.0")
+                 "WHERE rating >= 4.0 AND NOT isnan(rating)")
 
 
 def top_rated_query(spark: SparkSession, base_dir: str) -> DataFrame:
