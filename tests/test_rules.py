@@ -128,3 +128,19 @@ def test_cohort_offsets_on_period_boundaries(spark):
                 row = got[0]
                 cols = [row[f"month_{k}"] for k in range(4)]
                 assert cols == [1 if k == want else 0 for k in range(4)], (d, ts, cols)
+
+
+def test_accepted_batch_writes_snapshots(spark):
+    # Made-up clean store rows for the test.
+    customers = spark.createDataFrame([(1, "Ann", "Lee", "ann@example.org", "Town", "State", D, None)], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Lamp", "Home", None, Decimal("20.00"), 5)], PRODUCTS)
+    orders = spark.createDataFrame([(100, 1, D, None, Decimal("10.00"), 0), (101, 1, D, "Shipped", Decimal("1.00"), 1)],
+                                   ORDERS)
+    lines = spark.createDataFrame([(1000, 100, 10, 2, Decimal("5.00"), None, 0),
+                                   (1001, 101, 10, 9, Decimal("5.00"), Decimal("0"), 1)], LINES)
+    target = os.path.join(tempfile.mkdtemp(prefix="tillroll-batch-"), "store")
+    res = append_order_batch(orders, lines, customers, products, 0, target).first()
+    assert (res["accepted"], res["orders_added"], res["lines_added"], res["violations"]) == (True, 1, 1, 0)
+    assert spark.read.parquet(os.path.join(target, "orders")).count() == 1
+    assert spark.read.parquet(os.path.join(target, "order_lines")).count() == 1
+    assert spark.read.parquet(os.path.join(target, "products")).first()["stock_qty"] == 3
