@@ -90,9 +90,9 @@ def progress_table(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def items_incremental_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the order items of a folder in 180-day arrival runs into a fresh target; return the table."""
+    """Load the order items of a folder in yearly arrival runs into a fresh target; return the table."""
     items = Tables(spark, base_dir).shop_order_items
-    return load_incrementally(items, new_work_dir(spark, "shop_items_incremental_load"), dt.timedelta(days=180))
+    return load_incrementally(items, new_work_dir(spark, "shop_items_incremental_load"), dt.timedelta(days=365))
 
 
 ITEMS_INCREMENTAL_LOAD_SQL = """
