@@ -104,3 +104,30 @@ def test_top_rated_skips_missing_ratings(spark):
                                 (4, "d", 3.9, 1, "x")],
                                "product_id long, title string, rating double, ratings_count long, final_price string")
     assert [r["product_id"] for r in top_rated(df).collect()] == [1]
+
+
+def test_small_transforms(spark):
+    from tillroll.operators.transforms import (
+        discounted_price, distinct_values, filter_equals, filter_threshold, project, stamp_processing_date,
+        upper_columns,
+    )
+    from tillroll.plans.sales_pipelines import with_line_total
+
+    df = spark.createDataFrame([(1, "ann lee", 1999.0, 70.0, '"₹719.00"', 2), (2, "bo", 449.0, 30.0, None, 3),
+                                (2, "bo", 449.0, 30.0, None, 3)],
+                               "id int, name string, initial_price double, discount double, final_price string, "
+                               "quantity int")
+    assert project(df, ["id"]).columns == ["id"] and project(df).columns == df.columns
+    assert distinct_values(df, ["id", "name"]).count() == 2
+    assert filter_equals(df, "name", "bo").count() == 2
+    assert filter_threshold(df, "initial_price", 449.0).count() == 1
+    assert filter_threshold(df, "initial_price", 449.0, inclusive=True).count() == 3
+    stamped = stamp_processing_date(df, dt.date(2024, 6, 30)).first()["Processing_Date"]
+    assert stamped == dt.date(2024, 6, 30)
+    assert upper_columns(df, ["name"]).first()["name"] == "ANN LEE"
+    priced = {r["id"]: (r["total_amount"], r["total_amount_calculated"]) for r in discounted_price(df).collect()}
+    assert priced[1][0] == '"₹719.00"' and abs(priced[1][1] - 599.7) < 1e-9
+    assert abs(priced[2][1] - 314.3) < 1e-9
+    assert "total_amount" not in with_line_total(df).columns
+    with_price = with_line_total(df.withColumnRenamed("initial_price", "price"))
+    assert with_price.first()["total_amount"] == 1999.0 * 2
