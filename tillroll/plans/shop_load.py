@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tillroll.functions import line_revenue
 from tillroll.operators.dedupe import first_per_key
 from tillroll.plans import shop_cleaning, shop_revenue
 from tillroll.plans.shop_common import KEPT_ORDERS_SQL, kept_orders, with_ctes
-from tillroll.sources import Tables, new_work_dir, parquet_sink
+from tillroll.sources import Tables, new_work_dir, parquet_sink, path_exists
 
 TABLE_KEYS = {"orders": "order_id", "order_items": "item_id", "products": "product_id", "customers": "customer_id"}
 
@@ -39,10 +38,10 @@ def insert_ignore(batch: DataFrame, target_path: str, key: str, order_by: str |
     spark = batch.sparkSession
     if order_by is not None:
         batch = first_per_key(batch, [key], [F.col(order_by).asc()])
-    try:
+    if path_exists(spark, target_path):
         existing = spark.read.parquet(target_path)
         fresh = batch.join(existing.select(key), key, "left_anti")
-    except AnalysisException:
+    else:
         fresh = batch
     fresh.write.mode("append").parquet(target_path)
 

@@ -28,3 +28,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder name under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "tillroll", job, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system when it is reachable."""
+    try:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+    except (AttributeError, TypeError):
+        # Sessions without JVM access (such as Spark Connect) see local paths only.
+        return os.path.exists(path)

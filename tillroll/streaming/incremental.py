@@ -12,20 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ntz
 from tillroll.operators.dedupe import first_per_key
-from tillroll.sources import Tables, new_work_dir
+from tillroll.sources import Tables, new_work_dir, path_exists
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def high_water_mark(spark: SparkSession, target_dir: str) -> dt.datetime | None:
@@ -37,27 +33,34 @@ def high_water_mark(spark: SparkSession, target_dir: str) -> dt.datetime | None:
 
 
 def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col: str = "ingested_at",
-             upper: dt.datetime | None = None) -> dict | None:
-    """Load one run: rows with ``high water < order_col <= upper``. Returns the run's counts, or None."""
+             upper: dt.datetime | None = None, lower: dt.datetime | None = None) -> dict | None:
+    """Load one run: rows with ``lower < order_col <= upper``; return the run's counts, or None if empty.
+
+    ``lower`` defaults to the durable high-water mark. The rows read, the
+    newest arrival and the rows appended are observed while the append runs,
+    so a run is a single pass over its rows.
+    """
     spark = source.sparkSession
     table_path = os.path.join(target_dir, "items")
-    hwm = high_water_mark(spark, target_dir)
+    hwm = lower if lower is not None else high_water_mark(spark, target_dir)
     run = source
     if hwm is not None:
         run = run.filter(F.col(order_col) > ntz(hwm))
     if upper is not None:
         run = run.filter(F.col(order_col) <= ntz(upper))
-    stats = run.agg(F.count(F.lit(1)).alias("rows"), F.max(order_col).alias("top")).first()
-    if stats["rows"] == 0:
-        return None
+    read = Observation("run_rows")
+    run = run.observe(read, F.count(F.lit(1)).alias("rows"), F.max(order_col).alias("top"))
     first = first_per_key(run, [key], [F.col(order_col).asc()])
     existing = _read_or_none(spark, table_path)
     fresh = first if existing is None else first.join(existing.select(key), key, "left_anti")
-    fresh.write.mode("append").parquet(table_path)
-    added = spark.read.parquet(table_path).filter(
-        (F.col(order_col) > ntz(hwm)) if hwm is not None else F.lit(True)).count()
-    record = {"high_water": stats["top"], "rows_read": stats["rows"], "rows_added": added,
-              "repeats_ignored": stats["rows"] - added}
+    written = Observation("run_added")
+    fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path)
+    rows = read.get["rows"]
+    if not rows:
+        return None
+    added = written.get["rows"]
+    record = {"high_water": read.get["top"], "rows_read": rows, "rows_added": added,
+              "repeats_ignored": rows - added}
     progress = spark.createDataFrame(
         [(record["high_water"], record["rows_read"], record["rows_added"], record["repeats_ignored"])],
         "high_water timestamp_ntz, rows_read long, rows_added long, repeats_ignored long")
@@ -67,19 +70,25 @@ def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col
 
 def load_incrementally(source: DataFrame, target_dir: str, run_span: dt.timedelta | None = None,
                        key: str = "item_id", order_col: str = "ingested_at") -> DataFrame:
-    """Load everything not yet loaded, in runs of ``run_span`` arrival time; return the target table."""
+    """Load everything not yet loaded, in runs of ``run_span`` arrival time; return the target table.
+
+    The arrival range present at the start is read once; runs then step
+    through it from the durable high-water mark, so a restarted job resumes
+    after the last recorded run.
+    """
     spark = source.sparkSession
-    while True:
-        upper = None
-        if run_span is not None:
-            hwm = high_water_mark(spark, target_dir)
-            rest = source if hwm is None else source.filter(F.col(order_col) > ntz(hwm))
-            start = rest.agg(F.min(order_col)).first()[0]
-            if start is None:
+    hwm = high_water_mark(spark, target_dir)
+    rest = source if hwm is None else source.filter(F.col(order_col) > ntz(hwm))
+    bounds = rest.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds["hi"] is not None:
+        lower = hwm
+        start = bounds["lo"]
+        while True:
+            upper = None if run_span is None else start + run_span
+            load_run(source, target_dir, key, order_col, upper=upper, lower=lower)
+            if upper is None or upper >= bounds["hi"]:
                 break
-            upper = start + run_span
-        if load_run(source, target_dir, key, order_col, upper) is None or run_span is None:
-            break
+            lower, start = upper, upper + dt.timedelta(microseconds=1)
     loaded = _read_or_none(spark, os.path.join(target_dir, "items"))
     return loaded if loaded is not None else source.limit(0)
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.operators.dedupe import first_per_key
+from tillroll.sources import path_exists
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -74,11 +74,9 @@ def _snapshot_root(out_dir: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    try:
-        snaps = spark.read.parquet(_snapshot_root(out_dir))
-    except AnalysisException:
+    if not path_exists(spark, _snapshot_root(out_dir)):
         return None
-    return snaps.agg(F.max("upto")).first()[0]
+    return spark.read.parquet(_snapshot_root(out_dir)).agg(F.max("upto")).first()[0]
 
 
 def current_by_key(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
