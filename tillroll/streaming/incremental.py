@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ntz
-from tillroll.operators.dedupe import first_per_key
 from tillroll.sources import Tables, new_work_dir, path_exists
 
 
@@ -38,7 +37,8 @@ def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col
 
     ``lower`` defaults to the durable high-water mark. The rows read, the
     newest arrival and the rows appended are observed while the append runs,
-    so a run is a single pass over its rows.
+    so a run is a single pass over its rows. Rows tied on ``order_col`` for a
+    key are copies, so any of them may stand for the key.
     """
     spark = source.sparkSession
     table_path = os.path.join(target_dir, "items")
@@ -48,9 +48,16 @@ def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col
         run = run.filter(F.col(order_col) > ntz(hwm))
     if upper is not None:
         run = run.filter(F.col(order_col) <= ntz(upper))
+    # One row per key (earliest arrival) with the number of rows it stood for. Both
+    # observations sit in the final stage of the append, whose task updates Spark
+    # applies exactly once even when lost executors force stages to run again.
+    cols = list(source.columns)
+    per_key = run.groupBy(key).agg(F.min_by(F.struct(*cols), order_col).alias("__row"),
+                                   F.count(F.lit(1)).alias("__copies"), F.max(order_col).alias("__top"))
     read = Observation("run_rows")
-    run = run.observe(read, F.count(F.lit(1)).alias("rows"), F.max(order_col).alias("top"))
-    first = first_per_key(run, [key], [F.col(order_col).asc()])
+    first = (per_key.observe(read, F.coalesce(F.sum("__copies"), F.lit(0)).alias("rows"),
+                             F.max("__top").alias("top"))
+             .select("__row.*"))
     existing = _read_or_none(spark, table_path)
     fresh = first if existing is None else first.join(existing.select(key), key, "left_anti")
     written = Observation("run_added")
