@@ -155,3 +155,28 @@ def test_compaction_keeps_the_current_state(spark, small_dir):
     assert before == after
     single = order_status_upsert(spark, stream_table(spark, small_dir, "shop_orders"), _scratch())
     assert spark_rows(current_orders(spark, work)) == spark_rows(single)
+
+
+def test_daily_revenue_after_compaction(spark, small_dir):
+    from tillroll.streaming.keyed_state import compact
+
+    t = Tables(spark, small_dir)
+    feed = _scratch()
+    _split_by_arrival(spark, t.shop_order_items, feed, ["2023-09-01"])
+    watched = _scratch()
+    work = _scratch()
+    for i in range(2):
+        # The watched folder grows by one file of later item arrivals before each run.
+        spark.read.parquet(os.path.join(feed, f"part{i}")).write.parquet(os.path.join(watched, f"part{i}"))
+        items = spark.readStream.schema(t.shop_order_items.schema).option("recursiveFileLookup", "true").parquet(
+            watched)
+        for q in start_daily_revenue(stream_table(spark, small_dir, "shop_orders"), items, work):
+            q.awaitTermination()
+        if i == 0:
+            compact(spark, os.path.join(work, "orders"), "order_id")
+            compact(spark, os.path.join(work, "items"), "item_id")
+    whole = _scratch()
+    for q in start_daily_revenue(stream_table(spark, small_dir, "shop_orders"),
+                                 stream_table(spark, small_dir, "shop_order_items"), whole):
+        q.awaitTermination()
+    assert spark_rows(daily_revenue(spark, work)) == spark_rows(daily_revenue(spark, whole))
