@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import email_is_valid, line_revenue, ntz
-from tillroll.functions.dates import YEAR_FIRST
+from tillroll.functions.dates import WHITESPACE, YEAR_FIRST
 from tillroll.plans.shop_common import KEPT_ORDERS_SQL, kept_orders
 from tillroll.sources import Tables
 
@@ -159,7 +159,7 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
         }
 
     def date_check():
-        first = F.regexp_extract(F.regexp_replace(F.col("order_date"), r"^\s+|\s+$", ""), r"^(\S*)", 1)
+        first = F.get(F.split(F.btrim(F.col("order_date"), F.lit(WHITESPACE)), r"\s+", 2), 0)
         valid = first.rlike(YEAR_FIRST) & F.try_to_date(first, "yyyy-M-d").isNotNull()
         agg = orders_raw.agg(F.count_if(~F.coalesce(valid, F.lit(False))).alias("date_format"))
         return agg, {"date_format": _check("date_format", F.col("date_format"))}
