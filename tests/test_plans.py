@@ -37,3 +37,17 @@ def test_customer_ranking_gathers_only_range_summaries(spark, small_dir):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "__range" in lines[i - 1] or "__cnt" in lines[i - 1], lines[i - 1]
+
+
+def test_copies_collapse_before_the_shuffle(spark, small_dir):
+    plan = _plan(CASES["revenue_by_category"][0](spark, small_dir))
+    assert "WindowGroupLimit [item_id" in plan and "Partial" in plan
+
+
+def test_order_gaps_window_is_split_within_customers(spark, small_dir):
+    plan = _plan(CASES["customer_order_gaps"][0](spark, small_dir))
+    lag_windows = [line for line in plan.splitlines() if "lag(order_ts" in line]
+    assert lag_windows
+    for line in lag_windows:
+        # partitioned by the customer and its hour bucket, never by the customer alone
+        assert "__bucket0" in line.split("windowspecdefinition(")[1].split(",")[1]
