@@ -51,3 +51,16 @@ def test_order_gaps_window_is_split_within_customers(spark, small_dir):
     for line in lag_windows:
         # partitioned by the customer and its hour bucket, never by the customer alone
         assert "__bucket0" in line.split("windowspecdefinition(")[1].split(",")[1]
+
+
+@pytest.mark.parametrize("name", PLAN_ONLY)
+def test_no_cartesian_products(spark, small_dir, name):
+    assert "CartesianProduct" not in _plan(CASES[name][0](spark, small_dir))
+
+
+def test_line_numbers_window_is_split_within_customers(spark, small_dir):
+    plan = _plan(CASES["sales_customer_line_numbers"][0](spark, small_dir))
+    numbered = [line for line in plan.splitlines() if "row_number()" in line and "Window [" in line]
+    assert numbered
+    for line in numbered:
+        assert "__bucket0" in line and "__bucket1" in line
