@@ -61,3 +61,14 @@ def test_inferred_scan_and_catalog_table(spark):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
     again = create_table(spark, "items", df.filter("id = 1"), database="tillroll_test")
     assert again.count() == 1
+
+
+def test_work_folders(spark):
+    from tillroll.sources import new_work_dir, path_exists, work_root
+
+    root = work_root(spark)
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
+    assert not path_exists(spark, a)
+    folder = tempfile.mkdtemp(prefix="tillroll-exists-")
+    assert path_exists(spark, folder)
