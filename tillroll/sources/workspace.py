@@ -14,17 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
+    """The session's checkpoint folder, or one in its warehouse if the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
+        root = os.path.dirname(current.rstrip("/")) if current else os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let the session cut lineage in its shared work folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder name under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "tillroll", job, uuid.uuid4().hex)
