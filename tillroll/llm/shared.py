@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import ensure_checkpoint_dir
+from tillroll.sources.workspace import ensure_checkpoint_dir, new_work_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -16,6 +16,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a compressed table in the shared work folder and read back.
+
+    For intermediate results with very many rows, which take several times less room this way than in a
+    checkpoint. The folder keeps the table until it is cleared.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def row_tag(df: DataFrame) -> Column:
     """A 64-bit content hash of a whole row; equal rows have equal tags."""
     parts = []

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import cut_lineage
+from tillroll.llm.shared import stored
 
 MIN_WORDS = 50
 #: Run of positions of which one is selected, and words that identify a suffix: together MIN_WORDS + 1.
@@ -130,7 +130,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     suffixes = texts.mapInArrow(_suffixes, "id bigint, content bigint, at int, suffix bigint")
     matched = _shared(suffixes, "suffix").groupBy("id", "content").agg(F.collect_set("at").alias("matched"))
     around = texts.join(matched, ["id", "content"]).select("id", "content", "text", "matched")
-    stretches = cut_lineage(around.mapInArrow(_stretches, "id bigint, content bigint, at int, stretch bigint"))
+    stretches = stored(around.mapInArrow(_stretches, "id bigint, content bigint, at int, stretch bigint"), "repeated_passages")
     found = _shared(stretches, "stretch").select("id", "content", "at", (F.col("id") != F.col("keeper")).alias("copy")).distinct()
     # Stretches that touch or overlap form one passage.
     ordered = Window.partitionBy("id", "content", "copy").orderBy("at")
