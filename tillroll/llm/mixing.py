@@ -81,7 +81,7 @@ def place_documents(sizes: DataFrame, targets: DataFrame, block_words: int = BLO
     placed = with_stream_start(shuffled, "source", "_shelf", order, F.col("size"), "start")
     placed = placed.join(targets.select(F.col("source").alias("_s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("_s")))
     # The first ``longer`` blocks have one word more than the others.
-    blocks = F.ceil(F.col("source_size") / block_words)
+    blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
     placed = placed.withColumn("_n", blocks).withColumn("_short", F.expr("source_size div _n")).withColumn("_longer", F.expr("source_size % _n"))
     split = F.col("_longer") * (F.col("_short") + 1)
 

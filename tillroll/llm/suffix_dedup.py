@@ -131,7 +131,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     matched = _shared(suffixes, "suffix").groupBy("id", "content").agg(F.collect_set("at").alias("matched"))
     around = texts.join(matched, ["id", "content"]).select("id", "content", "text", "matched")
     stretches = stored(around.mapInArrow(_stretches, "id bigint, content bigint, at int, stretch bigint"), "repeated_passages")
-    found = _shared(stretches, "stretch").select("id", "content", "at", (F.col("id") != F.col("keeper")).alias("copy")).distinct()
+    found = _shared(stretches, "stretch").select("id", "content", "at", (F.col("id") != F.col("keeper")).alias("copy"))
     # Stretches that touch or overlap form one passage.
     ordered = Window.partitionBy("id", "content", "copy").orderBy("at")
     opens = F.coalesce(F.col("at") - F.lag("at").over(ordered) > MIN_WORDS, F.lit(True)).cast("int")
