@@ -36,7 +36,7 @@ def oracle_cases() -> dict:
     cases.update(_pairs(store, [
         "orders_in_period", "customers_joined_in", "products_above_price", "price_tiers", "orders_with_customers",
         "customers_with_orders", "order_lines_with_products", "reconcile_orders_customers", "orders_right_customers", "sample_keys",
-        "status_summary", "order_totals", "category_price_stats", "expensive_categories", "customer_spend"],
+        "delivered_orders", "product_categories", "stock_reorder", "status_summary", "order_totals", "category_price_stats", "expensive_categories", "customer_spend"],
         "store_"))
     cases.update(_pairs(store_rules, [
         "check_violations", "key_violations", "foreign_key_violations", "batch_validation_report",
@@ -47,7 +47,7 @@ def oracle_cases() -> dict:
         "max_line_per_customer", "highest_line_per_customer", "lines_above_average", "customers_with_large_line",
         "customers_above_average_total", "customer_line_numbers", "profitable_category_stats",
         "high_sales_categories", "region_profit", "region_sales_over_500", "category_profit_over_500",
-        "monthly_profit_loss"], "sales_"))
+        "monthly_profit_loss", "first_last_lines"], "sales_"))
     cases.update(_pairs(sales_pipelines, ["normalize_load", "large_line_export", "zero_fill_export"], "sales_"))
     cases["sales_profitable_reports"] = (sales_pipelines.profitable_reports_query, sales.PROFITABLE_CATEGORY_STATS_SQL)
     cases["catalogue_profile_shape"] = (catalogue.profile_shape_query, catalogue.PROFILE_SHAPE_SQL)

@@ -85,7 +85,7 @@ def test_clean_product_name_matches_plain_rule(spark, names):
         assert got[i] == want, repr(n)
 
 
-EMAIL = re.compile(r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$")
+EMAIL = re.compile(r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\Z")
 _email = st.lists(st.sampled_from(["a", "B", "9", ".", "_", "%", "+", "-", "@", "x.org", "co", " ", "\r", "é", "mail"]),
                   min_size=0, max_size=10).map("".join)
 

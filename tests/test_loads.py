@@ -58,16 +58,26 @@ def test_incremental_load_any_run_size_and_restart(spark, small_dir):
     assert spark_rows(load_incrementally(items, runs, dt.timedelta(days=45))) == want
     # A stop after the data was appended but before the run was recorded: the repeat adds nothing.
     crashed = _scratch()
-    cut = dt.datetime(2024, 1, 1)
-    load_run(items, crashed, upper=cut)
-    early = items.filter(F.col("ingested_at") <= F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
-    early.limit(0).write.mode("append").parquet(os.path.join(crashed, "items"))
+    load_run(items, crashed, upper=dt.datetime(2024, 1, 1))
+    items.limit(50).write.parquet(os.path.join(crashed, "items", "run-stopped"))
     assert spark_rows(load_incrementally(items, crashed, dt.timedelta(days=200))) == want
     progress = progress_table(spark, crashed).agg(F.sum("rows_read"), F.sum("rows_added")).first()
     assert progress[0] == items.count()
     assert progress[1] == len(want)
 
 
+def test_incremental_load_takes_rows_that_arrive_at_the_mark(spark):
+    at, rows = dt.datetime(2024, 5, 1, 12, 0, 0, 250), "item_id long, qty int, ingested_at timestamp_ntz"
+    target = _scratch()
+    load_incrementally(spark.createDataFrame([(1, 1, at)], rows), target)
+    # Item 2 arrives later with the same time, next to a repeat of item 1.
+    both = spark.createDataFrame([(1, 1, at), (1, 1, at), (2, 5, at)], rows)
+    assert {r.item_id: r.qty for r in load_incrementally(both, target).collect()} == {1: 1, 2: 5}
+    load_incrementally(both, target)
+    counts = progress_table(spark, target).agg(F.sum("rows_read"), F.sum("rows_added"), F.sum("repeats_ignored")).first()
+    assert tuple(counts) == (3, 2, 1)
+
+
 def test_incremental_load_of_nothing_is_empty(spark, small_dir):
     items = Tables(spark, small_dir).shop_order_items
     empty = items.filter(F.lit(False))

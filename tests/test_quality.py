@@ -64,11 +64,18 @@ def test_report_counts(spark):
     assert summary["total_issues"] == sum(v[1] for v in rows.values())
 
 
-def test_missing_column_gives_error_and_others_run(spark):
+def test_missing_column_gives_error_only_where_it_is_used(spark):
     orders, items, customers, products = _tables(spark)
-    report = quality_report(orders, items, customers.drop("email"), products, as_of=dt.datetime(2025, 1, 1))
-    rows = {r["check_name"]: (r["status"], r["issues_found"]) for r in report.collect()}
-    assert rows["email_format"] == ("ERROR", 0)
-    assert rows["customer_type_domain"] == ("ERROR", 0)
-    assert rows["zero_quantity"] == ("FAIL", 2)
-    assert quality_summary(report).first()["errors"] == 2
+    whole = {r["check_name"]: tuple(r) for r in quality_report(orders, items, customers, products).collect()}
+
+    def errors(*tables):
+        rows = {r["check_name"]: tuple(r) for r in quality_report(*tables).collect()}
+        assert list(rows) == list(CHECK_ORDER)
+        broken = {n for n, r in rows.items() if r[1:3] == ("ERROR", 0)}
+        assert all(rows[n] == whole[n] for n in rows if n not in broken)
+        return broken
+
+    assert errors(orders, items, customers.drop("email"), products) == {"email_format"}
+    assert errors(orders, items.drop("unit_price"), customers, products) == {"revenue_sign", "positive_price"}
+    assert errors(orders.drop("order_date"), items, customers, products) == {
+        "orphan_items", "future_orders", "null_customers", "status_domain", "region_domain", "date_format"}

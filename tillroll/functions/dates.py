@@ -51,8 +51,15 @@ def us_date(raw: str | Column, fmt: str = "M/d/yyyy") -> Column:
     return F.try_to_date(_col(raw), fmt)
 
 
+def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
+    """Seconds between two TIMESTAMP_NTZ values, whatever the session's time zone."""
+    a, b = _col(start), _col(end)
+    of_day = [F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t) for t in (a, b)]
+    return F.datediff(b, a).cast("bigint") * 86400 + of_day[1] - of_day[0]
+
+
 def ntz(value: dt.datetime | dt.date) -> Column:
     """A TIMESTAMP_NTZ literal (zoneless, unaffected by the session time zone)."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

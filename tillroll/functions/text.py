@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Address pattern of the shop's email validation; the whole text must match.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 # Characters stripped from both ends of a name (Python's str.strip() set, ASCII part).
 _WHITESPACE = " \t\n\r\f\u000b"
@@ -41,7 +41,6 @@ def clean_product_name(c: str | Column) -> Column:
 def email_is_valid(c: str | Column) -> Column:
     """True when the text matches the address pattern exactly; NULL text is invalid.
 
-    ``(?d)`` makes ``$`` match only at the very end, so a trailing carriage
-    return or line feed fails the check.
+    A trailing carriage return or line feed fails the check.
     """
-    return F.coalesce(_col(c).rlike("(?d)" + EMAIL_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(EMAIL_PATTERN), F.lit(False))

@@ -57,12 +57,14 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     """Exact quantiles by linear interpolation at position ``(count - 1) * p``.
 
     Returns ``column_name, p, value`` (NULL when a column has no values).
-    Values of all columns are ordered together by a distributed global sort;
-    only the few rows at the needed positions are then picked out.
+    Equal values are counted first, so a very common value is one row. The distinct values of all
+    columns are then ordered together with running counts, and the few that cover the needed
+    positions are picked out.
     """
     spark = df.sparkSession
     values = _values_long(df, columns)
-    ordered = with_global_order(values, [F.col("column_name"), F.col("value")], row_number="__pos")
+    distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__same"))
+    ordered = with_global_order(distinct, [F.col("column_name"), F.col("value")], row_number=None, running={"__upto": "__same"})
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("__n"))
     # One row per column; a window over it finds where each column starts.
     starts = counts.select("column_name", "__n",
@@ -77,7 +79,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         targets.select("column_name", "p", (F.least(F.col("__start") + F.col("__lo") + 2,
                                                     F.col("__start") + F.col("__n"))).alias("__pos")))
     # The picks table has at most two rows per (column, p); it is broadcast to the sorted values.
-    hit = ordered.join(F.broadcast(picks.select("__pos").distinct()), "__pos").select("__pos", "value")
+    covers = (F.col("__pos") <= F.col("__upto")) & (F.col("__pos") > F.col("__upto") - F.col("__same"))
+    hit = ordered.join(F.broadcast(picks.select("__pos").distinct()), covers).select("__pos", "value")
     lo = hit.select(F.col("__pos").alias("__lo_pos"), F.col("value").alias("__lo_v"))
     hi = hit.select(F.col("__pos").alias("__hi_pos"), F.col("value").alias("__hi_v"))
     res = (targets.withColumn("__lo_pos", F.col("__start") + F.col("__lo") + 1)

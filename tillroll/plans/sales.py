@@ -312,16 +312,22 @@ def customers_above_average_total_query(spark: SparkSession, base_dir: str) -> D
     return customers_above_average_total(_lines(spark, base_dir))
 
 
+#: Ranges of row ids over which one customer's lines of a single day are spread.
+LINE_BLOCKS = 16
+
+
 def customer_line_numbers(lines: DataFrame) -> DataFrame:
     """Each customer's lines numbered by order date (NULL last), then row id.
 
     Positions are computed per (customer, order date, block of row ids) and
     offset by the counts of the customer's earlier blocks, so a customer with
-    a huge share of the lines is spread over many tasks.
+    a huge share of the lines is spread over many tasks. The row ids are cut into
+    ``LINE_BLOCKS`` equal ranges, so the counts stay few per customer and date.
     """
+    low, high = lines.agg(F.min("row_id"), F.max("row_id")).first()
+    width = ((high or 0) - (low or 0)) // LINE_BLOCKS + 1
     typed = lines.select("order_id", "customer_id", "sales", us_date("order_date").alias("order_date"), "row_id")
-    # Buckets of (date, block of 65536 row ids) keep even one customer's single busy day apart.
-    buckets = [F.col("order_date"), F.shiftright(F.col("row_id"), 16)]
+    buckets = [F.col("order_date"), F.floor((F.col("row_id") - (low or 0)) / width)]
     return with_position(typed, "customer_id", [F.col("row_id")], buckets, out="order_row_num")
 
 
@@ -426,7 +432,7 @@ FROM profitable GROUP BY 1
 
 
 def region_profit_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return region_profit(_lines(spark, base_dir))
+    return regions_by_profit(_lines(spark, base_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -492,3 +498,27 @@ FROM (SELECT *, {us_date_sql('order_date')} AS d FROM retail_lines) WHERE d IS N
 
 def monthly_profit_loss_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_profit_loss(_lines(spark, base_dir))
+
+
+def first_last_lines(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The first and last ``n`` lines of the file by row id, numbered in file order within each part.
+
+    Exact duplicate rows count as lines of their own. Both ends are picked without sorting the file.
+    """
+    in_part = Window.partitionBy("part").orderBy("row_id")
+    ends = (lines.orderBy("row_id").limit(n).withColumn("part", F.lit("first"))
+            .unionByName(lines.orderBy(F.col("row_id").desc()).limit(n).withColumn("part", F.lit("last"))))
+    return ends.select("part", F.row_number().over(in_part).alias("position"), *lines.columns)
+
+
+FIRST_LAST_LINES_SQL = """
+SELECT 'first' AS part, CAST(row_number() OVER (ORDER BY row_id) AS INT) AS position, * FROM (
+  SELECT * FROM retail_lines ORDER BY row_id LIMIT 5)
+UNION ALL
+SELECT 'last', CAST(row_number() OVER (ORDER BY row_id) AS INT), * FROM (
+  SELECT * FROM retail_lines ORDER BY row_id DESC LIMIT 5)
+"""
+
+
+def first_last_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return first_last_lines(_lines(spark, base_dir))

@@ -29,7 +29,7 @@ def order_issues(orders_raw: DataFrame) -> DataFrame:
                   .when(F.col("date_format") == "day_first", F.lit("date_fixed")))
     date_row = F.struct(date_issue.alias("issue"), F.col("order_date").alias("old_value"),
                         F.when(F.col("date_format") == "day_first",
-                               F.date_format("order_ts", "yyyy-MM-dd HH:mm:ss")).alias("new_value"))
+                               F.col("order_ts").cast("string")).alias("new_value"))
     customer_row = F.struct(F.lit("null_customer").alias("issue"), F.lit(None).cast("string").alias("old_value"),
                             F.lit(None).cast("string").alias("new_value"))
     issues = F.filter(F.array(date_row,
@@ -110,7 +110,7 @@ def invalid_emails(customers: DataFrame) -> DataFrame:
 
 INVALID_EMAILS_SQL = r"""
 SELECT customer_id, email FROM shop_customers
-WHERE email IS NULL OR NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?')
+WHERE email IS NULL OR NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')
 """
 
 
@@ -211,7 +211,7 @@ UNION ALL SELECT 'product_issues', CAST(count(*) AS BIGINT)
   FROM shop_products r JOIN clean_products c ON r.product_id = c.product_id
   WHERE r.product_name IS DISTINCT FROM c.product_name
 UNION ALL SELECT 'invalid_emails', CAST(count(*) AS BIGINT) FROM shop_customers
-  WHERE email IS NULL OR NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}\\n?')
+  WHERE email IS NULL OR NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}')
 UNION ALL SELECT 'orphan_items', CAST(count(*) AS BIGINT) FROM loaded_items i
   WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
 """

@@ -30,11 +30,14 @@ def first_orders(orders_raw: DataFrame) -> DataFrame:
 
 
 def kept_orders(orders_raw: DataFrame) -> DataFrame:
-    """Loaded orders: ``order_id, customer_id, order_ts, status, region_code, ingested_at``."""
+    """Loaded orders: ``order_id, customer_id, order_ts, status, region_code, ingested_at``.
+
+    A column that the extract lacks is left out.
+    """
+    columns = ("order_id", "customer_id", "order_ts", "status", "region_code", "ingested_at")
     return (first_orders(orders_raw)
             .filter(F.col("order_ts").isNotNull())
-            .select("order_id", "customer_id", "order_ts",
-                    "status", "region_code", "ingested_at"))
+            .select(*[c for c in columns if c == "order_ts" or c in orders_raw.columns]))
 
 
 def loaded_items(items_raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import clean_product_name, ratio_half_up, round_money
+from tillroll.functions import elapsed_seconds, clean_product_name, ratio_half_up, round_money
 from tillroll.operators.ordering import with_global_order
 from tillroll.operators.sequence import with_previous
 from tillroll.plans.shop_common import (
@@ -40,7 +40,7 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     # Hour buckets: even an account with a large share of one day's orders is split over many tasks.
     linked = with_previous(known, "customer_id", "order_ts", "order_id", F.date_trunc("hour", "order_ts"),
                            prev_ts="previous_order_date")
-    seconds = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_ts"))
+    seconds = elapsed_seconds("previous_order_date", "order_ts")
     return linked.select(
         "customer_id", "order_id", F.col("order_ts").alias("order_date"), "previous_order_date",
         ratio_half_up(seconds, F.lit(SECONDS_PER_DAY), 0, 1, 20).cast("bigint").alias("days_gap"))

@@ -78,99 +78,68 @@ def _error(name: str) -> Column:
 
 def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataFrame,
                    products: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the fifteen checks and return one status row per check, in a fixed order."""
+    """Run the fifteen checks and return one status row per check, in a fixed order.
+
+    Checks over the same table share one aggregation. Each check is resolved on its own first, so a
+    missing column gives ERROR only for the checks that use it.
+    """
     spark = orders_raw.sparkSession
-    orders = kept_orders(orders_raw)
     parts: list[DataFrame] = []
 
-    def attempt(names: tuple[str, ...], build: Callable[[], tuple[DataFrame, dict[str, Column]]]) -> None:
-        """Run one group of checks over its one-row aggregate; a group that cannot run reports ERROR."""
+    def resolves(build: Callable[[], DataFrame]) -> bool:
         try:
-            one_row, cols = build()
-            rows = one_row.select(F.explode(F.array(*[cols[n] for n in names])).alias("r")).select("r.*")
-            rows.schema  # resolve now, so a broken check fails here and only here
+            build().schema
         except AnalysisException:
-            rows = spark.range(1).select(F.explode(F.array(*[_error(n) for n in names])).alias("r")).select("r.*")
-        parts.append(rows)
-
-    def item_checks():
-        rev = line_revenue()
-        agg = items_raw.agg(
-            F.count_if(~F.col("discount_percent").between(0, 100)).alias("discount_range"),
-            F.count_if(F.col("quantity") == 0).alias("zero_quantity"),
-            F.count_if(F.col("quantity") < 0).alias("__returns"),
-            F.count_if(F.col("quantity") != 0).alias("__nonzero"),
-            F.count_if(~F.coalesce((rev >= 0) | (F.col("quantity") < 0), F.lit(False))).alias("revenue_sign"),
-            F.count_if(F.col("unit_price") <= 0).alias("positive_price"))
-        return agg, {
-            "discount_range": _check("discount_range", F.col("discount_range")),
-            "zero_quantity": _check("zero_quantity", F.col("zero_quantity")),
-            "return_share": _check("return_share", F.col("__returns"),
-                                   F.col("__returns") <= F.col("__nonzero") * MAX_RETURN_LINE_RATE),
-            "revenue_sign": _check("revenue_sign", F.col("revenue_sign")),
-            "positive_price": _check("positive_price", F.col("positive_price")),
-        }
-
-    def orphan_check():
-        agg = (items_raw.filter(F.col("order_id").isNotNull()).select("order_id")
-               .join(orders.select("order_id"), "order_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("orphan_items")))
-        return agg, {"orphan_items": _check("orphan_items", F.col("orphan_items"))}
-
-    def product_check():
-        agg = (items_raw.filter(F.col("product_id").isNotNull()).select("product_id")
-               .join(products.select("product_id"), "product_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("product_references")))
-        return agg, {"product_references": _check("product_references", F.col("product_references"))}
-
-    def duplicate_check():
-        agg = (items_raw.groupBy("item_id").count().filter(F.col("count") > 1)
-               .agg(F.count(F.lit(1)).alias("duplicate_items")))
-        return agg, {"duplicate_items": _check("duplicate_items", F.col("duplicate_items"))}
-
-    def order_checks():
-        agg = orders.agg(
-            F.count(F.lit(1)).alias("__orders"),
-            F.count_if(F.col("order_ts") > ntz(as_of)).alias("future_orders"),
-            F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
-            F.count_distinct(F.when(_outside(F.col("status"), ORDER_STATUSES),
-                                    F.coalesce(F.col("status"), F.lit("\u0000null")))).alias("status_domain"),
-            F.count_distinct(F.when(_outside(F.col("region_code"), REGION_CODES),
-                                    F.coalesce(F.col("region_code"), F.lit("\u0000null")))).alias("region_domain"))
-        return agg, {
-            "future_orders": _check("future_orders", F.col("future_orders")),
-            "null_customers": _check("null_customers", F.col("null_customers"),
-                                     F.col("null_customers") <= F.col("__orders") * MAX_NULL_CUSTOMER_RATE),
-            "status_domain": _check("status_domain", F.col("status_domain")),
-            "region_domain": _check("region_domain", F.col("region_domain")),
-        }
-
-    def customer_checks():
-        agg = customers.agg(
-            F.count(F.lit(1)).alias("__customers"),
-            F.count_if(~email_is_valid("email")).alias("email_format"),
-            F.count_distinct(F.when(_outside(F.col("customer_type"), CUSTOMER_TYPES),
-                                    F.coalesce(F.col("customer_type"), F.lit("\u0000null"))))
-            .alias("customer_type_domain"))
-        return agg, {
-            "email_format": _check("email_format", F.col("email_format"),
-                                   F.col("email_format") <= F.col("__customers") * MAX_INVALID_EMAIL_RATE),
-            "customer_type_domain": _check("customer_type_domain", F.col("customer_type_domain")),
-        }
-
-    def date_check():
-        first = F.get(F.split(F.btrim(F.col("order_date"), F.lit(WHITESPACE)), r"\s+", 2), 0)
-        valid = first.rlike(YEAR_FIRST) & F.try_to_date(first, "yyyy-M-d").isNotNull()
-        agg = orders_raw.agg(F.count_if(~F.coalesce(valid, F.lit(False))).alias("date_format"))
-        return agg, {"date_format": _check("date_format", F.col("date_format"))}
-
-    attempt(("discount_range", "zero_quantity", "return_share", "revenue_sign", "positive_price"), item_checks)
-    attempt(("orphan_items",), orphan_check)
-    attempt(("product_references",), product_check)
-    attempt(("duplicate_items",), duplicate_check)
-    attempt(("future_orders", "null_customers", "status_domain", "region_domain"), order_checks)
-    attempt(("email_format", "customer_type_domain"), customer_checks)
-    attempt(("date_format",), date_check)
+            return False
+        return True
+
+    def run(table: Callable[[], DataFrame], checks: dict[str, tuple[list[Column], Column | None]]) -> None:
+        """Checks given as aggregates, the first being the issues found, and an optional condition to pass."""
+        able = [n for n, (aggs, _) in checks.items() if resolves(lambda: table().agg(*aggs))]
+        broken = [_error(n) for n in checks if n not in able]
+        if able:
+            one_row = table().agg(*[agg.alias(n) if i == 0 else agg for n in able for i, agg in enumerate(checks[n][0])])
+            parts.append(one_row.select(F.explode(F.array(*[_check(n, F.col(n), checks[n][1]) for n in able])).alias("r")).select("r.*"))
+        if broken:
+            parts.append(spark.range(1).select(F.explode(F.array(*broken)).alias("r")).select("r.*"))
+
+    def outside(column: str, allowed: tuple[str, ...]) -> Column:
+        return F.count_distinct(F.when(_outside(F.col(column), allowed), F.coalesce(F.col(column), F.lit("\u0000null"))))
+
+    def orders() -> DataFrame:
+        return kept_orders(orders_raw)
+
+    def without_parent(key: str, parents: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: (items_raw.filter(F.col(key).isNotNull()).select(key)
+                        .join(parents().select(key), key, "left_anti"))
+
+    rows = F.count(F.lit(1))
+    run(lambda: items_raw, {
+        "discount_range": ([F.count_if(~F.col("discount_percent").between(0, 100))], None),
+        "zero_quantity": ([F.count_if(F.col("quantity") == 0)], None),
+        "return_share": ([F.count_if(F.col("quantity") < 0), F.count_if(F.col("quantity") != 0).alias("__nonzero")],
+                         F.col("return_share") <= F.col("__nonzero") * MAX_RETURN_LINE_RATE),
+        "revenue_sign": ([F.count_if(~F.coalesce((line_revenue() >= 0) | (F.col("quantity") < 0), F.lit(False)))], None),
+        "positive_price": ([F.count_if(F.col("unit_price") <= 0)], None),
+    })
+    run(without_parent("order_id", orders), {"orphan_items": ([rows], None)})
+    run(without_parent("product_id", lambda: products), {"product_references": ([rows], None)})
+    run(lambda: items_raw.groupBy("item_id").count().filter(F.col("count") > 1), {"duplicate_items": ([rows], None)})
+    run(orders, {
+        "future_orders": ([F.count_if(F.col("order_ts") > ntz(as_of))], None),
+        "null_customers": ([F.count_if(F.col("customer_id").isNull()), rows.alias("__orders")],
+                           F.col("null_customers") <= F.col("__orders") * MAX_NULL_CUSTOMER_RATE),
+        "status_domain": ([outside("status", ORDER_STATUSES)], None),
+        "region_domain": ([outside("region_code", REGION_CODES)], None),
+    })
+    run(lambda: customers, {
+        "email_format": ([F.count_if(~email_is_valid("email")), rows.alias("__customers")],
+                         F.col("email_format") <= F.col("__customers") * MAX_INVALID_EMAIL_RATE),
+        "customer_type_domain": ([outside("customer_type", CUSTOMER_TYPES)], None),
+    })
+    first = F.get(F.split(F.btrim(F.col("order_date"), F.lit(WHITESPACE)), r"\s+", 2), 0)
+    valid = first.rlike(YEAR_FIRST) & F.try_to_date(first, "yyyy-M-d").isNotNull()
+    run(lambda: orders_raw, {"date_format": ([F.count_if(~F.coalesce(valid, F.lit(False)))], None)})
 
     report = parts[0]
     for p in parts[1:]:
@@ -180,8 +149,14 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
 
 
 def quality_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return quality_report(t.shop_orders, t.shop_order_items, t.shop_customers, t.shop_products)
+    """The report over the tables of a folder; checks on a table that cannot be read give ERROR."""
+    def table(name: str) -> DataFrame:
+        try:
+            return getattr(Tables(spark, base_dir), name)
+        except AnalysisException:
+            return spark.range(0).select()
+
+    return quality_report(*map(table, ("shop_orders", "shop_order_items", "shop_customers", "shop_products")))
 
 
 def quality_summary(report: DataFrame) -> DataFrame:
@@ -225,7 +200,7 @@ ostats AS (
 cstats AS (
   SELECT count(*) AS customers,
          count(*) FILTER (WHERE email IS NULL OR NOT regexp_full_match(
-             email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}\\n?')) AS email_format
+             email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}')) AS email_format
   FROM shop_customers),
 firsts AS (
   SELECT regexp_extract(regexp_replace(order_date, '^\\s+|\\s+$', '', 'g'), '^(\\S*)', 1) AS tok FROM shop_orders)

@@ -128,11 +128,22 @@ def orders_with_customers_query(spark: SparkSession, base_dir: str) -> DataFrame
     return orders_with_customers(t.store_orders, t.store_customers)
 
 
+def _with_unmatched(left: DataFrame, right: DataFrame, key: str, keep_right: bool = False) -> DataFrame:
+    """All matches, plus the rows of ``left`` (and of ``right``) that have none.
+
+    The same rows as an outer join. Spark can split a hot key of the inner join over several tasks, which it
+    cannot do for the many-row side of an outer join.
+    """
+    out = left.join(right, key).unionByName(left.join(right.select(key), key, "left_anti"), allowMissingColumns=True)
+    if keep_right:
+        out = out.unionByName(right.join(left.select(key), key, "left_anti"), allowMissingColumns=True)
+    return out
+
+
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with each of their orders, or NULL order fields when they have none."""
-    return (customers.select("customer_id", "first_name", "last_name")
-            .join(orders.select("customer_id", "order_id", "order_date", "status", "total_amount"),
-                  "customer_id", "left"))
+    return _with_unmatched(customers.select("customer_id", "first_name", "last_name"),
+                           orders.select("customer_id", "order_id", "order_date", "status", "total_amount"), "customer_id")
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """
@@ -165,11 +176,8 @@ def order_lines_with_products_query(spark: SparkSession, base_dir: str) -> DataF
 
 def orders_right_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer with each of their orders, keeping customers without orders (a right join)."""
-    o = orders.select("customer_id", "order_id", "order_date", "total_amount").alias("o")
-    c = customers.select("customer_id", "first_name", "last_name").alias("c")
-    return (o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "right")
-            .select(F.col("c.customer_id").alias("customer_id"), "c.first_name", "c.last_name",
-                    "o.order_id", "o.order_date", "o.total_amount"))
+    return _with_unmatched(customers.select("customer_id", "first_name", "last_name"),
+                           orders.select("customer_id", "order_id", "order_date", "total_amount"), "customer_id")
 
 
 ORDERS_RIGHT_CUSTOMERS_SQL = """
@@ -185,11 +193,8 @@ def orders_right_customers_query(spark: SparkSession, base_dir: str) -> DataFram
 
 def reconcile_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Full outer match of orders and customers, keeping unmatched rows of both sides."""
-    o = orders.select("customer_id", "order_id", "order_date", "total_amount").alias("o")
-    c = customers.select("customer_id", "first_name", "last_name").alias("c")
-    return (o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "full")
-            .select(F.coalesce(F.col("o.customer_id"), F.col("c.customer_id")).alias("customer_id"),
-                    "c.first_name", "c.last_name", "o.order_id", "o.order_date", "o.total_amount"))
+    return _with_unmatched(customers.select("customer_id", "first_name", "last_name"),
+                           orders.select("customer_id", "order_id", "order_date", "total_amount"), "customer_id", keep_right=True)
 
 
 RECONCILE_ORDERS_CUSTOMERS_SQL = """
@@ -393,3 +398,50 @@ LEFT JOIN line_totals l ON c.customer_id = l.customer_id
 def customer_spend_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return customer_spend(t.store_customers, t.store_orders, t.store_order_lines)
+
+
+DELIVERED_ORDERS_SQL = "SELECT * FROM store_orders WHERE status = 'Delivered'"
+
+
+def delivered_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders_with_status(_tables(spark, base_dir).store_orders)
+
+
+def product_categories(products: DataFrame) -> DataFrame:
+    """The distinct product categories, text unchanged."""
+    return products.select("category").distinct()
+
+
+PRODUCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM store_products"
+
+
+def product_categories_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_categories(_tables(spark, base_dir).store_products)
+
+
+def stock_reorder(products: DataFrame, lines: DataFrame, reorder_level: int = 100) -> DataFrame:
+    """Products whose stock falls below ``reorder_level`` once the latest batch of order lines is taken from it.
+
+    No stock rule is applied, so the stock may be negative; lines of unknown products are ignored.
+    """
+    latest = lines.select(F.max("batch_no")).scalar()
+    sold = lines.filter(F.col("batch_no") == latest).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    after = F.col("stock_qty").cast("bigint") - F.coalesce("sold", F.lit(0))
+    return (products.join(sold, "product_id", "left")
+            .select("product_id", "product_name", "category", after.alias("stock_after"))
+            .filter(F.col("stock_after") < reorder_level))
+
+
+STOCK_REORDER_SQL = """
+SELECT * FROM (
+  SELECT p.product_id, p.product_name, p.category, CAST(p.stock_qty - coalesce(s.sold, 0) AS BIGINT) AS stock_after
+  FROM store_products p LEFT JOIN (
+    SELECT product_id, sum(quantity) AS sold FROM store_order_lines
+    WHERE batch_no = (SELECT max(batch_no) FROM store_order_lines) GROUP BY 1) s ON s.product_id = p.product_id)
+WHERE stock_after < 100
+"""
+
+
+def stock_reorder_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return stock_reorder(t.store_products, t.store_order_lines)

@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: How NULL is written, so that it stays distinct from empty text.
+NULL_TEXT = "\\N"
+
 # Reader options shared by all CSV scans: header row, RFC 4180 quoting.
-_CSV_READ = {"header": "true", "quote": '"', "escape": '"'}
+_CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TEXT, "emptyValue": ""}
 
 # Writer options that keep text exactly as it is.
 _CSV_WRITE = {
@@ -23,6 +26,7 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
+    "nullValue": NULL_TEXT,
 }
 
 

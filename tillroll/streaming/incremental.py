@@ -1,16 +1,17 @@
 """Incremental, restartable loading of order items by arrival time.
 
-Each run takes the source rows that arrived after the durable high-water
+Each run takes the source rows that arrived at or after the durable high-water
 mark (up to an optional upper bound), keeps the earliest row per item id,
 drops ids the target already holds, appends the rest and then records the
-run in a progress table. A run that stops before recording is simply run
-again: the anti join against the target makes the repeat add nothing.
+run in a progress table. Only recorded runs belong to the target, so a run that
+stops before recording is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,21 +32,32 @@ def high_water_mark(spark: SparkSession, target_dir: str) -> dt.datetime | None:
     return progress.agg(F.max("high_water")).first()[0]
 
 
-def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col: str = "ingested_at",
-             upper: dt.datetime | None = None, lower: dt.datetime | None = None) -> dict | None:
-    """Load one run: rows with ``lower < order_col <= upper``; return the run's counts, or None if empty.
+def loaded_rows(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The target table: the rows of all recorded runs, or None before the first."""
+    progress = _read_or_none(spark, os.path.join(target_dir, "_progress"))
+    if progress is None:
+        return None
+    # One name per run.
+    parts = [r.part for r in progress.select("part").collect()]
+    return spark.read.parquet(*[os.path.join(target_dir, "items", part) for part in parts])
 
-    ``lower`` defaults to the durable high-water mark. The rows read, the
-    newest arrival and the rows appended are observed while the append runs,
-    so a run is a single pass over its rows. Rows tied on ``order_col`` for a
-    key are copies, so any of them may stand for the key.
+
+def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col: str = "ingested_at",
+             upper: dt.datetime | None = None) -> dict | None:
+    """Load one run: rows from the durable high-water mark up to ``upper``; return its counts, or None if empty.
+
+    Rows that arrived exactly at the mark are read again, because more of them may have come since; the
+    record of the earlier run tells how many to leave out of the counts. Each run writes a folder of its own,
+    which belongs to the table only once the run is recorded: a run that stops midway leaves nothing behind
+    that a reader or the next attempt would see. Rows tied on ``order_col`` for a key are copies, so any of
+    them may stand for the key.
     """
     spark = source.sparkSession
-    table_path = os.path.join(target_dir, "items")
-    hwm = lower if lower is not None else high_water_mark(spark, target_dir)
-    run = source
+    hwm = high_water_mark(spark, target_dir)
+    run, known = source, 0
     if hwm is not None:
-        run = run.filter(F.col(order_col) > ntz(hwm))
+        run = run.filter(F.col(order_col) >= ntz(hwm))
+        known = progress_table(spark, target_dir).filter(F.col("high_water") == ntz(hwm)).agg(F.max("rows_at_mark")).first()[0]
     if upper is not None:
         run = run.filter(F.col(order_col) <= ntz(upper))
     # One row per key (earliest arrival) with the number of rows it stood for. Both
@@ -58,19 +70,21 @@ def load_run(source: DataFrame, target_dir: str, key: str = "item_id", order_col
     first = (per_key.observe(read, F.coalesce(F.sum("__copies"), F.lit(0)).alias("rows"),
                              F.max("__top").alias("top"))
              .select("__row.*"))
-    existing = _read_or_none(spark, table_path)
+    existing = loaded_rows(spark, target_dir)
     fresh = first if existing is None else first.join(existing.select(key), key, "left_anti")
     written = Observation("run_added")
-    fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path)
-    rows = read.get["rows"]
-    if not rows:
+    part = f"run-{uuid.uuid4().hex}"
+    fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(os.path.join(target_dir, "items", part))
+    rows, added = read.get["rows"] - known, written.get["rows"]
+    if rows <= 0:
         return None
-    added = written.get["rows"]
-    record = {"high_water": read.get["top"], "rows_read": rows, "rows_added": added,
-              "repeats_ignored": rows - added}
+    top = read.get["top"]
+    at_mark = run.filter(F.col(order_col) == ntz(top)).count()
+    record = {"high_water": top, "rows_read": rows, "rows_added": added, "repeats_ignored": rows - added,
+              "rows_at_mark": at_mark, "part": part}
     progress = spark.createDataFrame(
-        [(record["high_water"], record["rows_read"], record["rows_added"], record["repeats_ignored"])],
-        "high_water timestamp_ntz, rows_read long, rows_added long, repeats_ignored long")
+        [tuple(record.values())],
+        "high_water timestamp_ntz, rows_read long, rows_added long, repeats_ignored long, rows_at_mark long, part string")
     progress.write.mode("append").parquet(os.path.join(target_dir, "_progress"))
     return record
 
@@ -85,18 +99,14 @@ def load_incrementally(source: DataFrame, target_dir: str, run_span: dt.timedelt
     """
     spark = source.sparkSession
     hwm = high_water_mark(spark, target_dir)
-    rest = source if hwm is None else source.filter(F.col(order_col) > ntz(hwm))
-    bounds = rest.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["hi"] is not None:
-        lower = hwm
-        start = bounds["lo"]
-        while True:
-            upper = None if run_span is None else start + run_span
-            load_run(source, target_dir, key, order_col, upper=upper, lower=lower)
-            if upper is None or upper >= bounds["hi"]:
-                break
-            lower, start = upper, upper + dt.timedelta(microseconds=1)
-    loaded = _read_or_none(spark, os.path.join(target_dir, "items"))
+    rest = source if hwm is None else source.filter(F.col(order_col) >= ntz(hwm))
+    upper, last = rest.agg(F.min(order_col), F.max(order_col)).first()
+    while last is not None:
+        upper = last if run_span is None else min(last, upper + run_span)
+        load_run(source, target_dir, key, order_col, upper=upper)
+        if upper >= last:
+            break
+    loaded = loaded_rows(spark, target_dir)
     return loaded if loaded is not None else source.limit(0)
 
 

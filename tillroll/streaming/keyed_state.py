@@ -104,6 +104,8 @@ def compact(spark: SparkSession, out_dir: str, key: str) -> int | None:
     if top is None:
         return None
     upto = _latest_snapshot(spark, out_dir)
+    if upto == top:
+        return top
     deltas = spark.read.parquet(out_dir).filter(F.col("batch") <= top)
     if upto is not None:
         snap = (spark.read.parquet(_snapshot_root(out_dir)).filter(F.col("upto") == upto)
