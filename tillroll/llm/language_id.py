@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import drawn
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -58,8 +60,8 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray:
         total = np.zeros(len(self.languages))
-        for i in range(0, len(text), 1 << 20):
-            total += self.bucket_logits[subword_buckets(text[i:i + (1 << 20)])].sum(axis=0, dtype=np.float64)
+        for i in range(0, len(text), 1 << 17):
+            total += self.bucket_logits[subword_buckets(text[i:i + (1 << 17)])].sum(axis=0, dtype=np.float64)
         return total / max(1, 3 * len(text.encode()))
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
@@ -112,12 +114,12 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a sample of at most ``SAMPLE_DOCS`` rows that have a language and 1 to ``SAMPLE_CHARS`` characters.
 
-    The sample is drawn by a hash of the text, so reruns train the same model.
+    The sample is drawn by a hash of the text, so copies count once and reruns train the same model.
     """
     text = F.col(text_col)
-    sample = (docs.where(F.col(lang_col).isNotNull() & F.length(text).between(1, SAMPLE_CHARS))
-              .select(text.alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text).alias("draw"))
-              .orderBy("draw", "lang").limit(SAMPLE_DOCS).collect())
+    usable = (docs.where(F.col(lang_col).isNotNull() & F.length(text).between(1, SAMPLE_CHARS))
+              .select(text.alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text, lang_col).alias("draw")))
+    sample = drawn(usable, "draw", SAMPLE_DOCS).collect()
     return fit_language_model([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -27,6 +27,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def drawn(df: DataFrame, draw: str, size: int) -> DataFrame:
+    """One row for each of the ``size`` smallest different values of ``draw``.
+
+    The limit is found on that column alone, so no rows but the sample meet in one place.
+    """
+    last = df.select(draw).distinct().orderBy(draw).limit(size).agg(F.max(draw)).first()[0]
+    return df.where(F.col(draw) <= F.lit(last)).dropDuplicates([draw]).orderBy(draw)
+
+
 def row_tag(df: DataFrame) -> Column:
     """A 64-bit content hash of a whole row; equal rows have equal tags."""
     parts = []

@@ -29,7 +29,7 @@ MIN_WORDS = 50
 RUN = 25
 SUFFIX_WORDS = MIN_WORDS + 1 - RUN
 _SELECTOR_WORDS = 6
-_CHUNK_WORDS = 1 << 18
+_CHUNK_WORDS = 1 << 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.language_id import is_held_out
+from tillroll.llm.shared import drawn
 
 #: Bounds of the training sample: documents per label, and characters of a document that may be in it.
 SAMPLE_PER_LABEL = 2500
@@ -104,7 +105,7 @@ def train_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str
     usable = docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(
         text.alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text).alias("draw"))
     rows = [r for label in (0, 1) for r in
-            usable.where(F.col("toxic") == label).orderBy("draw").limit(SAMPLE_PER_LABEL).collect()]
+            drawn(usable.where(F.col("toxic") == label), "draw", SAMPLE_PER_LABEL).collect()]
     return fit_toxicity_model([r.text for r in rows], [r.toxic for r in rows])
 
 
