@@ -21,10 +21,7 @@ def test_csv_round_trip_keeps_text(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-csv-"), "out")
     csv_sink(df, out, single_file=True)
     back = csv_scan_strings(spark, out, multiline=True)
-    # Spark's reader maps a quoted empty field to NULL as well, so compare "" as NULL;
-    # the file itself keeps the difference.
-    expected = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == expected
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.endswith(".csv"))
     assert '""' in text and '"Chair, ""Deluxe"""' in text
 

@@ -12,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-#: How NULL is written, so that it stays distinct from empty text.
-NULL_TEXT = "\\N"
-
-# Reader options shared by all CSV scans: header row, RFC 4180 quoting.
-_CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TEXT, "emptyValue": ""}
+# Reader options shared by all CSV scans: header row, RFC 4180 quoting. A field without
+# any text is NULL and a quoted empty field is empty text, as long as NULL has a sign of its own.
+_CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": ""}
 
 # Writer options that keep text exactly as it is.
 _CSV_WRITE = {
@@ -26,7 +24,6 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": NULL_TEXT,
 }
 
 
