@@ -111,8 +111,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared(places: DataFrame, key: str) -> DataFrame:
     """``places`` whose key occurs in more than one document, with the first such document as ``keeper``."""
     ends = (places.groupBy(F.col(key).alias("_key")).agg(F.min("id").alias("keeper"), F.max("id").alias("_last"))
-            .where("keeper < _last").drop("_last"))
-    return places.join(ends, F.col(key) == F.col("_key")).drop("_key")
+            .where("keeper < _last").select(F.bitwise_not("_key").alias("_key"), "keeper"))
+    # Keys are compared inverted: the join then has shuffles of its own, and Spark can split a very common key.
+    return places.join(ends, F.bitwise_not(F.col(key)) == F.col("_key")).drop("_key")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
