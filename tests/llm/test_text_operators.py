@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -13,7 +14,7 @@ from tillroll.llm.license_scan import license_labels
 from tillroll.llm.mixing import mixed_passes, words_taken
 from tillroll.llm.order_minhash import fingerprint_text, likeness, order_minhash
 from tillroll.llm.reply_trees import escape, format_reply_trees, format_turns, read_back, read_loss_text, read_turns, unescape
-from tillroll.llm.toxicity import fit_toxicity_model, toxicity_of
+from tillroll.llm.toxicity import fit_toxicity_model, toxicity_of, toxicity_query, train_toxicity_model
 from tillroll.llm.url_templates import judge_urls
 
 
@@ -52,6 +53,27 @@ def test_toxic_sentences_are_located(spark):
     assert fit_toxicity_model([], []).score("any")[0] < 0.01
 
 
+def test_toxicity_learns_from_labels_of_other_documents(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    held = toxicity_query(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    flagged = [r.toxic for r in held if r.predicted]
+    assert sum(flagged) >= 0.6 * sum(r.toxic for r in held) > 0
+    assert flagged.count(0) <= 0.02 * len(held)
+
+
+def test_toxicity_training_sets_unusable_rows_aside(spark):
+    texts = [f"walk tree {'nasty' if i % 2 else 'river'} n{i}" for i in range(40)]
+    rows = [(i, t, 7) for i, t in enumerate(texts)] + [(0, texts[0], 7), (None, "nasty walk", 7), (50, None, 7), (51, "", 7), (52, "nasty tree", 7)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    marks = [(i, i % 2) for i in range(40)] + [(0, 0), (None, 0), (50, 0), (51, 0), (52, None)]
+    labels = spark.createDataFrame(marks, "doc_id int, toxic int")
+    model = train_toxicity_model(docs, labels)
+    assert model == train_toxicity_model(docs.dropDuplicates(), labels.dropDuplicates())
+    assert model.weights["nasty"] > 0 > model.weights.get("river", -1)
+    assert train_toxicity_model(docs.where("false"), labels).weights == {}
+
+
 def test_language_model_names_and_rejects(spark, small_dir):
     rows = language_id_query(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held = rows.where("held_out and lang is not null").collect()

@@ -1,7 +1,7 @@
 """Toxic documents by multiple-instance learning over sentences.
 
 Only whole documents are labelled, yet a few sentences make a document toxic. Each sentence
-gets a probability from its words; the document is toxic if any sentence is (noisy-or):
+gets a probability from its words and their beginnings, so that inflected and compound forms count too; the document is toxic if any sentence is (noisy-or):
 ``1 - product(1 - p)``. Training the word weights through that formula shifts the blame to the
 sentences that explain the labels, which then point at the offending places.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.language_id import is_held_out
-from tillroll.llm.shared import drawn
+from tillroll.llm.shared import cut_lineage, drawn
 
 #: Bounds of the training sample: documents per label, and characters of a document that may be in it.
 SAMPLE_PER_LABEL = 2500
@@ -26,6 +26,8 @@ SAMPLE_CHARS = 20_000
 #: Words that occur in fewer sampled documents carry no weight.
 MIN_DOCS = 5
 TOXIC_SCORE = 0.7
+#: Lengths of the word beginnings that carry weights of their own.
+STEMS = range(3, 8)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 
@@ -35,13 +37,21 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _SENTENCE.finditer(text)]
 
 
+def word_features(word: str) -> list[str]:
+    """The lower-cased word and its beginnings, which end in a hyphen."""
+    return [word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)]
+
+
 @dataclass
 class ToxicityModel:
-    """Word weights and the bias of a sentence, both in log-odds."""
+    """Weights of words and word beginnings and the bias of a sentence, all in log-odds."""
 
     bias: float = -8.0
     weights: dict[str, float] = field(default_factory=dict)
 
+    def known_features(self, words: set[str]) -> set[str]:
+        return {f for w in words for f in word_features(w) if f in self.weights}
+
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability that the text is toxic, and its offending sentences.
 
@@ -49,10 +59,10 @@ class ToxicityModel:
         score as one sentence without known words.
         """
         text = text or ""
-        calm, offending, weights = 0.0, [], self.weights
+        calm, offending = 0.0, []
         for start, end in sentences(text) or [(0, 0)]:
-            known = [weights[w] for w in set(_WORD.findall(text[start:end].lower())) if w in weights]
-            odds = self.bias + sum(known)
+            known = self.known_features(set(_WORD.findall(text[start:end].lower())))
+            odds = self.bias + sum(self.weights[f] for f in sorted(known))
             calm -= float(np.logaddexp(0, odds))
             if odds > 0:
                 offending.append({"start": start, "end": end, "score": float(1 / (1 + np.exp(-odds)))})
@@ -64,12 +74,12 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], epochs: int = 10, rat
     """Stochastic gradient descent on the noisy-or likelihood of the document labels."""
     if not any(toxic):
         return ToxicityModel()
-    bags = [[set(_WORD.findall(t[a:b].lower())) for a, b in sentences(t)] for t in texts]
+    bags = [[{f for w in set(_WORD.findall(t[a:b].lower())) for f in word_features(w)} for a, b in sentences(t)] for t in texts]
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for bag, label in zip(bags, toxic):
         counts[label].update(set().union(*bag))
     index = {w: i for i, w in enumerate(sorted(w for w, n in (counts[0] + counts[1]).items() if n >= MIN_DOCS))}
-    docs = [[np.array([index[w] for w in s if w in index], np.int64) for s in bag] for bag in bags]
+    docs = [[np.array(sorted(index[w] for w in s if w in index), np.int64) for s in bag] for bag in bags]
     docs = [([s for s in d if len(s)], y) for d, y in zip(docs, toxic)]
     docs = [(np.concatenate(d), np.repeat(np.arange(len(d)), [len(s) for s in d]), len(d), y) for d, y in docs if d]
     # Start from how much more often toxic than other documents hold a word.
@@ -95,18 +105,24 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], epochs: int = 10, rat
     return ToxicityModel(float(bias), {w: float(weights[i]) for w, i in index.items() if abs(weights[i]) > 0.05})
 
 
-def train_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``SAMPLE_PER_LABEL`` rows of each label, with up to ``SAMPLE_CHARS`` characters.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         label_col: str = "toxic") -> ToxicityModel:
+    """Fit on at most ``SAMPLE_PER_LABEL`` texts of each label, with up to ``SAMPLE_CHARS`` characters.
 
-    The sample is drawn by a hash of the text, so reruns train the same model. Rows without a
-    label or text are left out.
+    ``labels`` has the id and 0 or 1. The sample is drawn by a hash of the text, so copies count once and
+    reruns train the same model. Only ids and hashes meet the labels; texts are read for the drawn sample
+    alone. Rows without an id, label or text are left out.
     """
-    text = F.col(text_col)
-    usable = docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(
-        text.alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text).alias("draw"))
-    rows = [r for label in (0, 1) for r in
-            drawn(usable.where(F.col("toxic") == label), "draw", SAMPLE_PER_LABEL).collect()]
-    return fit_toxicity_model([r.text for r in rows], [r.toxic for r in rows])
+    short = docs.where(F.length(text_col).between(1, SAMPLE_CHARS)).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    labelled = cut_lineage(short.select("id", "draw").join(marks, "id").select("draw", "toxic"))
+    sample = {label: {r.draw for r in drawn(labelled.where(F.col("toxic") == label), "draw", SAMPLE_PER_LABEL).collect()}
+              for label in (0, 1)}
+    chosen = docs.sparkSession.createDataFrame([(d,) for d in sorted(sample[0] | sample[1])], "draw bigint")
+    texts = short.join(F.broadcast(chosen), "draw").groupBy("draw").agg(F.min("text").alias("text")).orderBy("draw").collect()
+    rows = [(r.text, label) for label in (0, 1) for r in texts if r.draw in sample[label]]
+    return fit_toxicity_model([text for text, _ in rows], [label for _, label in rows])
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -121,7 +137,7 @@ def toxicity_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of the ids."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where(~is_held_out("doc_id")).join(labels, "doc_id"))
+    model = train_toxicity_model(docs.where(~is_held_out("doc_id")), labels)
     scored = docs.select("doc_id", is_held_out("doc_id").alias("held_out"), toxicity_of(F.col("text"), model).alias("t"))
     return scored.select("doc_id", "held_out", F.col("t.score").alias("score"),
                          (F.col("t.score") >= TOXIC_SCORE).cast("int").alias("predicted"), "t.offending")
