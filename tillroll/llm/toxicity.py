@@ -8,6 +8,7 @@ sentences that explain the labels, which then point at the offending places.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -42,6 +43,10 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)]
 
 
+def features_of(text: str) -> set[str]:
+    return {f for w in set(_WORD.findall(text.lower())) for f in word_features(w)}
+
+
 @dataclass
 class ToxicityModel:
     """Weights of words and word beginnings and the bias of a sentence, all in log-odds."""
@@ -49,9 +54,6 @@ class ToxicityModel:
     bias: float = -8.0
     weights: dict[str, float] = field(default_factory=dict)
 
-    def known_features(self, words: set[str]) -> set[str]:
-        return {f for w in words for f in word_features(w) if f in self.weights}
-
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability that the text is toxic, and its offending sentences.
 
@@ -61,8 +63,7 @@ class ToxicityModel:
         text = text or ""
         calm, offending = 0.0, []
         for start, end in sentences(text) or [(0, 0)]:
-            known = self.known_features(set(_WORD.findall(text[start:end].lower())))
-            odds = self.bias + sum(self.weights[f] for f in sorted(known))
+            odds = self.bias + math.fsum(self.weights.get(f, 0.0) for f in features_of(text[start:end]))
             calm -= float(np.logaddexp(0, odds))
             if odds > 0:
                 offending.append({"start": start, "end": end, "score": float(1 / (1 + np.exp(-odds)))})
@@ -74,14 +75,16 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], epochs: int = 10, rat
     """Stochastic gradient descent on the noisy-or likelihood of the document labels."""
     if not any(toxic):
         return ToxicityModel()
-    bags = [[{f for w in set(_WORD.findall(t[a:b].lower())) for f in word_features(w)} for a, b in sentences(t)] for t in texts]
     counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for bag, label in zip(bags, toxic):
-        counts[label].update(set().union(*bag))
+    for text, label in zip(texts, toxic):
+        counts[label].update(features_of(text))
     index = {w: i for i, w in enumerate(sorted(w for w, n in (counts[0] + counts[1]).items() if n >= MIN_DOCS))}
-    docs = [[np.array(sorted(index[w] for w in s if w in index), np.int64) for s in bag] for bag in bags]
-    docs = [([s for s in d if len(s)], y) for d, y in zip(docs, toxic)]
-    docs = [(np.concatenate(d), np.repeat(np.arange(len(d)), [len(s) for s in d]), len(d), y) for d, y in docs if d]
+    docs = []
+    for text, label in zip(texts, toxic):
+        found = [sorted(index[f] for f in features_of(text[a:b]) if f in index) for a, b in sentences(text)]
+        found = [np.array(s, np.int32) for s in found if s]
+        if found:
+            docs.append((np.concatenate(found), np.repeat(np.arange(len(found), dtype=np.int32), [len(s) for s in found]), len(found), label))
     # Start from how much more often toxic than other documents hold a word.
     calm_docs, toxic_docs = toxic.count(0) + 1, toxic.count(1) + 1
     weights = np.array([np.log((counts[1][w] + 0.5) / toxic_docs) - np.log((counts[0][w] + 0.5) / calm_docs) for w in index])
