@@ -110,7 +110,8 @@ def mixed_passes(docs: DataFrame, text_col: str = "text", source_col: str = "sou
         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.col("_tag").alias("key")))
     targets = cut_lineage(source_targets(sizes))
     pieces = place_documents(sizes, targets).alias("p")
-    schedule = block_schedule(targets).alias("s")
+    # The schedule grows with the corpus, so it is merged, never sent whole to every executor.
+    schedule = block_schedule(targets).alias("s").hint("merge")
     uses = (pieces.join(schedule, F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block")))
             .groupBy("p.key", "p.source", "p.start", "pass").agg(F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words"))
             .select(F.col("key").alias("_tag"), "mix_slot", F.col("pass").alias("mix_pass"), "mix_words"))
@@ -127,7 +128,7 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = cut_lineage(source_targets(sizes))
     uses = block_schedule(targets).groupBy(F.col("source").alias("_s"), F.col("block").alias("_b")).agg(F.count(F.lit(1)).alias("uses"))
     pieces = place_documents(sizes, targets)
-    used = pieces.join(uses, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
+    used = pieces.join(uses.hint("merge"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
     empty = F.when(F.col("size") == 0, F.monotonically_increasing_id())
     return (used.groupBy("key", "size", "source", "source_size", "target", "start", empty.alias("_row"))
             .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
