@@ -41,6 +41,14 @@ def test_labels_carry_over_within_a_template(spark):
     assert [tuple(r) for r in got] == [("block", "/u/*/x")]
 
 
+@pytest.mark.parametrize(("sections", "blocked"), [(30, 20), (31, 20), (300, 1000)])
+def test_many_sections_do_not_spread_a_block(spark, sections, blocked):
+    paths = [f"{lang}/{i}" for lang in ("es", "fr") for i in range(blocked)] + [f"{chr(97 + i % 26)}{chr(97 + i // 26)}x/1" for i in range(sections)]
+    pages = spark.createDataFrame([(i, f"http://shop.net/{p}") for i, p in enumerate(paths)], "page_id int, url string")
+    got = judge_urls(pages).groupBy("verdict").count().collect()
+    assert {r.verdict: r["count"] for r in got} == {"block": 2 * blocked, "allow": sections}
+
+
 def test_toxic_sentences_are_located(spark):
     rng = random.Random(0)
     calm = lambda: " ".join(rng.choices(["day", "sun", "tree", "walk", "river", "song"], k=6))
