@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.language_id import fit_language_model, language_id_query, language_of
+from tillroll.llm.language_id import fit_language_model, language_id_query, language_of, train_language_model
 from tillroll.llm.license_scan import license_labels
 from tillroll.llm.mixing import mixed_passes, words_taken
 from tillroll.llm.order_minhash import fingerprint_text, likeness, order_minhash
@@ -93,6 +93,20 @@ def test_language_model_names_and_rejects(spark, small_dir):
     assert fit_language_model([], []).predict("text")[0] == "und"
 
 
+def made_up_texts(letters: str, count: int) -> list[str]:
+    """Texts of a made-up language with words of its own."""
+    rng = random.Random(letters)
+    words = ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60)]
+    return [" ".join(rng.choices(words, k=30)) for _ in range(count)]
+
+
+def test_rare_languages_are_learned(spark):
+    rare = made_up_texts("adeiklmnorstu", 12)
+    texts = [(t, "one") for t in made_up_texts("abcdefghilmno", 9000)] + [(t, "two") for t in made_up_texts("aeioprstuvwyz", 9000)] + [(t, "rare") for t in rare[:2]]
+    model = train_language_model(spark.createDataFrame(texts, "text string, lang string"))
+    assert {model.predict(t)[::2] for t in rare[2:]} == {("rare", False)}
+
+
 def test_license_labels_against_a_plain_scan(spark):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = ["The MIT-License, the mit license. CC BY", "apache mit license apache license", "gnu general public", "GNU General  Public\nLicense é",

@@ -2,8 +2,8 @@
 
 Every run of 2 to 4 bytes of the lower-cased text is hashed to an embedding; a document is
 the mean of its embeddings, and a linear layer with softmax names the language. Embeddings
-and layer are trained together by stochastic gradient descent on a bounded sample. A held-back
-part of the sample calibrates the confidence and the level below which a document is rejected.
+and layer are trained together by stochastic gradient descent on a bounded sample of every
+language. A held-back part of the sample calibrates the confidence and the level below which a document is rejected.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import drawn
-
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-#: Bounds of the training sample: documents, and characters of a document that may be in it.
-SAMPLE_DOCS = 3000
+#: Bounds of the training sample: documents of each language (about), and characters of a document that may be in it.
+SAMPLE_PER_LANGUAGE = 750
 SAMPLE_CHARS = 20_000
 #: Share of known-language documents that the calibrated rejection may lose.
 REJECTED_SHARE = 0.001
@@ -74,7 +72,10 @@ class LanguageModel:
 
 
 def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 20.0) -> LanguageModel:
-    """Train on the first nine tenths of the rows and calibrate on the rest."""
+    """Train on the first nine tenths of each language's rows and calibrate on the rest.
+
+    Rows of rarer languages are repeated in training, so that every language counts alike.
+    """
     names = sorted(set(languages))
     if len(names) < 2:
         return LanguageModel(names, np.zeros((BUCKETS, len(names)), np.float32))
@@ -87,10 +88,13 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
         counts = np.bincount(subword_buckets(text), minlength=BUCKETS)
         used = np.flatnonzero(counts)
         bags.append((used, counts[used] / counts.sum()))
-    cut = max(1, len(bags) - len(bags) // 10)
+    rows = [np.flatnonzero(labels == k) for k in range(len(names))]
+    learned = [r[:len(r) - len(r) // 10] for r in rows]
+    most = max(map(len, learned))
+    balanced = np.concatenate([np.resize(r, most) for r in learned])
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for i in rng.permutation(cut):
+        for i in rng.permutation(balanced):
             used, share = bags[i]
             mean = share @ embeddings[used]
             error = _softmax(mean @ layer)
@@ -99,7 +103,8 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
             layer -= 0.05 * step * np.outer(mean, error)
             embeddings[used] -= step * share[:, None] * back[None, :]
     model = LanguageModel(names, (embeddings @ layer).astype(np.float32))
-    held = list(range(cut, len(bags))) or list(range(cut))
+    held = np.concatenate([r[len(r) - len(r) // 10:] for r in rows])
+    held = held if len(held) else np.arange(len(bags))
     logits = np.array([model.logits(texts[i]) for i in held])
     right = labels[held]
     grid = [2.0 ** k for k in range(-3, 6)]
@@ -112,14 +117,19 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on a sample of at most ``SAMPLE_DOCS`` rows that have a language and 1 to ``SAMPLE_CHARS`` characters.
+    """Fit on about ``SAMPLE_PER_LANGUAGE`` rows of each language, or all if it has fewer, with 1 to ``SAMPLE_CHARS`` characters.
 
-    The sample is drawn by a hash of the text, so copies count once and reruns train the same model.
+    The sample is drawn by a hash of the text, so copies count once and reruns train the same model. The hashes are
+    spread evenly, so a language's share of them holds the wanted number of rows without sorting any.
     """
     text = F.col(text_col)
     usable = (docs.where(F.col(lang_col).isNotNull() & F.length(text).between(1, SAMPLE_CHARS))
               .select(text.alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text, lang_col).alias("draw")))
-    sample = drawn(usable, "draw", SAMPLE_DOCS).collect()
+    # One row per language, as many as the model has columns.
+    sizes = usable.select("lang", "draw").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    within = (F.col("draw") / 2.0 ** 63 + 1) / 2 <= SAMPLE_PER_LANGUAGE / F.col("rows")
+    sample = (usable.join(F.broadcast(sizes), "lang").where(within).dropDuplicates(["lang", "draw"])
+              .select("text", "lang", "draw").orderBy("draw", "lang").collect())
     return fit_language_model([r.text for r in sample], [r.lang for r in sample])
 
 
