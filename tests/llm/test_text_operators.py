@@ -107,6 +107,15 @@ def test_rare_languages_are_learned(spark):
     assert {model.predict(t)[::2] for t in rare[2:]} == {("rare", False)}
 
 
+def test_languages_that_were_not_learned_are_rejected():
+    known = {name: made_up_texts(letters, 300) for name, letters in (("one", "abcdefghilmno"), ("two", "aeioprstuvwyz"), ("three", "adeiklmnorstu"))}
+    foreign = made_up_texts("aceghilnoprst", 50) + ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz  ", k=200)) for i in range(50)]
+    for names in (["one", "two"], list(known)):
+        model = fit_language_model([t for n in names for t in known[n][:200]], [n for n in names for _ in range(200)])
+        assert {model.predict(t)[::2] for n in names for t in known[n][200:]} == {(n, False) for n in names}
+        assert all(model.predict(t)[2] for t in foreign)
+
+
 def test_license_labels_against_a_plain_scan(spark):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = ["The MIT-License, the mit license. CC BY", "apache mit license apache license", "gnu general public", "GNU General  Public\nLicense é",

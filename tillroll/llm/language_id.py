@@ -1,9 +1,14 @@
 """Language identification by averaged hashed subword embeddings and a linear softmax.
 
-Every run of 2 to 4 bytes of the lower-cased text is hashed to an embedding; a document is
+Every run of 2 to 4 bytes of the lower-cased words is hashed to an embedding; a document is
 the mean of its embeddings, and a linear layer with softmax names the language. Embeddings
 and layer are trained together by stochastic gradient descent on a bounded sample of every
-language. A held-back part of the sample calibrates the confidence and the level below which a document is rejected.
+language. A held-back part of the sample calibrates the confidence.
+
+The softmax only compares the learned languages, so it is sure of texts in other languages too.
+A document is therefore rejected if it fits none of them. Its fit is the mean log-probability of
+its runs in a language. Each language's level lies between the fit of its own texts and that of the other
+languages' texts, which stand for languages that were not learned.
 """
 
 from __future__ import annotations
@@ -23,11 +28,18 @@ SAMPLE_PER_LANGUAGE = 750
 SAMPLE_CHARS = 20_000
 #: Share of known-language documents that the calibrated rejection may lose.
 REJECTED_SHARE = 0.001
+#: Share of another language's texts that the level is to reject where the two can be told apart.
+FOREIGN_SHARE = 0.99
+#: Part of a language's run probabilities that is spread over all runs, seen or not.
+_UNSEEN = 0.1
+#: Digits, signs and spaces say nothing about the language; they only part words.
+_PARTED = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def subword_buckets(text: str) -> np.ndarray:
-    """Hash buckets of all byte runs of length 2 to 4 of the lower-cased text, with repeats."""
-    data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
+    """Hash buckets of all byte runs of length 2 to 4 of the lower-cased words, with repeats."""
+    words = b" ".join(text.lower().encode().translate(_PARTED).split())
+    data = np.frombuffer(b" " + words + b" ", np.uint8).astype(np.uint32)
     runs, found = data, []
     for n in (2, 3, 4):
         runs = runs[:-1] * np.uint32(0x01000193) ^ data[n - 1:]
@@ -44,41 +56,72 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+def _run_fit(runs: np.ndarray) -> np.ndarray:
+    """Log-probability of every bucket from the weight of each bucket (last axis) in a language's texts."""
+    share = runs / np.maximum(runs.sum(axis=-1, keepdims=True), 1e-12)
+    return np.log((1 - _UNSEEN) * share + _UNSEEN / BUCKETS)
+
+
 @dataclass
 class LanguageModel:
-    """Trained languages, the logit that each bucket adds, and the calibration.
+    """Trained languages, what each bucket adds to their logits and fits, and the calibration.
 
-    As the embeddings are averaged and the layer is linear, both fold into ``bucket_logits``.
+    As the embeddings are averaged and the layer is linear, both fold into the logits, which are the first half of
+    the columns of ``bucket_scores``; the fits are the second half. ``rejected_below`` has the least fit of each language.
     """
 
     languages: list[str]
-    bucket_logits: np.ndarray
+    bucket_scores: np.ndarray
+    rejected_below: np.ndarray
     sharpness: float = 1.0
-    rejected_below: float = 0.0
 
-    def logits(self, text: str) -> np.ndarray:
-        total = np.zeros(len(self.languages))
+    def scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Logits and fits of all languages."""
+        total, runs = np.zeros(2 * len(self.languages)), 0
         for i in range(0, len(text), 1 << 17):
-            total += self.bucket_logits[subword_buckets(text[i:i + (1 << 17)])].sum(axis=0, dtype=np.float64)
-        return total / max(1, 3 * len(text.encode()))
+            buckets = subword_buckets(text[i:i + (1 << 17)])
+            total += np.ones(len(buckets), np.float32) @ self.bucket_scores[buckets]
+            runs += len(buckets)
+        logits, fits = np.split(total / max(1, runs), 2)
+        return logits, fits
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its calibrated probability, and whether the document is rejected."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
-        odds = _softmax(self.sharpness * self.logits(text))
+        logits, fits = self.scores(text)
+        odds = _softmax(self.sharpness * logits)
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best]), bool(odds[best] < self.rejected_below)
+        return self.languages[best], float(odds[best]), bool((fits < self.rejected_below).all())
+
+
+def _least_fits(own: np.ndarray, fits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Level of each language between its own texts and those of each other language, as if that one were not learned.
+
+    ``own`` has the fits by texts other than the scored one's half of the sample, ``fits`` those by all texts. Where the
+    two kinds overlap, the language's own texts are kept. Texts that fit another language better than
+    their own label are left out.
+    """
+    levels = np.empty(fits.shape[1])
+    named, near = own.argmax(axis=1), fits.argmax(axis=1)
+    for k in range(len(levels)):
+        foreign = [np.quantile(fits[rows, k], FOREIGN_SHARE) for m in range(len(levels))
+                   if m != k and (rows := (labels == m) & (near == m)).any()]
+        above = max([-np.log(BUCKETS), *foreign])
+        known = own[(labels == k) & (named == k), k]
+        least = np.quantile(known, REJECTED_SHARE) if len(known) else above
+        levels[k] = min(least, (least + above) / 2)
+    return levels
 
 
 def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 20.0) -> LanguageModel:
-    """Train on the first nine tenths of each language's rows and calibrate on the rest.
+    """Train on the first nine tenths of each language's rows and calibrate the confidence on the rest.
 
     Rows of rarer languages are repeated in training, so that every language counts alike.
     """
     names = sorted(set(languages))
-    if len(names) < 2:
-        return LanguageModel(names, np.zeros((BUCKETS, len(names)), np.float32))
+    if not names:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     labels = np.searchsorted(names, languages)
     rng = np.random.default_rng(0)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -102,17 +145,23 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
             back = layer @ error
             layer -= 0.05 * step * np.outer(mean, error)
             embeddings[used] -= step * share[:, None] * back[None, :]
-    model = LanguageModel(names, (embeddings @ layer).astype(np.float32))
+
+    halves, half = np.zeros((2, len(names), BUCKETS)), np.zeros(len(bags), int)
+    for r in rows:
+        half[r] = np.arange(len(r)) % 2
+    for (used, share), k, h in zip(bags, labels, half):
+        halves[h, k, used] += share
+    by_half, by_all = _run_fit(halves), _run_fit(halves.sum(axis=0))
+    own = np.array([by_half[1 - h][:, used] @ share for (used, share), h in zip(bags, half)])
+    fits = np.array([by_all[:, used] @ share for used, share in bags])
+    model = LanguageModel(names, np.hstack([embeddings @ layer, by_all.T]).astype(np.float32), _least_fits(own, fits, labels))
+
     held = np.concatenate([r[len(r) - len(r) // 10:] for r in rows])
     held = held if len(held) else np.arange(len(bags))
-    logits = np.array([model.logits(texts[i]) for i in held])
-    right = labels[held]
+    logits = np.array([model.scores(texts[i])[0] for i in held])
     grid = [2.0 ** k for k in range(-3, 6)]
-    losses = [-np.log(_softmax(s * logits)[np.arange(len(held)), right] + 1e-12).mean() for s in grid]
+    losses = [-np.log(_softmax(s * logits)[np.arange(len(held)), labels[held]] + 1e-12).mean() for s in grid]
     model.sharpness = grid[int(np.argmin(losses))]
-    sure = _softmax(model.sharpness * logits).max(axis=1)
-    # A margin below the lowest tolerated confidence keeps documents of known languages.
-    model.rejected_below = float(np.quantile(sure, REJECTED_SHARE)) * 0.5
     return model
 
 
