@@ -116,6 +116,22 @@ def test_languages_that_were_not_learned_are_rejected():
         assert all(model.predict(t)[2] for t in foreign)
 
 
+def test_parts_of_licenses_are_found_without_their_opening(spark):
+    parts = {
+        "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.": "mit-text",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit-text",
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.": "bsd-text",
+        "THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.": "bsd-text",
+        "This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty": "gpl-text",
+        "THERE IS NO WARRANTY FOR THE PROGRAM, TO THE EXTENT PERMITTED BY APPLICABLE LAW.": "gpl-text",
+        "There is no warranty for the kettle. All copies of the program were sold, and a fee is included.": "",
+    }
+    got = license_labels(spark.createDataFrame(list(enumerate(parts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(parts.values()))
+
+
 def test_license_labels_against_a_plain_scan(spark):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = ["The MIT-License, the mit license. CC BY", "apache mit license apache license", "gnu general public", "GNU General  Public\nLicense é",

@@ -19,7 +19,8 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of common license notices, matched with gaps, with the label they give.
+#: Passages of common license notices and texts, matched with gaps, with the label they give. The conditions and
+#: disclaimers have passages of their own, so a part of a license is found without its opening.
 NOTICES = {
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "licensed under the apache license version 2 0": "apache-2.0",
@@ -27,8 +28,20 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "released under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
+    "without restriction including without limitation the rights to use copy modify merge publish distribute sublicense": "mit-text",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions": "mit-text",
+    "merchantability fitness for a particular purpose and noninfringement": "mit-text",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability": "mit-text",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
+    "redistributions of source code must retain the above copyright notice this list of conditions": "bsd-text",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions": "bsd-text",
+    "used to endorse or promote products derived from this software without specific prior written permission": "bsd-text",
+    "provided by the copyright holders and contributors as is and any express or implied warranties including but not "
+    "limited to the implied warranties of merchantability": "bsd-text",
     "this program is free software you can redistribute it and or modify it under the terms of": "gpl-text",
+    "distributed in the hope that it will be useful but without any warranty": "gpl-text",
+    "verbatim copies of the program s source code as you receive it in any medium": "gpl-text",
+    "there is no warranty for the program to the extent permitted by applicable law": "gpl-text",
 }
 #: Diagonals this close belong to one occurrence of a notice.
 NEIGHBOURS = 2
