@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import elapsed_seconds, ratio_half_up, round_money
 from tillroll.operators.dedupe import first_per_key
+from tillroll.operators.ordering import with_global_order
 from tillroll.plans.shop_common import LOADED_ITEMS_SQL, kept_orders, loaded_items, with_ctes
 from tillroll.sources import Tables
 
@@ -15,15 +16,28 @@ def delivery_lead_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Days from order to delivery per region: mean, median and 90th percentile.
 
     The latest delivery row of an order counts. Deliveries dated before their order are only counted as such.
+    Equal times are counted first and the quantiles read from running counts, so no task holds a region's times.
     """
     latest = first_per_key(deliveries, ["order_id"], [F.col("ingested_at").desc()]).filter("delivered_at is not null")
     seconds = elapsed_seconds("order_ts", "delivered_at") + (F.date_format("delivered_at", "SSSSSS").cast("double") / 1e6)
     days = (orders.select("order_id", "order_ts", "region_code").join(latest.select("order_id", "delivered_at"), "order_id")
             .select("region_code", (seconds / 86400).alias("days")))
     taken = F.when(F.col("days") >= 0, F.col("days"))
-    return days.groupBy("region_code").agg(
-        F.count(taken).alias("deliveries"), F.count_if(F.col("days") < 0).alias("before_order"), F.avg(taken).alias("avg_days"),
-        F.percentile(taken, 0.5).alias("median_days"), F.percentile(taken, 0.9).alias("p90_days"))
+    summary = days.groupBy("region_code").agg(
+        F.count(taken).alias("deliveries"), F.count_if(F.col("days") < 0).alias("before_order"), F.avg(taken).alias("avg_days"))
+    same = days.where("days >= 0").groupBy("region_code", "days").agg(F.count(F.lit(1)).alias("same"))
+    ordered = with_global_order(same, [F.col("region_code"), F.col("days")], row_number=None, running={"upto": "same"})
+    regions = ordered.groupBy(F.col("region_code").alias("region")).agg(
+        F.sum("same").alias("n"), F.min(F.col("upto") - F.col("same")).alias("before"))
+
+    def quantile(p: float) -> Column:
+        at = (F.col("n") - 1) * F.lit(p)
+        low, high = (F.min(F.when(F.col("upto") - F.col("before") > place, F.col("days"))) for place in (F.floor(at), F.ceil(at)))
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    quantiles = (ordered.join(regions, F.col("region_code").eqNullSafe(F.col("region"))).groupBy("region")
+                 .agg(quantile(0.5).alias("median_days"), quantile(0.9).alias("p90_days")))
+    return summary.join(quantiles, F.col("region_code").eqNullSafe(F.col("region")), "left").drop("region")
 
 
 def delivery_lead_time_query(spark: SparkSession, base_dir: str) -> DataFrame:
