@@ -223,6 +223,8 @@ def embedding_whitening_query(spark: SparkSession, base_dir: str) -> DataFrame:
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n).cast("bigint")), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*map(F.lit, whiten.explained)).cast("array<double>")
-    return vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(whiten(F.col("x"))).alias("at", "whitened")).select(
+    # Worked out once a vector, before it becomes a row for each component.
+    rows = vectors.select("vec_id", deviation.alias("deviation"), whiten(F.col("x")).alias("w"))
+    return rows.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
