@@ -7,14 +7,20 @@ written quoted so that it stays distinct from NULL.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Reader options shared by all CSV scans: header row, RFC 4180 quoting. A field without
-# any text is NULL and a quoted empty field is empty text, as long as NULL has a sign of its own.
-_CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": ""}
+def _csv_read() -> dict[str, str]:
+    """Reader options shared by all CSV scans: header row, RFC 4180 quoting.
+
+    A field without any text is NULL and a quoted empty field is empty text. Spark tells them apart only if
+    NULL has a sign of its own, which here is a random one that no text can hold.
+    """
+    return {"header": "true", "quote": '"', "escape": '"', "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+
 
 # Writer options that keep text exactly as it is.
 _CSV_WRITE = {
@@ -29,7 +35,7 @@ _CSV_WRITE = {
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with column types inferred from the data (one extra pass)."""
-    return spark.read.options(**_CSV_READ).option("inferSchema", "true").csv(path)
+    return spark.read.options(**_csv_read()).option("inferSchema", "true").csv(path)
 
 
 def csv_scan_strings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -38,7 +44,7 @@ def csv_scan_strings(spark: SparkSession, path: str, multiline: bool = True) ->
     ``multiline`` allows quoted fields holding line breaks; such files cannot be
     split across tasks, so pass ``False`` for large single-line extracts.
     """
-    return (spark.read.options(**_CSV_READ)
+    return (spark.read.options(**_csv_read())
             .option("multiLine", "true" if multiline else "false")
             .csv(path))
 
@@ -46,14 +52,14 @@ def csv_scan_strings(spark: SparkSession, path: str, multiline: bool = True) ->
 def csv_scan_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                      multiline: bool = False) -> DataFrame:
     """Header CSV in a given character set (Latin-1 by default), all text."""
-    return (spark.read.options(**_CSV_READ).option("encoding", encoding)
+    return (spark.read.options(**_csv_read()).option("encoding", encoding)
             .option("multiLine", "true" if multiline else "false").csv(path))
 
 
 def csv_load_typed(spark: SparkSession, path: str, schema: StructType,
                    date_format: str = "M/d/yyyy") -> DataFrame:
     """Header CSV loaded by column position into a declared schema."""
-    return (spark.read.options(**_CSV_READ).option("dateFormat", date_format)
+    return (spark.read.options(**_csv_read()).option("dateFormat", date_format)
             .option("enforceSchema", "true").schema(schema).csv(path))
 
 

@@ -28,6 +28,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark))
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder under the work root where ``job`` keeps its tables from run to run."""
+    return os.path.join(work_root(spark), "tillroll", job, "tables")
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder name under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "tillroll", job, uuid.uuid4().hex)
