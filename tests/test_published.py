@@ -53,14 +53,18 @@ def test_a_replaced_table_stays_readable_for_those_who_read_it(spark, tables):
     assert (_values(early), _values(tables.read("a"))) == ([1], [2])
 
 
-def test_of_two_changes_at_once_the_later_fails(spark, tables):
-    one, other = tables.change(), tables.change()
+def test_of_two_changes_at_once(spark, tables):
+    one, other, third = tables.change(), tables.change(), tables.change()
     one.replace("a", _rows(spark, 1))
-    other.replace("a", _rows(spark, 2))
+    one.replace("b", _rows(spark, 1))
+    other.append("a", _rows(spark, 2))
+    third.replace("a", _rows(spark, 3))
     one.commit()
-    with pytest.raises(Exception, match="(?i)exists"):
+    with pytest.raises(RuntimeError, match="have changed"):
         other.commit()
-    assert _values(tables.read("a")) == [1]
+    assert (_values(tables.read("a")), tables.version) == ([1], 1)
+    third.commit()
+    assert (_values(tables.read("a")), _values(tables.read("b"))) == ([3], [1])
 
 
 def test_other_formats(spark, tables):

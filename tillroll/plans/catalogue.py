@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.profiling import impute_median_and_mode, profile_nulls, profile_numeric, profile_shape
-from tillroll.sources import Tables, csv_sink, new_work_dir
+from tillroll.sources import PublishedTables, Tables, csv_sink, job_dir
 
 NUMERIC = ("product_id", "rating", "ratings_count", "initial_price", "discount")
 # Numeric columns that are measurements (not keys); the cleanup imputes them as double.
@@ -60,16 +60,17 @@ def cleanup(listings: DataFrame) -> DataFrame:
     })
 
 
-def cleanup_job(listings: DataFrame, target_dir: str) -> DataFrame:
-    """Run :func:`cleanup` and write the result as one header CSV under ``target_dir``."""
+def cleanup_job(listings: DataFrame, tables: PublishedTables) -> DataFrame:
+    """Run :func:`cleanup` and replace the ``cleaned_catalogue``, one header CSV file."""
     cleaned = cleanup(listings)
-    path = os.path.join(target_dir, "cleaned_catalogue")
-    csv_sink(cleaned, path, single_file=True)
+    change = tables.change()
+    change.replace("cleaned_catalogue", cleaned, partial(csv_sink, single_file=True))
+    change.commit()
     return cleaned
 
 
 def cleanup_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleanup_job(_catalogue(spark, base_dir), new_work_dir(spark, "catalogue_cleanup"))
+    return cleanup_job(_catalogue(spark, base_dir), PublishedTables(spark, job_dir(spark, "catalogue_cleanup")))
 
 
 # Column names and types of the listings table, in table order.

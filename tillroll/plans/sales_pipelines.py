@@ -1,24 +1,24 @@
 """Jobs over the flat sales file that write tables: normalisation and exports.
 
-Every job reads the input once, writes its outputs with ``overwrite`` (so a
-rerun replaces them) and returns its main table as read back from storage.
+Every job reads the input once, writes its outputs as one change of its published tables (so a
+rerun replaces them all at once) and returns its main table as read back from storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from tillroll.functions import us_date
+from tillroll.operators.cleaning import fill_zero
 from tillroll.plans.sales import (
     category_profit_over_500, category_stats, large_lines, profitable_lines, region_profit_of, region_sales_over_500,
     us_date_sql,
 )
-from tillroll.sources import Tables, csv_sink, new_work_dir, parquet_sink
+from tillroll.sources import PublishedTables, Tables, csv_sink, job_dir
 
 DEFAULT_PROCESSING_DATE = dt.date(2024, 6, 30)
 
@@ -40,18 +40,17 @@ def dimensions(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def normalize_load(lines: DataFrame, target_dir: str) -> DataFrame:
-    """Write the typed staging table and its three dimensions under ``target_dir``.
+def normalize_load(lines: DataFrame, tables: PublishedTables) -> DataFrame:
+    """Replace the typed ``staging`` table and its three dimensions.
 
     The staging table is written once and the dimensions are derived from the
     stored copy, so the input is parsed a single time. Returns the staging table.
     """
-    spark = lines.sparkSession
-    staging_path = os.path.join(target_dir, "staging")
-    parquet_sink(staging_table(lines), staging_path)
-    staged = spark.read.parquet(staging_path)
+    change = tables.change()
+    staged = change.replace("staging", staging_table(lines))
     for name, dim in dimensions(staged).items():
-        parquet_sink(dim, os.path.join(target_dir, name))
+        change.replace(name, dim)
+    change.commit()
     return staged
 
 
@@ -64,7 +63,7 @@ FROM retail_lines
 
 
 def normalize_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize_load(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_normalize_load"))
+    return normalize_load(Tables(spark, base_dir).retail_lines, PublishedTables(spark, job_dir(spark, "sales_normalize_load")))
 
 
 # ---------------------------------------------------------------------------
@@ -81,17 +80,15 @@ def large_line_rows(lines: DataFrame, processing_date: dt.date = DEFAULT_PROCESS
         status.alias("profit_status"), F.lit(processing_date).cast("date").alias("processing_date"))
 
 
-def large_line_export(lines: DataFrame, target_dir: str,
+def large_line_export(lines: DataFrame, tables: PublishedTables,
                       processing_date: dt.date = DEFAULT_PROCESSING_DATE) -> DataFrame:
-    """Write the labelled large lines as CSV and Parquet, plus region and category totals."""
-    spark = lines.sparkSession
-    rows = large_line_rows(lines, processing_date)
-    parquet_path = os.path.join(target_dir, "large_lines_parquet")
-    parquet_sink(rows, parquet_path)
-    stored = spark.read.parquet(parquet_path)
-    csv_sink(stored, os.path.join(target_dir, "large_lines_csv"))
-    parquet_sink(region_sales_over_500(lines), os.path.join(target_dir, "region_sales"))
-    parquet_sink(category_profit_over_500(lines), os.path.join(target_dir, "category_profit"))
+    """Replace the labelled large lines, as Parquet and as CSV, and the region and category totals."""
+    change = tables.change()
+    stored = change.replace("large_lines", large_line_rows(lines, processing_date))
+    change.replace("large_lines_csv", stored, csv_sink)
+    change.replace("region_sales", region_sales_over_500(lines))
+    change.replace("category_profit", category_profit_over_500(lines))
+    change.commit()
     return stored
 
 
@@ -106,23 +103,12 @@ FROM (SELECT *, {us_date_sql('order_date')} AS d FROM retail_lines) WHERE sales
 
 
 def large_line_export_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return large_line_export(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_large_line_export"))
+    return large_line_export(Tables(spark, base_dir).retail_lines, PublishedTables(spark, job_dir(spark, "sales_large_line_export")))
 
 
 # ---------------------------------------------------------------------------
 # Zero-fill export
 
-def zero_fill(df: DataFrame) -> DataFrame:
-    """Every NULL becomes zero: 0 in numeric columns, the text '0' in text columns."""
-    fills = {}
-    for f in df.schema.fields:
-        if isinstance(f.dataType, NumericType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType))
-        elif isinstance(f.dataType, StringType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit("0"))
-    return df.withColumns(fills)
-
-
 def with_line_total(df: DataFrame, price: str = "price", quantity: str = "quantity") -> DataFrame:
     """Add ``total_amount = price * quantity`` only when both columns exist."""
     if price in df.columns and quantity in df.columns:
@@ -130,10 +116,12 @@ def with_line_total(df: DataFrame, price: str = "price", quantity: str = "quanti
     return df
 
 
-def zero_fill_export(lines: DataFrame, target_dir: str) -> DataFrame:
-    """Fill gaps with zero, then drop exact duplicates, add a line total if possible, write one CSV."""
-    cleaned = with_line_total(zero_fill(lines).dropDuplicates())
-    csv_sink(cleaned, os.path.join(target_dir, "sales_zero_filled"), single_file=True)
+def zero_fill_export(lines: DataFrame, tables: PublishedTables) -> DataFrame:
+    """Fill gaps with zero, then drop exact duplicates, add a line total if possible, replace the one CSV file."""
+    cleaned = with_line_total(fill_zero(lines).dropDuplicates())
+    change = tables.change()
+    change.replace("sales_zero_filled", cleaned, partial(csv_sink, single_file=True))
+    change.commit()
     return cleaned
 
 
@@ -152,30 +140,27 @@ ZERO_FILL_EXPORT_SQL = _zero_fill_sql()
 
 
 def zero_fill_export_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return zero_fill_export(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_zero_fill_export"))
+    return zero_fill_export(Tables(spark, base_dir).retail_lines, PublishedTables(spark, job_dir(spark, "sales_zero_fill_export")))
 
 
 # ---------------------------------------------------------------------------
 # Profitable-line reports
 
-def profitable_reports(lines: DataFrame, target_dir: str, bound: float = 100000) -> DataFrame:
-    """Clean once, then write category statistics, region profit and high-sales categories.
+def profitable_reports(lines: DataFrame, tables: PublishedTables, bound: float = 100000) -> DataFrame:
+    """Clean once, then replace category statistics, region profit and high-sales categories.
 
     The cleaned profitable lines are written once and all three reports read
     that copy, so de-duplication and cleaning run a single time. Returns the
     category statistics.
     """
-    spark = lines.sparkSession
-    shared = os.path.join(target_dir, "profitable_lines")
-    parquet_sink(profitable_lines(lines), shared)
-    kept = spark.read.parquet(shared)
-    stats_path = os.path.join(target_dir, "category_stats")
-    parquet_sink(category_stats(kept), stats_path)
-    stats = spark.read.parquet(stats_path)
-    parquet_sink(region_profit_of(kept), os.path.join(target_dir, "region_profit"))
-    parquet_sink(stats.filter(F.col("total_sales") > bound), os.path.join(target_dir, "high_sales_categories"))
+    change = tables.change()
+    kept = change.replace("profitable_lines", profitable_lines(lines))
+    stats = change.replace("category_stats", category_stats(kept))
+    change.replace("region_profit", region_profit_of(kept))
+    change.replace("high_sales_categories", stats.filter(F.col("total_sales") > bound))
+    change.commit()
     return stats
 
 
 def profitable_reports_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profitable_reports(Tables(spark, base_dir).retail_lines, new_work_dir(spark, "sales_profitable_reports"))
+    return profitable_reports(Tables(spark, base_dir).retail_lines, PublishedTables(spark, job_dir(spark, "sales_profitable_reports")))

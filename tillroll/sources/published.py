@@ -65,7 +65,9 @@ class Change:
 
     def __init__(self, tables: PublishedTables):
         self._tables = tables
-        self._version, self._parts = tables._latest()
+        self._version, self._before = tables._latest()
+        self._replaced: dict[str, list[str]] = {}
+        self._extends = False
 
     def _write(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None]) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
@@ -75,17 +77,26 @@ class Change:
     def replace(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None] = parquet_sink) -> DataFrame:
         """Write a table anew. Returns it as stored, for further steps; with a ``sink`` other than Parquet, ``rows``."""
         part = self._write(name, rows, sink)
-        self._parts[name] = [part]
+        self._replaced[name] = [part]
         return self._tables.spark.read.parquet(os.path.join(self._tables.folder, part)) if sink is parquet_sink else rows
 
     def append(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None] = parquet_sink) -> None:
         """Add rows to a table, which begins with them if it does not exist."""
-        self._parts[name] = [*self._parts.get(name, []), self._write(name, rows, sink)]
+        held = self._replaced.get(name, self._before.get(name, []))
+        self._extends = True
+        self._replaced[name] = [*held, self._write(name, rows, sink)]
 
     def commit(self) -> int:
-        """Make the change visible and return its number. Fails if another change was finished since this one began."""
-        version = self._version + 1
-        record = self._tables.spark.createDataFrame([(version, name, parts) for name, parts in self._parts.items()], _RECORD)
+        """Make the change visible and return its number.
+
+        If another change was finished meanwhile, one that only replaces tables comes after it; one that
+        extends a table fails, because what it was based on is no longer current.
+        """
+        version, before = self._tables._latest()
+        if version != self._version and self._extends:
+            raise RuntimeError(f"the tables under {self._tables.folder} have changed since this change began")
+        version += 1
+        record = self._tables.spark.createDataFrame(
+            [(version, name, parts) for name, parts in (before | self._replaced).items()], _RECORD)
         record.coalesce(1).write.mode("error").parquet(os.path.join(self._tables.folder, "_changes", f"{version:012}"))
-        self._version = version
         return version
