@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillroll.plans import (
     catalogue, sales, sales_pipelines, shop_cleaning, shop_customers, shop_load, shop_quality, shop_revenue, store,
-    store_rules,
+    store_build, store_rules,
 )
 from tillroll.streaming import daily_revenue, incremental, order_status
 
@@ -41,6 +41,7 @@ def oracle_cases() -> dict:
     cases.update(_pairs(store_rules, [
         "check_violations", "key_violations", "foreign_key_violations", "batch_validation_report",
         "decrement_stock", "append_order_batch"], "store_"))
+    cases.update(_pairs(store_build, ["database_build"], "store_"))
     cases.update(_pairs(sales, [
         "extract_customers", "extract_orders", "extract_products", "customer_ranking", "top_customers",
         "bottom_customers", "segment_average", "single_order_customers", "region_vs_average",

@@ -6,13 +6,11 @@ queries; a load batch is appended only when none of its rows breaks a rule.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.store import KEYS, NULLABLE, ORDER_STATUSES
-from tillroll.sources import Tables, new_work_dir, parquet_sink
+from tillroll.sources import PublishedTables, Tables, new_work_dir
 
 DEFAULT_BATCH = 1
 
@@ -318,16 +316,26 @@ def batch_breaks(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
     return b_orders, b_lines
 
 
-def append_order_batch(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
-                       batch_no: int, target_dir: str | None = None) -> DataFrame:
-    """Validate batch ``batch_no`` and, only if every row passes, write new snapshots.
+def open_store(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame, store: PublishedTables) -> None:
+    """Start a store with the rows at hand, as its first change."""
+    change = store.change()
+    for name, rows in {"orders": orders, "order_lines": lines, "customers": customers, "products": products}.items():
+        change.replace(name, rows)
+    change.commit()
+
+
+def append_order_batch(orders: DataFrame, lines: DataFrame, batch_no: int, store: PublishedTables) -> DataFrame:
+    """Add the orders and lines of batch ``batch_no`` to a store, if every row passes.
 
-    Returns one row ``batch_no, accepted, orders_added, lines_added, violations``.
-    With ``target_dir``, an accepted batch writes the order and line tables up
-    to and including the batch and the decremented stock under it; a rejected
-    batch writes nothing.
+    Returns one row ``batch_no, accepted, orders_added, lines_added, violations``. An accepted batch writes
+    only its own rows and the lowered stock. All three tables show it at once; until then, and after a stop
+    halfway, readers see the state before. A rejected batch writes nothing.
     """
-    b_orders, b_lines = batch_breaks(orders, lines, customers, products, batch_no)
+    new_orders, new_lines = (rows.filter(F.col("batch_no") == batch_no) for rows in (orders, lines))
+    products = store.read("products")
+    # What the store holds came before the batch, even if it bears the same number.
+    held = [store.read(name).withColumn("batch_no", F.least("batch_no", F.lit(batch_no - 1))) for name in ("orders", "order_lines")]
+    b_orders, b_lines = batch_breaks(held[0].unionByName(new_orders), held[1].unionByName(new_lines), store.read("customers"), products, batch_no)
     l_stats = b_lines.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.count_if("__broken").alias("bad"))).scalar()
     stats = b_orders.agg(F.count(F.lit(1)).alias("o_rows"), F.count_if("__broken").alias("o_bad")).select(
         "o_rows", "o_bad", l_stats["rows"].alias("l_rows"), l_stats["bad"].alias("l_bad"))
@@ -336,21 +344,24 @@ def append_order_batch(orders: DataFrame, lines: DataFrame, customers: DataFrame
                           F.when(accepted, F.col("o_rows")).otherwise(0).cast("bigint").alias("orders_added"),
                           F.when(accepted, F.col("l_rows")).otherwise(0).cast("bigint").alias("lines_added"),
                           (F.col("o_bad") + F.col("l_bad")).cast("bigint").alias("violations"))
-    if target_dir is None:
-        return result
     row = result.first()
     if row["accepted"]:
-        parquet_sink(orders.filter(F.col("batch_no") <= batch_no), os.path.join(target_dir, "orders"))
-        parquet_sink(lines.filter(F.col("batch_no") <= batch_no), os.path.join(target_dir, "order_lines"))
-        stocked = products.drop("stock_qty").join(decrement_stock(products, lines, batch_no), "product_id")
-        parquet_sink(stocked.select(*products.columns), os.path.join(target_dir, "products"))
+        change = store.change()
+        change.append("orders", new_orders)
+        change.append("order_lines", new_lines)
+        stocked = products.drop("stock_qty").join(decrement_stock(products, new_lines, batch_no), "product_id")
+        change.replace("products", stocked.select(*products.columns))
+        change.commit()
     return result.sparkSession.createDataFrame([row], result.schema)
 
 
 def append_order_batch_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open a store with the rows of earlier batches, then add the next batch."""
     t = Tables(spark, base_dir)
-    return append_order_batch(t.store_orders, t.store_order_lines, t.store_customers, t.store_products,
-                              DEFAULT_BATCH, new_work_dir(spark, "store_append_order_batch"))
+    store = PublishedTables(spark, new_work_dir(spark, "store_append_order_batch"))
+    earlier = F.col("batch_no") < DEFAULT_BATCH
+    open_store(t.store_orders.filter(earlier), t.store_order_lines.filter(earlier), t.store_customers, t.store_products, store)
+    return append_order_batch(t.store_orders, t.store_order_lines, DEFAULT_BATCH, store)
 
 
 APPEND_ORDER_BATCH_SQL = """

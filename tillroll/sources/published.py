@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.files import parquet_sink
 from tillroll.sources.workspace import path_exists
 
-_RECORD = "version long, table_name string, parts array<string>"
+_RECORD = "table_name string, parts array<string>"
 
 
 class PublishedTables:
@@ -32,7 +32,7 @@ class PublishedTables:
         changes = os.path.join(self.folder, "_changes")
         if not path_exists(self.spark, changes):
             return 0, {}
-        records = self.spark.read.schema(_RECORD).parquet(os.path.join(changes, "*"))
+        records = self.spark.read.schema(f"{_RECORD}, version long").parquet(changes)
         version = records.agg(F.max("version")).first()[0]
         # One row for each table.
         return version or 0, {r.table_name: r.parts for r in records.where(F.col("version") == version).collect()}
@@ -96,7 +96,6 @@ class Change:
         if version != self._version and self._extends:
             raise RuntimeError(f"the tables under {self._tables.folder} have changed since this change began")
         version += 1
-        record = self._tables.spark.createDataFrame(
-            [(version, name, parts) for name, parts in (before | self._replaced).items()], _RECORD)
-        record.coalesce(1).write.mode("error").parquet(os.path.join(self._tables.folder, "_changes", f"{version:012}"))
+        record = self._tables.spark.createDataFrame(list((before | self._replaced).items()), _RECORD)
+        record.coalesce(1).write.mode("error").parquet(os.path.join(self._tables.folder, "_changes", f"version={version}"))
         return version
