@@ -9,9 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import spark_rows
-from tillroll.plans.shop_load import daily_load, insert_ignore
+from tillroll.plans.shop_load import daily_load, insert_ignore, new_rows
 from tillroll.plans.shop_common import kept_orders, loaded_items
 from tillroll.sources import Tables
+from tillroll.sources.keyed import KeyedTable
 from tillroll.streaming.daily_revenue import daily_revenue, start_daily_revenue
 from tillroll.streaming.incremental import load_incrementally, load_run, progress_table
 from tillroll.streaming.keyed_state import stream_table
@@ -33,6 +34,27 @@ def test_insert_ignore_keeps_existing_keys(spark):
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_second_load_moves_only_the_batch(spark):
+    # Made-up rows for the test, in a folder whose name needs quoting.
+    target = KeyedTable(spark, os.path.join(_scratch(), "it's"), "k", buckets=4)
+    target.append(spark.range(1000).selectExpr("id AS k", "id * 2 AS v"))
+    # As in a new session, which does not know the table.
+    spark.sql(f"DROP TABLE {target._name}")
+    again = KeyedTable(spark, target.path, "k")
+    assert again.buckets == 4
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = new_rows(spark.range(990, 1010).selectExpr("id AS k", "id AS v"), again)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.k for r in fresh.collect()) == list(range(1000, 1010))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange") == 1 and "Range" in plan[plan.index("Exchange"):plan.index("FileScan")]
+    again.append(fresh)
+    assert spark.read.parquet(target.path).count() == again.read().count() == 1010
+
+
 def test_daily_load_twice_changes_nothing(spark, small_dir):
     t = Tables(spark, small_dir)
     target = _scratch()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillroll.plans.shop_quality import CHECK_ORDER, quality_report, quality_summary
 
 ORDERS = "order_id long, customer_id long, order_date string, status string, region_code string, ingested_at timestamp_ntz"
@@ -79,3 +81,14 @@ def test_missing_column_gives_error_only_where_it_is_used(spark):
     assert errors(orders, items.drop("unit_price"), customers, products) == {"revenue_sign", "positive_price"}
     assert errors(orders.drop("order_date"), items, customers, products) == {
         "orphan_items", "future_orders", "null_customers", "status_domain", "region_domain", "date_format"}
+
+
+def test_value_that_cannot_be_converted_gives_error_only_where_it_is_used(spark):
+    orders, items, customers, products = _tables(spark)
+    whole = {r["check_name"]: tuple(r) for r in quality_report(orders, items, customers, products).collect()}
+    # Made-up bad price text for the test; the other prices are numbers in text form.
+    texts = items.withColumn("unit_price", F.when(F.col("item_id") == 103, "five").otherwise(F.col("unit_price").cast("string")))
+    rows = {r["check_name"]: tuple(r) for r in quality_report(orders, texts, customers, products).collect()}
+    assert list(rows) == list(CHECK_ORDER)
+    assert {n for n, r in rows.items() if r[1:3] == ("ERROR", 0)} == {"revenue_sign", "positive_price"}
+    assert all(rows[n] == whole[n] for n in rows if rows[n][1] != "ERROR")

@@ -174,11 +174,11 @@ def test_a_stop_between_two_writes_leaves_the_old_state(spark, monkeypatch, stop
     store = _opened(spark, orders, lines, customers, products, before=1)
     writes = []
 
-    def write_or_stop(change, name, rows, sink, write=Change._write):
+    def write_or_stop(change, name, rows, sink, options, write=Change._write):
         if len(writes) == stop_after:
             raise KeyboardInterrupt
         writes.append(name)
-        return write(change, name, rows, sink)
+        return write(change, name, rows, sink, options)
 
     with monkeypatch.context() as patch:
         patch.setattr(Change, "_write", write_or_stop)

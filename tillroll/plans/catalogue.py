@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def cleanup_job(listings: DataFrame, tables: PublishedTables) -> DataFrame:
     """Run :func:`cleanup` and replace the ``cleaned_catalogue``, one header CSV file."""
     cleaned = cleanup(listings)
     change = tables.change()
-    change.replace("cleaned_catalogue", cleaned, partial(csv_sink, single_file=True))
+    change.replace("cleaned_catalogue", cleaned, csv_sink, single_file=True)
     change.commit()
     return cleaned
 

@@ -7,7 +7,6 @@ rerun replaces them all at once) and returns its main table as read back from st
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +119,7 @@ def zero_fill_export(lines: DataFrame, tables: PublishedTables) -> DataFrame:
     """Fill gaps with zero, then drop exact duplicates, add a line total if possible, replace the one CSV file."""
     cleaned = with_line_total(fill_zero(lines).dropDuplicates())
     change = tables.change()
-    change.replace("sales_zero_filled", cleaned, partial(csv_sink, single_file=True))
+    change.replace("sales_zero_filled", cleaned, csv_sink, single_file=True)
     change.commit()
     return cleaned
 

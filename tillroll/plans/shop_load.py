@@ -22,7 +22,8 @@ from tillroll.functions import line_revenue
 from tillroll.operators.dedupe import first_per_key
 from tillroll.plans import shop_cleaning, shop_revenue
 from tillroll.plans.shop_common import KEPT_ORDERS_SQL, kept_orders, with_ctes
-from tillroll.sources import Tables, new_work_dir, parquet_sink, path_exists
+from tillroll.sources import Tables, new_work_dir, parquet_sink
+from tillroll.sources.keyed import KeyedTable
 
 TABLE_KEYS = {"orders": "order_id", "order_items": "item_id", "products": "product_id", "customers": "customer_id"}
 
@@ -31,19 +32,20 @@ def insert_ignore(batch: DataFrame, target_path: str, key: str, order_by: str |
     """Append the batch rows whose ``key`` the target does not hold yet.
 
     Within the batch the first row per key wins (by ``order_by`` when given).
-    The target may not exist yet. The target's file list is fixed when the
-    anti join is planned, so appending to the folder being read is safe, and
-    a failed append leaves no committed files behind.
+    The target may not exist yet. It is stored in buckets by key, so a load
+    shuffles its batch but never the rows loaded before. The target's file list
+    is fixed when the anti join is planned, so appending to the table being read
+    is safe, and a failed append leaves no committed files behind.
     """
-    spark = batch.sparkSession
+    target = KeyedTable(batch.sparkSession, target_path, key)
     if order_by is not None:
         batch = first_per_key(batch, [key], [F.col(order_by).asc()])
-    if path_exists(spark, target_path):
-        existing = spark.read.parquet(target_path)
-        fresh = batch.join(existing.select(key), key, "left_anti")
-    else:
-        fresh = batch
-    fresh.write.mode("append").parquet(target_path)
+    target.append(new_rows(batch, target) if target.exists() else batch)
+
+
+def new_rows(batch: DataFrame, target: KeyedTable) -> DataFrame:
+    """The batch rows whose key the target does not hold."""
+    return batch.join(target.read().select(target.key), target.key, "left_anti")
 
 
 def loaded_orders_table(orders_raw: DataFrame) -> DataFrame:

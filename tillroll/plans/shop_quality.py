@@ -3,8 +3,9 @@
 Checks that read the same table are fused into one aggregation over it, so
 the whole report scans each table once (plus the anti joins for references
 and one grouping for repeated ids). Each check yields ``check_name, status,
-issues_found, details``; a check that cannot run (for example a missing
-column) reports ``ERROR`` with 0 issues while the others still run.
+issues_found, details``; a check that cannot run (a missing column, or a
+value that cannot be converted) reports ``ERROR`` with 0 issues while the
+others still run.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import email_is_valid, line_revenue, ntz
@@ -58,6 +59,10 @@ DETAILS = {
 }
 
 
+#: What the data themselves can cause. Other failures, such as of the cluster, end the report.
+DATA_ERRORS = (AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException)
+
+
 def _outside(c: Column, allowed: tuple[str, ...]) -> Column:
     # NULL is a value outside the list too.
     return c.isNull() | ~c.isin(*allowed)
@@ -71,37 +76,28 @@ def _check(name: str, issues: Column, passed: Column | None = None) -> Column:
                     F.lit(DETAILS[name]).alias("details"))
 
 
-def _error(name: str) -> Column:
-    return F.struct(F.lit(name).alias("check_name"), F.lit("ERROR").alias("status"),
-                    F.lit(0).cast("bigint").alias("issues_found"), F.lit(DETAILS[name]).alias("details"))
-
-
 def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataFrame,
                    products: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the fifteen checks and return one status row per check, in a fixed order.
 
-    Checks over the same table share one aggregation. Each check is resolved on its own first, so a
-    missing column gives ERROR only for the checks that use it.
+    Checks over the same table share one aggregation. If that fails, each of them runs by itself, so that only
+    those that meet the missing column or bad value give ERROR.
     """
     spark = orders_raw.sparkSession
-    parts: list[DataFrame] = []
-
-    def resolves(build: Callable[[], DataFrame]) -> bool:
-        try:
-            build().schema
-        except AnalysisException:
-            return False
-        return True
+    found: dict[str, Row] = {}
 
     def run(table: Callable[[], DataFrame], checks: dict[str, tuple[list[Column], Column | None]]) -> None:
         """Checks given as aggregates, the first being the issues found, and an optional condition to pass."""
-        able = [n for n, (aggs, _) in checks.items() if resolves(lambda: table().agg(*aggs))]
-        broken = [_error(n) for n in checks if n not in able]
-        if able:
-            one_row = table().agg(*[agg.alias(n) if i == 0 else agg for n in able for i, agg in enumerate(checks[n][0])])
-            parts.append(one_row.select(F.explode(F.array(*[_check(n, F.col(n), checks[n][1]) for n in able])).alias("r")).select("r.*"))
-        if broken:
-            parts.append(spark.range(1).select(F.explode(F.array(*broken)).alias("r")).select("r.*"))
+        try:
+            one_row = table().agg(*[agg.alias(n) if i == 0 else agg for n, (aggs, _) in checks.items() for i, agg in enumerate(aggs)])
+            results, = one_row.select(F.array(*[_check(n, F.col(n), passed) for n, (_, passed) in checks.items()])).first()
+            found.update({r.check_name: r for r in results})
+        except DATA_ERRORS:
+            for name, check in checks.items():
+                if len(checks) > 1:
+                    run(table, {name: check})
+                else:
+                    found[name] = Row(name, "ERROR", 0, DETAILS[name])
 
     def outside(column: str, allowed: tuple[str, ...]) -> Column:
         return F.count_distinct(F.when(_outside(F.col(column), allowed), F.coalesce(F.col(column), F.lit("\u0000null"))))
@@ -141,11 +137,7 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
     valid = first.rlike(YEAR_FIRST) & F.try_to_date(first, "yyyy-M-d").isNotNull()
     run(lambda: orders_raw, {"date_format": ([F.count_if(~F.coalesce(valid, F.lit(False)))], None)})
 
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    position = F.array_position(F.array(*[F.lit(n) for n in CHECK_ORDER]), F.col("check_name"))
-    return report.orderBy(position)
+    return spark.createDataFrame([found[n] for n in CHECK_ORDER], "check_name string, status string, issues_found long, details string")
 
 
 def quality_report_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,22 +69,25 @@ class Change:
         self._replaced: dict[str, list[str]] = {}
         self._extends = False
 
-    def _write(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None]) -> str:
+    def _write(self, name: str, rows: DataFrame, sink: Callable[..., None], options: dict) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
-        sink(rows, os.path.join(self._tables.folder, part))
+        sink(rows, os.path.join(self._tables.folder, part), **options)
         return part
 
-    def replace(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None] = parquet_sink) -> DataFrame:
-        """Write a table anew. Returns it as stored, for further steps; with a ``sink`` other than Parquet, ``rows``."""
-        part = self._write(name, rows, sink)
+    def replace(self, name: str, rows: DataFrame, sink: Callable[..., None] = parquet_sink, **options) -> DataFrame:
+        """Write a table anew, with the sink's ``options``.
+
+        Returns the table as stored, for further steps; with a ``sink`` other than Parquet, ``rows``.
+        """
+        part = self._write(name, rows, sink, options)
         self._replaced[name] = [part]
         return self._tables.spark.read.parquet(os.path.join(self._tables.folder, part)) if sink is parquet_sink else rows
 
-    def append(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None] = parquet_sink) -> None:
+    def append(self, name: str, rows: DataFrame, sink: Callable[..., None] = parquet_sink, **options) -> None:
         """Add rows to a table, which begins with them if it does not exist."""
         held = self._replaced.get(name, self._before.get(name, []))
         self._extends = True
-        self._replaced[name] = [*held, self._write(name, rows, sink)]
+        self._replaced[name] = [*held, self._write(name, rows, sink, options)]
 
     def commit(self) -> int:
         """Make the change visible and return its number.
