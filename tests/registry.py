@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tillroll.plans import (
-    catalogue, sales, sales_pipelines, shop_cleaning, shop_customers, shop_load, shop_quality, shop_revenue, store,
+    catalogue, sales, sales_pipelines, shop_cleaning, shop_customers, shop_delivery, shop_fact, shop_load, shop_quality, shop_revenue, shop_scoring,
+    store,
     store_build, store_rules,
 )
 from tillroll.streaming import daily_revenue, incremental, order_status
@@ -19,7 +20,10 @@ def oracle_cases() -> dict:
         "revenue_by_category", "top_customers_by_revenue", "monthly_order_count", "return_rate_by_category",
         "products_returned_more_than_sold", "period_summary", "period_top_products", "year_over_year_revenue",
         "running_revenue_by_region", "monthly_revenue_bands", "monthly_kpis", "region_status_matrix",
-        "product_daily_revenue", "product_rank_in_category"]))
+        "product_daily_revenue", "product_rank_in_category", "region_revenue_breakdown"]))
+    cases.update(_pairs(shop_fact, ["sales_fact", "period_margins"]))
+    cases.update(_pairs(shop_scoring, ["customer_rfm"]))
+    cases.update(_pairs(shop_delivery, ["discount_effectiveness"]))
     cases.update(_pairs(shop_customers, [
         "customer_order_gaps", "at_risk_customers", "lifetime_value_quartiles", "cumulative_revenue_share",
         "category_shift", "registration_cohorts", "customers_without_delivery", "customer_scorecard",

@@ -63,7 +63,7 @@ def discount_effectiveness(items: DataFrame, products: DataFrame) -> DataFrame:
 DISCOUNT_EFFECTIVENESS_SQL = with_ctes(LOADED_ITEMS_SQL) + """
 SELECT category, discount_percent > 0 AS discounted, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS list_value, CAST(round(sum(rev), 2) AS DECIMAL(38,2)) AS revenue,
-       CAST((2 * 100 * sum(quantity) + count(*)) // (2 * count(*)) AS DECIMAL(20,2)) / 100 AS units_per_line
+       CAST(((2 * 100 * sum(quantity) + count(*)) // (2 * count(*))) / 100 AS DECIMAL(20,2)) AS units_per_line
 FROM loaded_items JOIN shop_products USING (product_id)
 WHERE quantity > 0 AND discount_percent BETWEEN 0 AND 100
 GROUP BY 1, 2

@@ -498,3 +498,39 @@ FROM (SELECT p.category, p.product_name, sum(i.rev) AS rev
 def product_rank_in_category_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return product_rank_in_category(loaded_items(t.shop_order_items), t.shop_products)
+
+
+# ---------------------------------------------------------------------------
+# Breakdown with subtotals
+
+def region_revenue_breakdown(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Net revenue and orders by region, category and subcategory, with subtotals and a grand total.
+
+    ``level`` tells how many of the three columns a row is for, so a subtotal differs from a row whose category is
+    NULL. An order counts once on each level: orders are first reduced to a row per level and group they occur in,
+    which makes distinct counts plain sums. An order has one region, so the grand total adds up the regions.
+    """
+    rows = (items.select("order_id", "product_id", "rev").join(products.select("product_id", "category", "subcategory"), "product_id")
+            .join(orders.select("order_id", "region_code"), "order_id"))
+    sets = [["order_id", "region_code", "category", "subcategory"], ["order_id", "region_code", "category"], ["order_id", "region_code"]]
+    per_order = rows.groupingSets(sets, *sets[0]).agg(
+        F.sum("rev").alias("rev"), (F.lit(3) - F.grouping("category") - F.grouping("subcategory")).cast("int").alias("level"))
+    groups = ["level", "region_code", "category", "subcategory"]
+    by_group = per_order.groupBy(*groups).agg(F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("orders"))
+    total = by_group.filter("level = 1").agg(F.sum("rev").alias("rev"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")).select(
+        F.lit(0).alias("level"), *[F.lit(None).cast("string").alias(c) for c in groups[1:]], "rev", "orders")
+    return by_group.unionByName(total).select(
+        *groups, round_money(F.coalesce("rev", F.lit(0))).alias("revenue"), "orders")
+
+
+REGION_REVENUE_BREAKDOWN_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
+SELECT CAST(3 - grouping(region_code) - grouping(category) - grouping(subcategory) AS INT) AS level, region_code, category, subcategory,
+       CAST(round(coalesce(sum(rev), 0), 2) AS DECIMAL(38,2)) AS revenue, count(DISTINCT o.order_id) AS orders
+FROM loaded_items i JOIN kept_orders o ON i.order_id = o.order_id JOIN shop_products p ON p.product_id = i.product_id
+GROUP BY ROLLUP (region_code, category, subcategory)
+"""
+
+
+def region_revenue_breakdown_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return region_revenue_breakdown(kept_orders(t.shop_orders), loaded_items(t.shop_order_items), t.shop_products)
