@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -80,24 +81,25 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
                    products: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the fifteen checks and return one status row per check, in a fixed order.
 
-    Checks over the same table share one aggregation. If that fails, each of them runs by itself, so that only
-    those that meet the missing column or bad value give ERROR.
+    Checks over the same table share one aggregation, and all run as one job. If that fails, each check runs by
+    itself, so that only those that meet the missing column or bad value give ERROR.
     """
     spark = orders_raw.sparkSession
-    found: dict[str, Row] = {}
+    tables: list[tuple[Callable[[], DataFrame], dict[str, tuple[list[Column], Column | None]]]] = []
 
     def run(table: Callable[[], DataFrame], checks: dict[str, tuple[list[Column], Column | None]]) -> None:
         """Checks given as aggregates, the first being the issues found, and an optional condition to pass."""
+        tables.append((table, checks))
+
+    def results(table: Callable[[], DataFrame], checks: dict[str, tuple[list[Column], Column | None]]) -> DataFrame:
+        one_row = table().agg(*[agg.alias(n) if i == 0 else agg for n, (aggs, _) in checks.items() for i, agg in enumerate(aggs)])
+        return one_row.select(F.explode(F.array(*[_check(n, F.col(n), passed) for n, (_, passed) in checks.items()])).alias("r")).select("r.*")
+
+    def alone(table: Callable[[], DataFrame], name: str, check: tuple[list[Column], Column | None]) -> Row:
         try:
-            one_row = table().agg(*[agg.alias(n) if i == 0 else agg for n, (aggs, _) in checks.items() for i, agg in enumerate(aggs)])
-            results, = one_row.select(F.array(*[_check(n, F.col(n), passed) for n, (_, passed) in checks.items()])).first()
-            found.update({r.check_name: r for r in results})
+            return results(table, {name: check}).first()
         except DATA_ERRORS:
-            for name, check in checks.items():
-                if len(checks) > 1:
-                    run(table, {name: check})
-                else:
-                    found[name] = Row(name, "ERROR", 0, DETAILS[name])
+            return Row(name, "ERROR", 0, DETAILS[name])
 
     def outside(column: str, allowed: tuple[str, ...]) -> Column:
         return F.count_distinct(F.when(_outside(F.col(column), allowed), F.coalesce(F.col(column), F.lit("\u0000null"))))
@@ -137,7 +139,11 @@ def quality_report(orders_raw: DataFrame, items_raw: DataFrame, customers: DataF
     valid = first.rlike(YEAR_FIRST) & F.try_to_date(first, "yyyy-M-d").isNotNull()
     run(lambda: orders_raw, {"date_format": ([F.count_if(~F.coalesce(valid, F.lit(False)))], None)})
 
-    return spark.createDataFrame([found[n] for n in CHECK_ORDER], "check_name string, status string, issues_found long, details string")
+    try:
+        rows = reduce(DataFrame.union, [results(*t) for t in tables]).collect()
+    except DATA_ERRORS:
+        rows = [alone(table, *check) for table, checks in tables for check in checks.items()]
+    return spark.createDataFrame(sorted(rows, key=lambda r: CHECK_ORDER.index(r[0])), "check_name string, status string, issues_found long, details string")
 
 
 def quality_report_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tillroll.sources import Tables
 
 DEFAULT_CUTOFF = dt.datetime(2024, 10, 1)
 DEFAULT_HORIZON = dt.timedelta(days=90)
-FEATURES = ("log_orders", "log_recent_orders", "days_since_last", "days_since_first", "days_between")
+FEATURES = ("log_orders", "log_recent_orders", "days_since_last")
 
 
 def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -65,17 +65,13 @@ def _habits(orders: DataFrame, at: dt.datetime, horizon: dt.timedelta) -> DataFr
     """What each customer's orders before ``at`` tell about them, and whether none followed within ``horizon``."""
     ts, before = F.col("order_ts"), F.col("order_ts") < ntz(at)
 
-    def days(a, b):
-        return F.datediff(a, b).cast("double")
-
     per_customer = (orders.filter(ts < ntz(at + horizon)).groupBy("customer_id").agg(
         F.count_if(before).alias("orders_before"), F.count_if(before & (ts >= ntz(at - horizon))).alias("recent"),
-        F.min(F.when(before, ts)).alias("first"), F.max(F.when(before, ts)).alias("last"), (F.count_if(~before) == 0).alias("churned"))
+        F.max(F.when(before, ts)).alias("last"), (F.count_if(~before) == 0).alias("churned"))
         .filter("orders_before > 0"))
     return per_customer.select(
         "customer_id", "orders_before", "churned", F.log1p("orders_before").alias("log_orders"), F.log1p("recent").alias("log_recent_orders"),
-        days(ntz(at), F.col("last")).alias("days_since_last"), days(ntz(at), F.col("first")).alias("days_since_first"),
-        (days(F.col("last"), F.col("first")) / F.greatest(F.col("orders_before") - 1, F.lit(1))).alias("days_between"))
+        F.datediff(ntz(at), "last").cast("double").alias("days_since_last"))
 
 
 def churn_scores(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -92,7 +88,7 @@ def churn_scores(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime =
     now = gather.transform(_habits(known, cutoff, horizon))
     chance = F.lit(0.5)
     if not past.isEmpty():
-        now = LogisticRegression(regParam=0.001).fit(past).transform(now)
+        now = LogisticRegression(regParam=0.05).fit(past).transform(now)
         chance = vector_to_array("probability")
         # With a single outcome in the past, the model may know only that one.
         chance = F.when(F.size(chance) > 1, F.get(chance, F.lit(1))).otherwise(F.lit(0.0))

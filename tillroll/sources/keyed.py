@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import path_exists
 
@@ -41,6 +42,6 @@ class KeyedTable:
         if self.exists():
             self.read()
         else:
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("ignore").parquet(self._layout)
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).coalesce(1).write.mode("ignore").parquet(self._layout)
         (rows.repartition(self.buckets, self.key).write.mode("append").format("parquet").option("path", self.path)
          .bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(self._name))
