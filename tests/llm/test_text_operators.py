@@ -70,6 +70,18 @@ def test_toxicity_learns_from_labels_of_other_documents(spark, small_dir):
     assert flagged.count(0) <= 0.02 * len(held)
 
 
+def test_small_doubts_do_not_add_up_in_long_texts(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("text != ''")
+    model = train_toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = [(model.score(r.text), r.text) for r in docs.select("text").orderBy("doc_id").collect()]
+    harmless = "\n".join(text for (score, _), text in scored if score < 0.1)[:500_000]
+    assert len(harmless) == 500_000 and model.score(harmless)[0] < 0.7
+    worst, text = max(((found, text) for (_, offending), text in scored for found in offending), key=lambda x: x[0]["score"])
+    score, offending = model.score(f"{harmless}\n{text[worst['start']:worst['end']]}.")
+    assert score >= 0.7 and offending[-1]["start"] == 500_001
+
+
 def test_toxicity_training_sets_unusable_rows_aside(spark):
     texts = [f"walk tree {'nasty' if i % 2 else 'river'} n{i}" for i in range(40)]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(0, texts[0], 7), (None, "nasty walk", 7), (50, None, 7), (51, "", 7), (52, "nasty tree", 7)]

@@ -1,9 +1,11 @@
 """Toxic documents by multiple-instance learning over sentences.
 
 Only whole documents are labelled, yet a few sentences make a document toxic. Each sentence
-gets a probability from its words and their beginnings, so that inflected and compound forms count too; the document is toxic if any sentence is (noisy-or):
-``1 - product(1 - p)``. Training the word weights through that formula shifts the blame to the
-sentences that explain the labels, which then point at the offending places.
+gets a probability from its words and their beginnings, so that inflected and compound forms count too;
+the document is toxic if any sentence is (noisy-or): ``1 - product(1 - p)``. Training the word weights
+through that formula shifts the blame to the sentences that explain the labels, which then point at the
+offending places. Every sentence is scored, but only the ``COUNTED`` most suspicious ones enter the product,
+or else the small doubts about thousands of harmless sentences would add up in a very long text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,9 @@ SAMPLE_CHARS = 20_000
 MIN_DOCS = 5
 TOXIC_SCORE = 0.7
 #: Lengths of the word beginnings that carry weights of their own.
-STEMS = range(3, 8)
+STEMS = range(4, 7)
+#: With 8, a text whose sentences are all below 0.1 stays below 0.57, however long it is.
+COUNTED = 8
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 
@@ -61,13 +66,13 @@ class ToxicityModel:
         score as one sentence without known words.
         """
         text = text or ""
-        calm, offending = 0.0, []
+        odds_of, offending = [], []
         for start, end in sentences(text) or [(0, 0)]:
             odds = self.bias + math.fsum(self.weights.get(f, 0.0) for f in features_of(text[start:end]))
-            calm -= float(np.logaddexp(0, odds))
+            odds_of.append(odds)
             if odds > 0:
                 offending.append({"start": start, "end": end, "score": float(1 / (1 + np.exp(-odds)))})
-        return float(-np.expm1(calm)), offending
+        return float(-np.expm1(-np.logaddexp(0, nlargest(COUNTED, odds_of)).sum())), offending
 
 
 def fit_toxicity_model(texts: list[str], toxic: list[int], epochs: int = 10, rate: float = 1.0,
