@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.language_id import fit_language_model, language_id_query, language_of, train_language_model
 from tillroll.llm.license_scan import license_labels
-from tillroll.llm.mixing import mixed_passes, words_taken
+from tillroll.llm.mixing import block_schedule, mixed_passes, words_taken
+from tillroll.llm.shared import stored
 from tillroll.llm.order_minhash import fingerprint_text, likeness, order_minhash
 from tillroll.llm.reply_trees import escape, format_reply_trees, format_turns, read_back, read_loss_text, read_turns, unescape
 from tillroll.llm.toxicity import fit_toxicity_model, toxicity_of, toxicity_query, train_toxicity_model
@@ -217,3 +218,20 @@ def test_mix_meets_its_targets(spark):
     passes = mixed_passes(docs)
     assert passes.agg(F.sum("mix_words")).first()[0] == sum(r.taken for r in got)
     assert words_taken(docs.where("false")).count() == mixed_passes(docs.where("false")).count() == 0
+
+
+def test_schedule_is_spread_over_tasks_and_even_everywhere(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.mixing._SLOTS_PER_TASK", 100)
+    written = []
+    monkeypatch.setattr("tillroll.llm.mixing.stored", lambda df, job: written.append(df) or stored(df, job))
+    targets = spark.createDataFrame([("a", 64_000, 40_000.0), ("b", 6_400, 19_200.0), (None, 64, 64.0), ("none", 0, 0.0)], "source string, source_size long, target double")
+    slots = sorted(block_schedule(targets).collect(), key=lambda r: r.slot)
+    # 625, 300 and 1 places: no task makes more than two chunks of 100.
+    sizes = [r["count"] for r in written[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(slots) == 926 and max(sizes) <= 200
+    for source, blocks, places in (("a", 1000, 625), ("b", 100, 300), (None, 1, 1)):
+        own = [(r["pass"], r.block) for r in slots if r.source == source]
+        assert own == [divmod(k, blocks) for k in range(places)]
+    # Every stretch of the mix holds the sources in about their proportions.
+    for at in range(0, 900, 100):
+        assert abs(sum(r.source == "a" for r in slots[at:at + 100]) - 67.5) < 8

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import cut_lineage, row_tag, with_stream_start
+from tillroll.llm.shared import cut_lineage, row_tag, stored, with_stream_start
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -60,11 +60,15 @@ def block_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
     total = F.sum("slots").over(Window.partitionBy(F.lit(1)))
     planned = planned.select("source", "blocks", (before - F.col("slots")).alias("low"), (before - 1).alias("high"),
                              F.length(F.bin(total)).alias("bits")).where("high >= low")
-    chunks = planned.withColumn("from", F.explode(F.sequence("low", "high", F.lit(_SLOTS_PER_TASK)))).repartition("source", "from")
+    # With their number given, Spark keeps the tasks apart although the rows to start from are few.
+    tasks, = planned.agg(F.sum(F.ceil((F.col("high") - F.col("low") + 1) / _SLOTS_PER_TASK))).first()
+    chunks = planned.withColumn("from", F.explode(F.sequence("low", "high", F.lit(_SLOTS_PER_TASK)))).repartition(tasks or 1)
     points = chunks.withColumn("point", F.explode(F.sequence("from", F.least(F.col("from") + _SLOTS_PER_TASK - 1, F.col("high")))))
     # The point with its binary digits mirrored is its place in the van der Corput sequence.
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10).cast("bigint")
-    slots = points.withColumn("slot", slot).withColumn("stretch", F.expr("shiftright(slot, greatest(bits - 12, 0))"))
+    # Stored, so that the joins to come are planned by the size of the schedule, not of the few rows it is made from.
+    slots = stored(points.select("source", "blocks", slot.alias("slot"), "bits").withColumn(
+        "stretch", F.expr("shiftright(slot, greatest(bits - 12, 0))")).drop("bits"), "mix_schedule")
     ranked = with_stream_start(slots, "source", "stretch", [F.col("slot")], F.lit(1), "rank")
     return ranked.select("source", "slot", F.expr("rank div blocks").alias("pass"), (F.col("rank") % F.col("blocks")).alias("block"))
 
