@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.plans.shop_common import kept_orders, loaded_items
@@ -113,6 +114,8 @@ def _auc(rows, score) -> float:
 def test_churn_scores_use_only_the_past(spark, small_dir):
     t = Tables(spark, small_dir)
     orders = kept_orders(t.shop_orders)
+    # A session that has observed a query before can't send every object to its tasks.
+    spark.range(1).observe(Observation(), F.count(F.lit(1))).collect()
     rows = churn_scores(orders, t.shop_customers).collect()
     past = {r.customer_id: r for r in churn_scores(orders.filter("order_ts < timestamp_ntz'2024-10-01'"), t.shop_customers).collect()}
     assert len(past) == len(rows) and all(r.churned for r in past.values())

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +86,13 @@ def churn_scores(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime =
     known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     past = gather.transform(_habits(known, cutoff - horizon, horizon)).select("features", F.col("churned").cast("double").alias("label")).persist()
-    now = gather.transform(_habits(known, cutoff, horizon))
+    now = _habits(known, cutoff, horizon)
     chance = F.lit(0.5)
     if not past.isEmpty():
-        now = LogisticRegression(regParam=0.05).fit(past).transform(now)
-        chance = vector_to_array("probability")
-        # With a single outcome in the past, the model may know only that one.
-        chance = F.when(F.size(chance) > 1, F.get(chance, F.lit(1))).otherwise(F.lit(0.0))
+        model = LogisticRegression(regParam=0.05, family="binomial").fit(past)
+        # Of a single outcome in the past, the model is certain: its intercept is infinite.
+        odds = reduce(add, [F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES)], F.lit(float(model.intercept)))
+        chance = 1 / (1 + F.exp(-odds))
     past.unpersist()
     return now.select("customer_id", "orders_before", "churned", chance.alias("churn_probability"))
 
