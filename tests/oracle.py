@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "shop_customers", "shop_products", "shop_orders", "shop_order_items",
+    "shop_customers", "shop_products", "shop_orders", "shop_order_items", "shop_deliveries",
     "store_customers", "store_products", "store_orders", "store_order_lines",
     "retail_lines", "catalogue_listings",
 ]
@@ -61,7 +61,7 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
 
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "DATE": "date",
-               "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "FLOAT": "float"}
+               "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "FLOAT": "float", "VARCHAR[]": "array<string>"}
 
 
 def duck_types(base_dir: str, sql: str) -> list[str]:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from tillroll.plans import (
-    catalogue, sales, sales_pipelines, shop_cleaning, shop_customers, shop_delivery, shop_fact, shop_load, shop_quality, shop_revenue, shop_scoring,
-    store,
-    store_build, store_rules,
+    catalogue, catalogue_load, sales, sales_pipelines, shop_cleaning, shop_customers, shop_delivery, shop_fact, shop_feeds, shop_load,
+    shop_quality, shop_revenue, shop_scoring, store, store_build, store_rules,
 )
 from tillroll.streaming import daily_revenue, incremental, order_status
 
@@ -23,6 +22,7 @@ def oracle_cases() -> dict:
         "product_daily_revenue", "product_rank_in_category", "region_revenue_breakdown"]))
     cases.update(_pairs(shop_fact, ["sales_fact", "period_margins"]))
     cases.update(_pairs(shop_scoring, ["customer_rfm"]))
+    cases.update(_pairs(shop_feeds, ["feed_monitor"]))
     cases.update(_pairs(shop_delivery, ["discount_effectiveness"]))
     cases.update(_pairs(shop_customers, [
         "customer_order_gaps", "at_risk_customers", "lifetime_value_quartiles", "cumulative_revenue_share",
@@ -60,4 +60,5 @@ def oracle_cases() -> dict:
     cases["catalogue_profile_numeric"] = (catalogue.profile_numeric_query, catalogue.PROFILE_NUMERIC_SQL)
     cases["catalogue_top_rated"] = (catalogue.top_rated_query, catalogue.TOP_RATED_SQL)
     cases["catalogue_cleanup"] = (catalogue.cleanup_query, catalogue.CLEANUP_SQL)
+    cases["catalogue_typed_load"] = (catalogue_load.typed_load_query, catalogue_load.TYPED_LOAD_SQL)
     return cases
