@@ -102,6 +102,52 @@ def test_cutting_leaves_each_passage_once(spark):
     assert drop_repeated_passages(docs.where("false")).count() == 0
 
 
+def passages_by_force(texts: dict, length: int = 50) -> set:
+    """Every window of every document compared with all others; overlapping ones merge."""
+    places: dict = {}
+    for i, text in texts.items():
+        for at in range(len(text) - length + 1):
+            places.setdefault(tuple(text[at:at + length]), []).append((i, at))
+    marks = {(i, i != min(p)[0], at) for p in places.values() if len({i for i, _ in p}) > 1 for i, at in p}
+    found, last = [], None
+    for i, copy, at in sorted(marks):
+        if last and last[:2] == (i, copy) and at - last[2] < length:
+            found[-1] = (i, found[-1][1], at + length - 1, copy)
+        else:
+            found.append((i, at, at + length - 1, copy))
+        last = (i, copy, at)
+    return set(found)
+
+
+def test_repeated_passages_equal_a_search_of_all_windows(spark):
+    rng = random.Random(12)
+    pool = [words(100 + i, 150) for i in range(6)]
+    texts = {}
+    for i in range(40):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            source, start = rng.choice(pool), rng.randrange(100)
+            parts += source[start:start + rng.randint(20, 110)] + (words(rng.random(), rng.randint(0, 9)) if rng.random() < 0.6 else [])
+        texts[i] = parts
+    found = repeated_passages(frame(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
+    want = passages_by_force(texts)
+    assert {(r.doc_id, r.first_word, r.last_word, r.copy) for r in found} == want and len(found) == len(want) > 40
+
+
+def test_passages_that_touch_stay_apart(spark):
+    one, two = words(30, 50), words(31, 50)
+    rows = [(1, " ".join(one)), (2, " ".join(two)), (3, " ".join(one + two)), (4, " ".join(words(32, 60) * 2))]
+    found = {(r.doc_id, r.first_word, r.last_word, r.copy) for r in repeated_passages(frame(spark, rows)).collect()}
+    assert found == {(1, 0, 49, False), (2, 0, 49, False), (3, 0, 49, True), (3, 50, 99, True)}
+
+
+def test_text_ids_and_copies_that_end_in_white_space(spark):
+    shared = " ".join(words(33, 70))
+    docs = spark.createDataFrame([("b", shared + " \n"), ("a", shared), ("c", " own " + shared), (None, "\n\t"), (None, None)], "doc_id string, text string")
+    assert {(r.doc_id, r.copy) for r in repeated_passages(docs).collect()} == {("a", False), ("b", True), ("c", True)}
+    assert {tuple(r) for r in drop_repeated_passages(docs).collect()} == {("a", shared), ("c", " own "), (None, "\n\t"), (None, None)}
+
+
 def test_search_returns_all_items_above_the_threshold():
     rng = random.Random(6)
     vocabulary = words(7, 150)
@@ -130,4 +176,6 @@ def test_leaks_in_odd_rows(spark):
     kept = drop_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5] and kept.columns == docs.columns
     assert drop_contaminated(docs, benchmark.where("false")).count() == len(rows)
+    short = benchmark.selectExpr("cast(item_id as smallint) as item_id", "text")
+    assert [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, short).collect()] == [(1, 1), (1, 1)]
     assert words_of(None) == []

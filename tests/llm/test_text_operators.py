@@ -200,8 +200,11 @@ def test_reply_trees_rank_root_to_leaf_paths(spark):
         (1, 2, "qa", "a"), (1, 4, "qbc", "b"), (2, 39, "".join(map(str, range(1, 40))), "".join(map(str, range(2, 40, 2))))]
     assert format_reply_trees(messages, branches=1).count() == 2
     assert format_reply_trees(messages.where("false")).count() == 0
-    with pytest.raises(ValueError):
-        format_reply_trees(spark.createDataFrame([(1, 1, 2, "a", "b", 0.0), (1, 2, 1, "a", "b", 0.0), (1, 3, 1, "a", "b", 0.0)], messages.schema)).count()
+    # Thread 3 is a loop of two with replies below it, thread 4 a message that replies to itself; repeated rows count once.
+    loops = [(3, 1, 2, "a", "b", 0.0), (3, 2, 1, "a", "b", 0.0), (3, 3, 1, "a", "b", 0.0), (3, 4, 3, "a", "b", 0.0), (3, 9, None, "a", "fine", 0.0), (4, 1, 1, "a", "b", 0.0)]
+    again = format_reply_trees(messages.unionAll(messages).unionAll(spark.createDataFrame(loops, messages.schema))).collect()
+    assert {(r.thread, r.leaf, r.formatted) for r in again if r.thread != 3} == {(r.thread, r.leaf, r.formatted) for r in got}
+    assert len(again) == len(got) + 1 and [r.leaf for r in again if r.thread == 3] == [9]
 
 
 def test_mix_meets_its_targets(spark):

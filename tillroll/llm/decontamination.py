@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.llm.shared import row_tag
 
@@ -213,7 +214,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key_col: str = "doc_i
                      *(pa.array(x, pa.float64()) for x in scores)], names)
 
         names = schema.names
-        item_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[benchmark.schema[item_col].dataType.simpleString()]
+        item_type = to_arrow_type(benchmark.schema[item_col].dataType)
         part = docs.select(key_col, text_col).mapInArrow(search, schema)
         found = part if found is None else found.union(part)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found

@@ -64,35 +64,38 @@ def read_loss_text(formatted: str, mask: list[int]) -> str:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Every path from a root to a last reply: ``thread, leaf, message, steps`` (steps up from the leaf).
 
-    ``messages`` has ``thread, message, parent``. A message whose parent is NULL or missing is a root. Parent
-    links must not form loops.
+    ``messages`` has ``thread, message, parent``. A message whose parent is NULL or missing is a root. Replies whose
+    parents lead into a loop have no root, and so no path.
     """
-    known = messages.select("thread", "message")
+    known = messages.select("thread", "message").distinct()
+    sizes = known.groupBy("thread").agg(F.count(F.lit(1)).alias("size"))
     links = messages.select("thread", "message", F.col("parent").alias("up")).join(
         known.withColumnRenamed("message", "up"), ["thread", "up"]).select("thread", "message", "up").distinct()
-    links = cut_lineage(links)
-    leaves = known.distinct().join(links.select("thread", F.col("up").alias("message")).distinct(), ["thread", "message"], "left_anti")
+    links = cut_lineage(links.join(sizes, "thread"))
+    leaves = known.join(links.select("thread", F.col("up").alias("message")).distinct(), ["thread", "message"], "left_anti")
     paths = cut_lineage(leaves.select("thread", F.col("message").alias("leaf"), "message", F.lit(0).alias("steps")))
-    longest, reach = links.count(), 1
+    reach = 1
     while not links.isEmpty():
-        if reach > longest:
-            raise ValueError("parent links form a loop")
         further = paths.join(links, ["thread", "message"]).select("thread", "leaf", F.col("up").alias("message"), F.col("steps") + reach)
         paths = cut_lineage(paths.union(further))
         onward = links.select("thread", F.col("message").alias("up"), F.col("up").alias("top"))
-        links = cut_lineage(links.join(onward, ["thread", "up"]).select("thread", "message", F.col("top").alias("up")))
         reach *= 2
-    return paths
+        # Only links of a loop reach further than their thread has messages.
+        links = cut_lineage(links.join(onward, ["thread", "up"]).select("thread", "message", F.col("top").alias("up"), "size").where(F.col("size") >= reach))
+    endless = paths.join(sizes, "thread").where("steps >= size").select("thread", "leaf").distinct()
+    return paths.join(endless, ["thread", "leaf"], "left_anti")
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = None) -> DataFrame:
     """One row per chosen path: ``thread, leaf, rank, score, formatted, mask``.
 
-    ``messages`` has ``thread, message, parent, role, text, score``; ``message`` is unique within its thread. Each
-    thread's paths are ranked by mean score (NULL counts as 0), ties by leaf, and the first ``branches`` are chosen, or
+    ``messages`` has ``thread, message, parent, role, text, score``. Of rows that repeat a message of a thread, the one
+    that comes first by parent, role, text and score counts. Each thread's paths are ranked by mean score (NULL counts as 0), ties by leaf, and the first ``branches`` are chosen, or
     all of them. NULL roles and texts count as empty. ``mask`` holds the lengths, in characters of ``formatted``,
     of alternating stretches without and with loss.
     """
+    messages = (messages.groupBy("thread", "message").agg(F.min(F.struct("parent", "role", "text", "score")).alias("row"))
+                .select("thread", "message", "row.*"))
     scored = reply_paths(messages).join(messages.select("thread", "message", F.coalesce("score", F.lit(0.0)).alias("score")), ["thread", "message"])
     means = scored.groupBy("thread", "leaf").agg(F.avg("score").alias("score"))
     ranked = means.withColumn("rank", F.row_number().over(Window.partitionBy("thread").orderBy(F.col("score").desc(), "leaf")))

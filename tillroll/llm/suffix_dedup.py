@@ -3,11 +3,12 @@
 A full suffix array sorts the text from every word on. Here only suffixes at content-selected
 positions are kept: the smallest hash of a few words in every run of positions. Equal passages
 select equal positions, and every passage of ``MIN_WORDS`` words holds at least one selected suffix
-that continues inside it for ``SUFFIX_WORDS`` words. Suffixes are ordered by those words, which
-brings equal ones next to each other; a group is reduced to its first and last document on the
-way, so a passage shared by very many documents never meets in one task. Each matched suffix is
+that continues inside it for ``SUFFIX_WORDS`` words. Equal suffixes meet by a hash of those words
+instead of as neighbours in one sorted list: a group is reduced to its first and last document on
+the way, so a passage shared by very many documents never meets in one task. Each matched suffix is
 then extended to the left and right: all stretches of ``MIN_WORDS`` words around it are looked up
-the same way, and those that repeat are merged into maximal passages.
+the same way, and those that repeat are merged into maximal passages. Comparing a suffix with one
+neighbour only would miss what it shares with others further to the left.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillroll.llm.shared import stored
 
@@ -116,26 +118,33 @@ def _shared(places: DataFrame, key: str) -> DataFrame:
     return places.join(ends, F.bitwise_not(F.col(key)) == F.col("_key")).drop("_key")
 
 
+def _row_id(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, str]:
+    """The id by which a row is known, and its type."""
+    id_type = "bigint" if isinstance(docs.schema[id_col].dataType, IntegralType) else "string"
+    return F.coalesce(F.col(id_col).cast(id_type), F.xxhash64(text_col).cast(id_type)), id_type
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Maximal passages of at least ``MIN_WORDS`` words that occur in more than one document.
 
     One row per passage and document: id, ``content`` (hash of the text, to tell rows with the same id
     apart), ``first_word`` and ``last_word`` (white-space separated, from 0) and ``copy``: false where no
     document with a smaller id holds the passage, so that dropping the rows with ``copy`` leaves every
-    passage once. Copies of whole texts are passages too. NULL ids count as one document without an id
-    each; texts of fewer words have no passages; rows with the same id are one document.
+    passage once. Copies of whole texts are passages too. Passages that overlap are one, also when they come
+    from different documents; passages that only touch stay apart. What repeats within a single document alone is
+    not a passage. Ids that are not whole numbers are compared as text. Rows without an id go by their text's hash;
+    texts of fewer words have no passages; rows with the same id are one document.
     """
-    content = F.xxhash64(text_col)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), content).alias("id"), content.alias("content"),
-                        F.col(text_col).alias("text")).where("text is not null")
-    suffixes = texts.mapInArrow(_suffixes, "id bigint, content bigint, at int, suffix bigint")
+    own_id, id_type = _row_id(docs, id_col, text_col)
+    texts = docs.select(own_id.alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text")).where("text is not null")
+    suffixes = texts.mapInArrow(_suffixes, f"id {id_type}, content bigint, at int, suffix bigint")
     matched = _shared(suffixes, "suffix").groupBy("id", "content").agg(F.collect_set("at").alias("matched"))
     around = texts.join(matched, ["id", "content"]).select("id", "content", "text", "matched")
-    stretches = stored(around.mapInArrow(_stretches, "id bigint, content bigint, at int, stretch bigint"), "repeated_passages")
+    stretches = stored(around.mapInArrow(_stretches, f"id {id_type}, content bigint, at int, stretch bigint"), "repeated_passages")
     found = _shared(stretches, "stretch").select("id", "content", "at", (F.col("id") != F.col("keeper")).alias("copy"))
-    # Stretches that touch or overlap form one passage.
+    # Stretches that overlap form one passage.
     ordered = Window.partitionBy("id", "content", "copy").orderBy("at")
-    opens = F.coalesce(F.col("at") - F.lag("at").over(ordered) > MIN_WORDS, F.lit(True)).cast("int")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(ordered) >= MIN_WORDS, F.lit(True)).cast("int")
     passages = (found.withColumn("_opens", opens).withColumn("_passage", F.sum("_opens").over(ordered))
                 .groupBy("id", "content", "copy", "_passage")
                 .agg(F.min("at").alias("first_word"), (F.max("at") + MIN_WORDS - 1).alias("last_word")))
@@ -157,21 +166,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            length_col: str = "n_chars") -> DataFrame:
     """``docs`` with every repeated passage left only in the document with the smallest id.
 
-    Documents of which nothing remains are dropped, and ``length_col`` follows the new text where that
+    Documents of which nothing but white space remains are dropped, and ``length_col`` follows the new text where that
     column exists. All other rows stay as they are.
     """
     cuts = (repeated_passages(docs, id_col, text_col).where("copy")
             .groupBy(F.col(id_col).alias("_id"), F.col("content").alias("_content"))
             .agg(F.collect_list(F.struct("first_word", "last_word")).alias("_cuts")))
-    content = F.xxhash64(text_col)
-    marked = docs.join(cuts, (F.coalesce(F.col(id_col).cast("bigint"), content) == F.col("_id")) & (content == F.col("_content")), "left")
+    own_id, _ = _row_id(docs, id_col, text_col)
+    marked = docs.join(cuts, (own_id == F.col("_id")) & (F.xxhash64(text_col) == F.col("_content")), "left")
 
     @F.pandas_udf("string")
     def shorten(texts, passages):
         return texts.combine(passages, lambda t, p: t if p is None else _cut(t, [(x["first_word"], x["last_word"]) for x in p]))
 
     text = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(shorten(text_col, "_cuts"))
-    cut = marked.withColumn("_text", text).where(F.col("_cuts").isNull() | (F.trim("_text") != ""))
+    cut = marked.withColumn("_text", text).where(F.col("_cuts").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
     out = {text_col: F.col("_text")}
     if length_col in docs.columns:
         out[length_col] = F.when(F.col("_cuts").isNull(), F.col(length_col)).otherwise(F.length("_text")).cast(docs.schema[length_col].dataType)
