@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from tillroll.sources import (
     create_table, csv_load_typed, csv_scan_encoded, csv_scan_inferred, csv_scan_strings, csv_sink, parquet_sink,
 )
+from tillroll.sources.files import _join_csv_files
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -26,6 +30,39 @@ def test_csv_round_trip_keeps_text(spark):
     assert '""' in text and '"Chair, ""Deluxe"""' in text
 
 
+def _csv_files(folder: str) -> list[str]:
+    return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv"))
+
+
+def test_one_csv_file_is_written_by_many_tasks(spark):
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    out = os.path.join(tempfile.mkdtemp(prefix="tillroll-csv-"), "out")
+    for _ in range(2):
+        csv_sink(spark.range(0, 1000, 1, 5).select("id", task().alias("task")), out, single_file=True)
+    file, = _csv_files(out)
+    lines = open(file, encoding="utf-8").read().splitlines()
+    assert lines == ["id,task", *(f"{i},{i // 200}" for i in range(1000))]
+    assert csv_scan_strings(spark, out).count() == 1000
+    csv_sink(spark.range(0, 1000, 1, 5).where("id < 0"), out, single_file=True)
+    file, = _csv_files(out)
+    assert open(file, encoding="utf-8").read() == "id\n"
+
+
+def test_joined_csv_files_keep_every_byte(spark):
+    # Made-up awkward names and texts for the test.
+    df = spark.range(0, 40, 1, 4).where("id < 10 or id >= 20").select(
+        F.col("id").alias('a "b"\nc'), F.concat(F.lit('é\n"'), F.repeat(F.lit("x"), F.col("id").cast("int"))).alias(" d"))
+    for block in (7, 100, 10000):
+        out = os.path.join(tempfile.mkdtemp(prefix="tillroll-csv-"), "out")
+        csv_sink(df, out)
+        header = b'"a ""b""\nc", d\n'
+        parts = [open(file, "rb").read() for file in _csv_files(out)]
+        assert len(parts) == 3 and all(part.startswith(header) for part in parts)
+        _join_csv_files(spark, out, block)
+        file, = _csv_files(out)
+        assert open(file, "rb").read() == header + b"".join(part[len(header):] for part in parts)
+
+
 def test_typed_and_encoded_scans(spark):
     folder = tempfile.mkdtemp(prefix="tillroll-csv-")
     path = os.path.join(folder, "latin.csv")

@@ -46,3 +46,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     except (AttributeError, TypeError):
         # Sessions without JVM access (such as Spark Connect) see local paths only.
         return os.path.exists(path)
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system names it; None if it is in a store that only Spark reaches."""
+    try:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        uri = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hpath).toUri()
+    except (AttributeError, TypeError):
+        # Sessions without JVM access (such as Spark Connect) may run on another machine.
+        return None
+    return uri.getPath() if uri.getScheme() == "file" else None
