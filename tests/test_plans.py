@@ -53,6 +53,15 @@ def test_order_gaps_window_is_split_within_customers(spark, small_dir):
         assert "__bucket0" in line.split("windowspecdefinition(")[1].split(",")[1]
 
 
+def test_region_breakdown_adds_subtotals_up_from_groups(spark, small_dir):
+    lines = _plan(CASES["region_revenue_breakdown"][0](spark, small_dir)).splitlines()
+    assert sum("FileScan parquet" in line and "shop_order_items" in line for line in lines) == 1
+    # Lines move to find copies and to meet their order; after that only groups do.
+    moved = [line.split("hashpartitioning(")[1] for line in lines if "Exchange hashpartitioning(" in line]
+    assert sum(keys.startswith("order_id") for keys in moved) == 2 and sum(keys.startswith("item_id") for keys in moved) == 1
+    assert not any("Expand" in line for line in lines)
+
+
 @pytest.mark.parametrize("name", PLAN_ONLY)
 def test_no_cartesian_products(spark, small_dir, name):
     assert "CartesianProduct" not in _plan(CASES[name][0](spark, small_dir))

@@ -52,6 +52,19 @@ def test_breakdown_tells_missing_categories_from_subtotals(shop):
     assert [tuple(r) for r in region_revenue_breakdown(orders.limit(0), items, products).collect()] == [(0, None, None, None, D("0.00"), 0)]
 
 
+def test_breakdown_counts_an_order_once_on_each_level(spark):
+    # Made up for the test: order 1 has all products, one of them twice; product 3 is listed twice, and one line has no order.
+    orders = spark.createDataFrame([(1, "EU"), (2, None), (3, "EU")], "order_id long, region_code string")
+    items = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (1, 3), (1, 4), (2, 2), (2, 4), (None, 1)], "order_id long, product_id long").withColumn("rev", F.lit(D("1.00")))
+    products = spark.createDataFrame([(1, "Tops", "Tees"), (2, "Tops", None), (3, None, "Tees"), (3, None, "Tees"), (4, None, None)], "product_id long, category string, subcategory string")
+    found = sorted((tuple(r) for r in region_revenue_breakdown(orders, items, products).collect()), key=str)
+    assert found == sorted([
+        (3, "EU", "Tops", "Tees", D("2.00"), 1), (3, "EU", "Tops", None, D("1.00"), 1), (3, "EU", None, "Tees", D("2.00"), 1), (3, "EU", None, None, D("1.00"), 1),
+        (3, None, "Tops", None, D("1.00"), 1), (3, None, None, None, D("1.00"), 1),
+        (2, "EU", "Tops", None, D("3.00"), 1), (2, "EU", None, None, D("3.00"), 1), (2, None, "Tops", None, D("1.00"), 1), (2, None, None, None, D("1.00"), 1),
+        (1, "EU", None, None, D("6.00"), 1), (1, None, None, None, D("2.00"), 1), (0, None, None, None, D("8.00"), 2)], key=str)
+
+
 def test_revenue_queries(shop):
     orders, items, products, customers = shop
     # The item without an order counts for its product.

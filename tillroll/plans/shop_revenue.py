Region breakdown: add subtotals up from groups instead of repeating lines per level

Symptom: shop_region_revenue_breakdown wrote 249 MB and read 312 MB of shuffle over 0.06 GB of tables, far more than it reads.
Evidence: Every line was copied once per subtotal level and moved again to count orders (112 MB), and the grand total ran the joins and that step a second time.
Fix: A window over each order's lines, which the join with the orders has together anyway, marks where the order first enters a group; subtotals and the grand total are sums over the few groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 376 s, shuffle 2.54 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 755 -> 722 MB; at 6 GB of input CPU 1918 -> 1315 s, shuffle 15.34 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 856 -> 755 MB; with hot keys, at 1 GB of input CPU 542 -> 388 s, shuffle 2.50 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 755 -> 722 MB.

@@ -507,20 +507,31 @@ def region_revenue_breakdown(orders: DataFrame, items: DataFrame, products: Data
     """Net revenue and orders by region, category and subcategory, with subtotals and a grand total.
 
     ``level`` tells how many of the three columns a row is for, so a subtotal differs from a row whose category is
-    NULL. An order counts once on each level: orders are first reduced to a row per level and group they occur in,
-    which makes distinct counts plain sums. An order has one region, so the grand total adds up the regions.
+    NULL. An order counts once on each level: at the first of its lines that is in a group of that level. So distinct
+    counts become plain sums, and subtotals are added up from the groups, not from the lines. An order is in ``orders``
+    once and has one region, so the grand total adds up the regions.
     """
-    rows = (items.select("order_id", "product_id", "rev").join(products.select("product_id", "category", "subcategory"), "product_id")
-            .join(orders.select("order_id", "region_code"), "order_id"))
-    sets = [["order_id", "region_code", "category", "subcategory"], ["order_id", "region_code", "category"], ["order_id", "region_code"]]
-    per_order = rows.groupingSets(sets, *sets[0]).agg(
-        F.sum("rev").alias("rev"), (F.lit(3) - F.grouping("category") - F.grouping("subcategory")).cast("int").alias("level"))
-    groups = ["level", "region_code", "category", "subcategory"]
-    by_group = per_order.groupBy(*groups).agg(F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("orders"))
-    total = by_group.filter("level = 1").agg(F.sum("rev").alias("rev"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")).select(
-        F.lit(0).alias("level"), *[F.lit(None).cast("string").alias(c) for c in groups[1:]], "rev", "orders")
-    return by_group.unionByName(total).select(
-        *groups, round_money(F.coalesce("rev", F.lit(0))).alias("revenue"), "orders")
+    lines = items.select("order_id", "product_id", "rev").join(products.select("product_id", "category", "subcategory"), "product_id")
+    # The join with the orders brings an order's lines together and sorts them anyway, so the window adds no shuffle.
+    in_order = Window.partitionBy("order_id").orderBy("category", "subcategory")
+    first_in_order = F.row_number().over(in_order) == 1
+    first_in_category = first_in_order | ~F.col("category").eqNullSafe(F.lag("category").over(in_order))
+    first_in_subcategory = first_in_category | ~F.col("subcategory").eqNullSafe(F.lag("subcategory").over(in_order))
+    names = ["region_code", "category", "subcategory"]
+    by_group = (lines.select("order_id", "category", "subcategory", "rev", first_in_order.alias("first_in_order"),
+                             first_in_category.alias("first_in_category"), first_in_subcategory.alias("first_in_subcategory"))
+                .join(orders.select("order_id", "region_code"), "order_id")
+                .groupBy(*names).agg(F.sum("rev").alias("rev"), F.count_if("first_in_order").alias("orders_1"),
+                                     F.count_if("first_in_category").alias("orders_2"), F.count_if("first_in_subcategory").alias("orders_3")))
+    level = F.col("level")
+    parts = by_group.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(3)))).select(
+        "level", *[F.when(level >= n, F.col(name)).alias(name) for n, name in enumerate(names, 1)], "rev",
+        F.when(level == 3, F.col("orders_3")).when(level == 2, F.col("orders_2")).otherwise(F.col("orders_1")).alias("orders"))
+    # The grand total is there even without any rows.
+    nothing = orders.sparkSession.range(1).select(
+        F.lit(0).alias("level"), *[F.lit(None).cast("string").alias(name) for name in names], F.lit(0).alias("rev"), F.lit(0).alias("orders"))
+    return parts.unionByName(nothing).groupBy("level", *names).agg(
+        round_money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"), F.sum("orders").alias("orders"))
 
 
 REGION_REVENUE_BREAKDOWN_SQL = with_ctes(KEPT_ORDERS_SQL, LOADED_ITEMS_SQL) + """
