@@ -48,6 +48,17 @@ def test_with_previous_matches_lag_with_hot_key(spark):
         sorted(map(tuple, want.collect()))
 
 
+def test_with_previous_with_missing_keys_and_times(spark):
+    rows = [(1, None, 5), (2, None, 5), (3, None, 90), (4, 7, 10), (5, 7, None), (6, 7, None), (7, 7, 70), (8, 7, 11), (9, 8, None)]
+    df = spark.createDataFrame(rows, "id long, k long, ts long")
+    got = with_previous(df, "k", "ts", "id", F.floor(F.col("ts") / 60), prev_ts="p", prev_tiebreak="pid")
+    assert got.columns == ["id", "k", "ts", "p", "pid"]
+    # Rows without a time come last.
+    assert {r.id: (r.p, r.pid) for r in got.collect()} == {
+        1: (None, None), 2: (5, 1), 3: (5, 2), 4: (None, None), 8: (10, 4), 7: (11, 8), 5: (70, 7), 6: (None, 5), 9: (None, None)}
+    assert with_previous(df.limit(0), "k", "ts", "id", F.floor(F.col("ts") / 60)).collect() == []
+
+
 def test_with_position_matches_row_number(spark):
     rnd = random.Random(11)
     rows = [(i, "HOT" if i % 2 else f"C{rnd.randint(1, 9)}", rnd.choice([None, "2024-01-01", "2024-02-01",

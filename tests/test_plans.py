@@ -53,6 +53,12 @@ def test_order_gaps_window_is_split_within_customers(spark, small_dir):
         assert "__bucket0" in line.split("windowspecdefinition(")[1].split(",")[1]
 
 
+def test_order_gaps_go_through_the_orders_once(spark, small_dir):
+    lines = _plan(CASES["at_risk_customers"][0](spark, small_dir)).splitlines()
+    assert sum("FileScan parquet" in line and "shop_orders" in line for line in lines) == 1
+    assert sum("Join" in line for line in lines) == 1
+
+
 def test_region_breakdown_adds_subtotals_up_from_groups(spark, small_dir):
     lines = _plan(CASES["region_revenue_breakdown"][0](spark, small_dir)).splitlines()
     assert sum("FileScan parquet" in line and "shop_order_items" in line for line in lines) == 1

Order gaps: find each previous order with two windows instead of a self-join

Symptom: shop_at_risk_customers wrote 92 MB and read 108 MB of shuffle over 0.02 GB of tables.
Evidence: Orders are split by customer and hour so that large accounts spread over tasks, and were then joined with a summary per hour. Most customers have one order an hour at most, so that summary was as large as the orders: 600,000 rows moved five times.
Fix: A second window over the first orders of each hour passes on the last order of the hour before, in place of the summary and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 268 s, shuffle 0.94 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 976 -> 675 s, shuffle 5.78 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 1 GB of input CPU 340 -> 264 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -4,10 +4,9 @@ A plain ``lag() OVER (PARTITION BY key ORDER BY ts)`` sends every row of a key
 to one task; a single account holding a third of all rows would then run in
 one task. Here the rows of a key are split into buckets (for example the hour
 of ``ts``, or the date plus a block of row ids), ordered within each
-``(key, bucket)`` group, and stitched together with a small per-bucket
-summary: the first row of a bucket is linked to the last row of the key's
-previous non-empty bucket, and positions are offset by the row counts of the
-key's earlier buckets.
+``(key, bucket)`` group, and stitched together: the first row of a bucket is
+linked to the last row of the key's previous non-empty bucket, and positions
+are offset by the row counts of the key's earlier buckets.
 """
 
 from __future__ import annotations
@@ -42,23 +41,23 @@ def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, bucket: Colum
     Rows are ordered by ``(ts, tiebreak)`` within ``key``; the bucket columns,
     compared in order with NULL last, must be non-decreasing in that order
     (such as the hour of ``ts``). The first row of each key gets NULL.
+
+    Two windows do it, so each row moves twice. Most keys have few rows, each in
+    a bucket of its own; a summary per bucket would then be as large as ``df``.
     """
     keyed, names = _with_buckets(df, bucket)
-    w = Window.partitionBy(key, *names).orderBy(ts, tiebreak)
-    local = keyed.select("*", F.lag(ts).over(w).alias("__lag_ts"), F.lag(tiebreak).over(w).alias("__lag_tb"))
-    last_in_bucket = (keyed.groupBy(key, *names)
-                      .agg(F.max(F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"))).alias("__last")))
-    # One row per (key, bucket): a hot key contributes only as many rows as it has buckets.
-    wb = Window.partitionBy(key).orderBy(*[F.col(n).asc_nulls_last() for n in names])
-    prev_bucket = last_in_bucket.select(key, *names, F.lag("__last").over(wb).alias("__prev"))
-    joined = local.alias("l").join(prev_bucket.alias("p"),
-                                   F.col(f"l.{key}").eqNullSafe(F.col(f"p.{key}")) & _same("l", "p", names), "left")
-    first_in_bucket = F.col("l.__lag_ts").isNull() & F.col("l.__lag_tb").isNull()
-    cols = [F.when(first_in_bucket, F.col("p.__prev.ts")).otherwise(F.col("l.__lag_ts")).alias(prev_ts)]
-    if prev_tiebreak:
-        cols.append(F.when(first_in_bucket, F.col("p.__prev.tb")).otherwise(F.col("l.__lag_tb"))
-                    .alias(prev_tiebreak))
-    return joined.select(*[F.col(f"l.{c}") for c in df.columns], *cols)
+    in_bucket = Window.partitionBy(key, *names).orderBy(ts, tiebreak)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The rows with one number are at most one a bucket, so a hot key is split here too.
+    across = Window.partitionBy(key, "__number").orderBy(*[F.col(n).asc_nulls_last() for n in names])
+    first = F.col("__number") == 1
+    wanted = {prev_ts: ts} | ({prev_tiebreak: tiebreak} if prev_tiebreak else {})
+    numbered = keyed.withColumn("__number", F.row_number().over(in_bucket))
+    # A bucket's first row brings the bucket's last value, for the next bucket; the other rows have their answer.
+    linked = numbered.select("*", *[F.when(first, F.last(c).over(whole_bucket)).otherwise(F.lag(c).over(in_bucket)).alias(f"__link_{out}")
+                                    for out, c in wanted.items()])
+    return linked.select(*df.columns, *[F.when(first, F.lag(f"__link_{out}").over(across)).otherwise(F.col(f"__link_{out}")).alias(out)
+                                        for out in wanted])
 
 
 def with_position(df: DataFrame, key: str, order: list[Column], bucket: Column | Sequence[Column],
