@@ -66,6 +66,9 @@ def test_region_breakdown_adds_subtotals_up_from_groups(spark, small_dir):
     moved = [line.split("hashpartitioning(")[1] for line in lines if "Exchange hashpartitioning(" in line]
     assert sum(keys.startswith("order_id") for keys in moved) == 2 and sum(keys.startswith("item_id") for keys in moved) == 1
     assert not any("Expand" in line for line in lines)
+    # An order's lines are summed before a window holds them.
+    window = next(i for i, line in enumerate(lines) if "lag(category" in line)
+    assert "Sort [" in lines[window + 1] and "HashAggregate(keys=[order_id" in lines[window + 2]
 
 
 @pytest.mark.parametrize("name", PLAN_ONLY)

Region breakdown: sum an order's lines before the window holds them

Symptom: In shop_region_revenue_breakdown a single order with a fifth of all lines took more memory in its task since the subtotals are added up from groups.
Evidence: The window kept every line of an order beside the sort: 153 MB of execution memory at once in a made-up copy with such an order, 145 MB when each line was still repeated per subtotal level.
Fix: Lines are moved to their order once and summed per subcategory; the window and the join with the orders then work on these few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 376 s, shuffle 2.54 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 755 -> 722 MB; at 6 GB of input CPU 1918 -> 1315 s, shuffle 15.34 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 856 -> 755 MB; with hot keys, at 1 GB of input CPU 542 -> 388 s, shuffle 2.50 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 755 -> 722 MB.

@@ -507,22 +507,23 @@ def region_revenue_breakdown(orders: DataFrame, items: DataFrame, products: Data
     """Net revenue and orders by region, category and subcategory, with subtotals and a grand total.
 
     ``level`` tells how many of the three columns a row is for, so a subtotal differs from a row whose category is
-    NULL. An order counts once on each level: at the first of its lines that is in a group of that level. So distinct
-    counts become plain sums, and subtotals are added up from the groups, not from the lines. An order is in ``orders``
-    once and has one region, so the grand total adds up the regions.
+    NULL. Each order is reduced to a row per subcategory, and counts on each level at the first of its rows in a group.
+    So distinct counts become plain sums, and subtotals are added up from the groups, not from the lines. An order is in
+    ``orders`` once and has one region, so the grand total adds up the regions.
     """
     lines = items.select("order_id", "product_id", "rev").join(products.select("product_id", "category", "subcategory"), "product_id")
-    # The join with the orders brings an order's lines together and sorts them anyway, so the window adds no shuffle.
+    # Lines move to their order once: the sums, the window and the join with the orders all use that. Thanks to the sums
+    # the window holds a row per subcategory, however long an order is.
+    per_order = lines.repartition("order_id").groupBy("order_id", "category", "subcategory").agg(F.sum("rev").alias("rev"))
     in_order = Window.partitionBy("order_id").orderBy("category", "subcategory")
     first_in_order = F.row_number().over(in_order) == 1
     first_in_category = first_in_order | ~F.col("category").eqNullSafe(F.lag("category").over(in_order))
-    first_in_subcategory = first_in_category | ~F.col("subcategory").eqNullSafe(F.lag("subcategory").over(in_order))
     names = ["region_code", "category", "subcategory"]
-    by_group = (lines.select("order_id", "category", "subcategory", "rev", first_in_order.alias("first_in_order"),
-                             first_in_category.alias("first_in_category"), first_in_subcategory.alias("first_in_subcategory"))
+    by_group = (per_order.select("order_id", "category", "subcategory", "rev", first_in_order.alias("first_in_order"),
+                                 first_in_category.alias("first_in_category"))
                 .join(orders.select("order_id", "region_code"), "order_id")
                 .groupBy(*names).agg(F.sum("rev").alias("rev"), F.count_if("first_in_order").alias("orders_1"),
-                                     F.count_if("first_in_category").alias("orders_2"), F.count_if("first_in_subcategory").alias("orders_3")))
+                                     F.count_if("first_in_category").alias("orders_2"), F.count(F.lit(1)).alias("orders_3")))
     level = F.col("level")
     parts = by_group.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(3)))).select(
         "level", *[F.when(level >= n, F.col(name)).alias(name) for n, name in enumerate(names, 1)], "rev",
