@@ -59,6 +59,12 @@ def test_order_gaps_go_through_the_orders_once(spark, small_dir):
     assert sum("Join" in line for line in lines) == 1
 
 
+def test_scorecard_counts_orders_along_with_their_gaps(spark, small_dir):
+    lines = _plan(CASES["customer_scorecard"][0](spark, small_dir)).splitlines()
+    extremes = [line for line in lines if "partial_min(" in line]
+    assert len(extremes) == 1 and "days_gap" in extremes[0]
+
+
 def test_region_breakdown_adds_subtotals_up_from_groups(spark, small_dir):
     lines = _plan(CASES["region_revenue_breakdown"][0](spark, small_dir)).splitlines()
     assert sum("FileScan parquet" in line and "shop_order_items" in line for line in lines) == 1

@@ -11,6 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.plans.shop_common import kept_orders, loaded_items
+from tillroll.plans.shop_customers import customer_scorecard
 from tillroll.plans.shop_delivery import discount_effectiveness
 from tillroll.plans.shop_fact import build_sales_fact, category_margins, period_rows, sales_fact
 from tillroll.plans.shop_revenue import region_revenue_breakdown, revenue_by_category, top_customers_by_revenue
@@ -73,6 +74,17 @@ def test_revenue_queries(shop):
     assert [r.customer_id for r in top][:2] == [10, 11]
 
 
+def test_scorecard_of_customers_with_and_without_orders(spark, shop):
+    orders, items, _, customers = shop
+    found = {r.customer_id: tuple(r)[1:] for r in customer_scorecard(customers, orders, items).collect()}
+    first, last, only = dt.datetime(2024, 5, 31, 23, 59, 59), dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 30, 12)
+    assert found == {10: ("VIP", 2, first, last, D("14.50"), D("0.0"), "Healthy"), 11: ("REGULAR", 1, only, only, D("0.03"), None, "Healthy"),
+                     12: ("VIP", 0, None, None, D("0.00"), None, "Healthy")}
+    # Orders count without items too.
+    bare = customer_scorecard(customers, orders, items.limit(0)).filter("customer_id = 10").collect()
+    assert [tuple(r) for r in bare] == [(10, "VIP", 2, first, last, D("0.00"), D("0.0"), "Healthy")]
+
+
 def test_discount_effectiveness(shop):
     _, items, products, _ = shop
     found = {(r.category, r.discounted): tuple(r)[2:] for r in discount_effectiveness(items, products).collect()}

Customer scorecard: count orders where their gaps are worked out

Symptom: shop_customer_scorecard wrote 178 MB and read 210 MB of shuffle over 0.06 GB of tables.
Evidence: Most of the excess came from the self-join behind the order gaps; without it 135 MB were written and 151 read. Of these, 10 MB were number, first and last time and value of each customer's orders, gathered from all tasks a second time.
Fix: Number, first and last time now come from the gaps, which have a customer's orders together already; only the value is still summed on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 473 s, shuffle 1.87 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1760 -> 1413 s, shuffle 11.51 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 584 -> 498 s, shuffle 1.76 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -61,12 +61,13 @@ def customer_order_gaps_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gap_stats(orders: DataFrame, max_gap: int = 30) -> DataFrame:
-    """Per known customer with kept orders: mean gap (1 place) and risk label."""
+    """Per known customer with kept orders: their number, first and last time, mean gap (1 place) and risk label."""
     gaps = customer_order_gaps(orders)
-    per = gaps.groupBy("customer_id").agg(F.sum("days_gap").alias("gap_sum"),
+    per = gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_order"),
+                                          F.max("order_date").alias("last_order"), F.sum("days_gap").alias("gap_sum"),
                                           F.count("days_gap").alias("gap_n"))
     return per.select(
-        "customer_id",
+        "customer_id", "orders", "first_order", "last_order",
         F.when(F.col("gap_n") > 0, ratio_half_up(F.col("gap_sum"), F.col("gap_n"), 1, 1, 20))
         .alias("avg_gap_days"),
         F.when((F.col("gap_n") > 0) & (F.col("gap_sum") > F.col("gap_n") * max_gap), F.lit("At Risk"))
@@ -340,14 +341,15 @@ def customers_without_delivery_query(spark: SparkSession, base_dir: str) -> Data
 
 def customer_scorecard(customers: DataFrame, orders: DataFrame, items: DataFrame,
                        max_gap: int = 30) -> DataFrame:
-    """One profile row per customer: orders, first and last order, value, mean gap and risk."""
+    """One profile row per customer: orders, first and last order, value, mean gap and risk.
+
+    Orders are counted where the gaps have them by customer already; only their value is summed from the items.
+    """
     per_order = order_item_totals(items).select("order_id", "rev")
     known = orders.filter(F.col("customer_id").isNotNull())
-    order_stats = (known.join(per_order, "order_id", "left").groupBy("customer_id")
-                   .agg(F.count(F.lit(1)).alias("orders"), F.min("order_ts").alias("first_order"),
-                        F.max("order_ts").alias("last_order"), F.sum("rev").alias("__value")))
+    values = known.join(per_order, "order_id", "left").groupBy("customer_id").agg(F.sum("rev").alias("__value"))
     out = (customers.select("customer_id", "customer_type")
-           .join(order_stats, "customer_id", "left")
+           .join(values, "customer_id", "left")
            .join(gap_stats(orders, max_gap), "customer_id", "left"))
     return out.select(
         "customer_id", "customer_type",
