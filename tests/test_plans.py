@@ -53,6 +53,10 @@ def test_order_gaps_window_is_split_within_customers(spark, small_dir):
         assert "__bucket0" in line.split("windowspecdefinition(")[1].split(",")[1]
 
 
+def test_order_gaps_shuffle_whole_hours_instead_of_times(spark, small_dir):
+    assert "date_trunc" not in _plan(CASES["customer_order_gaps"][0](spark, small_dir))
+
+
 def test_order_gaps_go_through_the_orders_once(spark, small_dir):
     lines = _plan(CASES["at_risk_customers"][0](spark, small_dir)).splitlines()
     assert sum("FileScan parquet" in line and "shop_orders" in line for line in lines) == 1

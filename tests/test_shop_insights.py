@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.plans.shop_common import kept_orders, loaded_items
-from tillroll.plans.shop_customers import customer_scorecard
+from tillroll.plans.shop_customers import customer_order_gaps, customer_scorecard
 from tillroll.plans.shop_delivery import discount_effectiveness
 from tillroll.plans.shop_fact import build_sales_fact, category_margins, period_rows, sales_fact
 from tillroll.plans.shop_revenue import region_revenue_breakdown, revenue_by_category, top_customers_by_revenue
@@ -74,6 +74,13 @@ def test_revenue_queries(shop):
     assert [r.customer_id for r in top][:2] == [10, 11]
 
 
+def test_order_gaps_before_and_after_1970(spark):
+    times = [dt.datetime(1960, 2, 29, 5), dt.datetime(1969, 12, 31, 23, 30), dt.datetime(1970, 1, 1, 0, 10), dt.datetime(1970, 1, 1, 0, 10), dt.datetime(9999, 12, 31)]
+    orders = spark.createDataFrame([(i, c, t) for i, t in enumerate(times) for c in (1, None)], "order_id long, customer_id long, order_ts timestamp_ntz")
+    found = sorted((r.order_id, r.previous_order_date) for r in customer_order_gaps(orders).collect())
+    assert found == [*enumerate([None, *times[:-1]])]
+
+
 def test_scorecard_of_customers_with_and_without_orders(spark, shop):
     orders, items, _, customers = shop
     found = {r.customer_id: tuple(r)[1:] for r in customer_scorecard(customers, orders, items).collect()}

Order gaps: split orders by the number of the hour instead of its time

Symptom: shop_at_risk_customers still wrote and read 49 MB of shuffle over 0.02 GB of tables.
Evidence: Each order carries the hour it is split by through two shuffles, as a time of eight bytes that hardly compress.
Fix: The hour is now a whole number, hours since 1970, which splits the orders in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 268 s, shuffle 0.94 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 976 -> 675 s, shuffle 5.78 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 1 GB of input CPU 340 -> 264 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -37,9 +37,10 @@ def _quartile_label(c: Column) -> Column:
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """Each known customer's orders with the previous order's time and the gap in whole days."""
     known = orders.filter(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_ts")
-    # Hour buckets: even an account with a large share of one day's orders is split over many tasks.
-    linked = with_previous(known, "customer_id", "order_ts", "order_id", F.date_trunc("hour", "order_ts"),
-                           prev_ts="previous_order_date")
+    # Hour buckets: even an account with a large share of one day's orders is split over many tasks. Whole numbers
+    # take less room in the shuffles than times.
+    hour = F.unix_date(F.to_date("order_ts")) * 24 + F.hour("order_ts")
+    linked = with_previous(known, "customer_id", "order_ts", "order_id", hour, prev_ts="previous_order_date")
     seconds = elapsed_seconds("previous_order_date", "order_ts")
     return linked.select(
         "customer_id", "order_id", F.col("order_ts").alias("order_date"), "previous_order_date",
